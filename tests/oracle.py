@@ -1,0 +1,66 @@
+"""Compare a Spark result with the same question asked of DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+from paddock.sources.raw import RAW_TABLES
+
+
+def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in RAW_TABLES:
+        path = os.path.join(raw_dir, f"{table}.parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(value):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "nan"
+        return round(value, 6)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if hasattr(value, "item"):
+        return _norm(value.item())
+    return value
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), str(v)) for v in row)
+
+
+def normalise(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in row) for row in rows), key=_key)
+
+
+def spark_rows(df) -> list[tuple]:
+    return normalise(tuple(r) for r in df.collect())
+
+
+def sql_rows(raw_dir: str, sql: str) -> list[tuple]:
+    con = duck(raw_dir)
+    try:
+        return normalise(con.execute(sql).fetchall())
+    finally:
+        con.close()
+
+
+def assert_same(df, raw_dir: str, sql: str, columns: list[str] | None = None) -> None:
+    if columns is not None:
+        assert df.columns == columns, (df.columns, columns)
+    got = spark_rows(df)
+    want = sql_rows(raw_dir, sql)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
+        assert a == b, (a, b)

@@ -1,0 +1,32 @@
+import pytest
+
+from paddock.plans import presentation, reports
+from paddock.plans.sql import statement
+from tests.oracle import assert_same
+
+CASES = {
+    "scored_results": presentation.scored_results,
+    "dominant_drivers": reports.dominant_drivers,
+    "dominant_driver_trend": reports.dominant_driver_trend,
+    "dominant_drivers_by_id": reports.dominant_drivers_by_id,
+    "dominant_teams": reports.dominant_teams,
+    "dominant_team_trend": reports.dominant_team_trend,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_sql(spark, raw_dir, name):
+    assert_same(CASES[name](spark, raw_dir), raw_dir, statement(name))
+
+
+def test_trend_order(spark, raw_dir):
+    rows = reports.dominant_driver_trend(spark, raw_dir).collect()
+    keys = [(r.race_year, -r.avg_points) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_leaderboard_columns(spark, raw_dir):
+    df = reports.dominant_drivers(spark, raw_dir)
+    assert df.columns == ["driver_name", "total_races", "total_points", "avg_points", "driver_rank"]
+    types = dict(df.dtypes)
+    assert types["total_races"] == "bigint" and types["driver_rank"] == "int"
