@@ -8,12 +8,22 @@ whose driver, team or race is unknown; a NULL place drops, place 0 stays
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions.racing import position_score
+from paddock.functions.racing import position_score, truncate_points
+from paddock.operators.merge import MergeConflict, src
 from paddock.plans.base import processed
+from paddock.plans.loads import RESULT_UPDATES, RESULTS
+from paddock.plans.store import run_load, upsert
+from paddock.session import new_work_dir
+from paddock.sources.tables import StoredTable
+
+log = logging.getLogger(__name__)
 
 # Stored schema of the presentation table, in column order.
 PRESENTATION_SCHEMA = T.StructType([
@@ -64,7 +74,7 @@ def scored_results(spark: SparkSession, raw_dir: str) -> DataFrame:
     return scored_from_raw(spark, raw_dir)
 
 
-def as_presentation_rows(scored: DataFrame, created: F.Column) -> DataFrame:
+def as_presentation_rows(scored: DataFrame, created) -> DataFrame:
     """Scored rows in the stored presentation schema: points truncated, audit columns set."""
     return scored.select(
         "race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
@@ -72,3 +82,90 @@ def as_presentation_rows(scored: DataFrame, created: F.Column) -> DataFrame:
         created.cast("timestamp").alias("created_date"),
         F.lit(None).cast("timestamp").alias("updated_date"),
     )
+
+
+PRESENTATION_TABLE = "calculated_race_results"
+MERGE_KEYS = ("driver_id", "race_id")
+
+
+def presentation_table(root: str) -> StoredTable:
+    """Handle of the presentation table under a presentation store folder."""
+    return StoredTable(f"{root.rstrip('/')}/{PRESENTATION_TABLE}", PRESENTATION_SCHEMA)
+
+
+def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None) -> None:
+    """Merge scored rows into the presentation table, keyed by driver and race.
+
+    A new (driver, race) is inserted with ``created_date`` = now and no
+    ``updated_date``; an existing one gets the new place, points (truncated
+    to an integer), score and ``updated_date`` = now, while season, names
+    and ``created_date`` keep their first values.  Nothing is deleted, so a
+    finish that leaves the top ten keeps its old row.  Two source rows for
+    one stored (driver, race) fail the merge before anything is written.
+    """
+    now = now or dt.datetime.now()
+    spark = scored.sparkSession
+    table.create_if_absent(spark)
+    stamp = F.lit(now).cast("timestamp")
+    update = {
+        "position": src("position"),
+        "points": truncate_points(src("points")),
+        "calculated_points": src("calculated_points"),
+        "updated_date": stamp,
+    }
+    insert = {c: src(c) for c in SCORED_COLUMNS}
+    insert.update({"points": truncate_points(src("points")), "created_date": stamp,
+                   "updated_date": F.lit(None).cast("timestamp")})
+    upsert(table, scored, MERGE_KEYS, update=update, insert=insert)
+
+
+def rebuild_presentation(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None) -> None:
+    """Replace the presentation table by exactly the current scored rows."""
+    now = now or dt.datetime.now()
+    table.overwrite(as_presentation_rows(scored, F.lit(now)))
+
+
+def _dimensions(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (processed(spark, raw_dir, "drivers"), processed(spark, raw_dir, "constructors"),
+            processed(spark, raw_dir, "races"))
+
+
+def scored_results_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Create the presentation table, merge the scored rows twice; return the table after run 2."""
+    table = presentation_table(new_work_dir(spark, "presentation"))
+    scored = scored_from_raw(spark, raw_dir)
+    merge_scored(table, scored)
+    merge_scored(table, scored)
+    return table.read(spark)
+
+
+def scored_results_after_updates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge scored rows, apply the later results delivery, rescore and merge again.
+
+    If the second merge finds two scored rows for one stored (driver, race)
+    (a pair re-issued under a new result id), it fails without writing: the
+    offending keys are logged and the table stays as the first run left it.
+    """
+    root = new_work_dir(spark, "presentation-updates")
+    results = run_load(spark, RESULTS, raw_dir, f"{root}/processed")
+    table = presentation_table(f"{root}/presentation")
+    drivers, constructors, races = _dimensions(spark, raw_dir)
+    merge_scored(table, score_results(results.read(spark), drivers, constructors, races))
+    run_load(spark, RESULT_UPDATES, raw_dir, f"{root}/processed")
+    rescored = score_results(results.read(spark), drivers, constructors, races)
+    try:
+        merge_scored(table, rescored)
+    except MergeConflict as err:
+        log.warning("presentation merge refused: %s", err)
+    return table.read(spark)
+
+
+def scored_results_rebuild(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the presentation table from all stored results after the later delivery."""
+    root = new_work_dir(spark, "presentation-rebuild")
+    results = run_load(spark, RESULTS, raw_dir, f"{root}/processed")
+    run_load(spark, RESULT_UPDATES, raw_dir, f"{root}/processed")
+    drivers, constructors, races = _dimensions(spark, raw_dir)
+    table = presentation_table(f"{root}/presentation")
+    rebuild_presentation(table, score_results(results.read(spark), drivers, constructors, races))
+    return table.read(spark)
