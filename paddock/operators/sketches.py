@@ -1,0 +1,44 @@
+"""Frequent values with bounded error (Misra-Gries summaries).
+
+Each partition keeps at most ``counters`` candidate values.  A batch of
+rows is folded in by adding its value counts and, when more than
+``counters`` values are held, subtracting the (counters+1)-th largest count
+from all of them and dropping those at zero or below (the mergeable form of
+the Misra-Gries summary).  A partition's estimate of a value is never above
+its true count and at most ``rows / (counters + 1)`` below it.  Summing the
+partition summaries per value, as a normal distributed aggregation, keeps
+both properties for the whole input, so no task ever holds an exact count
+for every value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summarise(column: str, counters: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].dropna().astype("int64").value_counts()
+            held = held.add(counts, fill_value=0).astype("int64")
+            if len(held) > counters:
+                cut = held.nlargest(counters + 1).iloc[-1]
+                held = held[held > cut] - cut
+        yield pd.DataFrame({"value": held.index.astype("int64"), "estimate": held.values.astype("int64")})
+    return fold
+
+
+def frequent_values(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
+    """``(value, estimate)`` for candidate frequent values of an integer column.
+
+    Every value holding more than ``rows / (counters + 1)`` rows appears, and
+    each estimate is in ``[true - rows / (counters + 1), true]``.
+    """
+    summaries = df.select(column).mapInPandas(
+        _summarise(column, counters), "value long, estimate long")
+    return summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
