@@ -240,3 +240,64 @@ def season_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
         F.col("date").alias("race_date"), F.col("name").alias("race_name"),
         "circuit_name", "country").orderBy("race_date", "race_id")
+
+
+def championship_clinch_race(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """For each season's champion, the race after which no rival could catch them on points.
+
+    After race k (races in date order, then race id), the champion has
+    clinched when their points so far exceed the best rival's points so far
+    plus the points still available: the most points any entry scored in
+    each remaining race of the season.  The clinch race is the first such
+    race.  A season whose top spot is shared has no clinch race (NULL).
+
+    Running totals are per (driver, season) windows; rival bests and points
+    still available are per-season windows over one row per race, so no
+    season's entries are gathered into one task.
+    """
+    rows = _with_season(spark, raw_dir).select(
+        "race_year", "raceId", "race_date", F.col("driverId").alias("driver_id"), "points")
+    races = rows.groupBy("race_year", "raceId", "race_date").agg(
+        F.coalesce(F.max("points"), F.lit(0.0)).alias("race_max"))
+    in_season = Window.partitionBy("race_year").orderBy("race_date", "raceId")
+    races = races.select(
+        "race_year", "raceId", "race_date", "race_max",
+        F.row_number().over(in_season).alias("race_no"),
+        (F.sum("race_max").over(Window.partitionBy("race_year")) - F.sum("race_max").over(
+            in_season.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("still_available"),
+        (F.count(F.lit(1)).over(Window.partitionBy("race_year")) - F.row_number().over(in_season))
+        .alias("races_remaining"),
+    )
+    to_date = rows.select(
+        "race_year", "raceId", "driver_id",
+        F.sum("points").over(Window.partitionBy("driver_id", "race_year").orderBy("race_date", "raceId")
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("to_date"))
+    champions = season_driver_standings(spark, raw_dir).where(F.col("standing") == 1).select(
+        "race_year", "driver_id", F.col("points").alias("final_points"))
+    shared = champions.groupBy("race_year").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    rivals = to_date.join(champions, ["race_year", "driver_id"], "left_anti").groupBy(
+        "race_year", "raceId").agg(F.max("to_date").alias("rival_at_race"))
+    champ_rows = to_date.join(champions.select("race_year", "driver_id"), ["race_year", "driver_id"])
+    timeline = (races.join(champions, "race_year")
+                .join(champ_rows, ["race_year", "driver_id", "raceId"], "left")
+                .join(rivals, ["race_year", "raceId"], "left"))
+    so_far = Window.partitionBy("race_year", "driver_id").orderBy("race_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    timeline = timeline.select(
+        "race_year", "driver_id", "raceId", "race_no", "races_remaining", "final_points",
+        F.coalesce(F.max("to_date").over(so_far), F.lit(0.0)).alias("champion_points"),
+        F.coalesce(F.max("rival_at_race").over(so_far), F.lit(0.0)).alias("best_rival_points"),
+        "still_available",
+    )
+    clinched = timeline.where(
+        F.col("champion_points") > F.col("best_rival_points") + F.col("still_available"))
+    first = clinched.groupBy("race_year", "driver_id").agg(F.min(F.struct(
+        "race_no", "raceId", "races_remaining", "champion_points", "best_rival_points")).alias("c"))
+    return (champions.join(shared, "race_year").join(first, ["race_year", "driver_id"], "left")
+            .select("race_year", "driver_id",
+                    F.when(~F.col("shared"), F.col("c.raceId")).alias("clinch_race_id"),
+                    F.when(~F.col("shared"), F.col("c.race_no")).cast("int").alias("clinch_race_no"),
+                    F.when(~F.col("shared"), F.col("c.races_remaining")).cast("int").alias("races_remaining"),
+                    F.when(~F.col("shared"), F.col("c.champion_points")).alias("points_at_clinch"),
+                    F.when(~F.col("shared"), F.col("c.best_rival_points")).alias("best_rival_points"),
+                    "final_points"))
