@@ -68,6 +68,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# The constructors feed declared as DDL text, the other way a schema can be given.
+CONSTRUCTORS_DDL = "constructorId BIGINT, constructorRef STRING, name STRING, nationality STRING, url STRING"
+
 
 def raw_path(raw_dir: str, table: str) -> str:
     return f"{raw_dir.rstrip('/')}/{table}.parquet"
