@@ -61,14 +61,17 @@ def prepare(spec: LoadSpec, raw: DataFrame, tag: str = DEFAULT_SOURCE,
     the plan sees the same value.
     """
     now = now or dt.datetime.now()
-    exprs = []
-    for name, source in spec.columns:
-        col = F.col(source) if isinstance(source, str) else source(tag, now)
-        exprs.append(col.alias(name))
-    out = raw.select(*exprs)
+    # Feed columns first; lineage columns (constant for the run) are added
+    # after the de-duplication so they never take part in choosing a row.
+    feed = [(name, source) for name, source in spec.columns if isinstance(source, str)]
+    derived = [(name, source) for name, source in spec.columns if not isinstance(source, str)]
+    out = raw.select(*[F.col(source).alias(name) for name, source in feed],
+                     *[source(tag, now).alias(name) for name, source in derived
+                       if source not in (_tag, _now)])
     if spec.dedup_keys:
         out = keep_lowest(out, spec.dedup_keys, spec.dedup_order)
-    return out
+    lineage = {name: source(tag, now) for name, source in derived if source in (_tag, _now)}
+    return out.select(*[lineage.get(name, F.col(name)).alias(name) for name in spec.output_columns])
 
 
 def _same(*names: str) -> tuple[tuple[str, str], ...]:
