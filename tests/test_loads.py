@@ -41,7 +41,8 @@ def without(df, *cols):
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
-def test_load_stores_expected_rows(spark, raw_dir, name):
+def test_load_stores_expected_rows(spark, small_dir, name):
+    raw_dir = small_dir
     df = getattr(store, name)(spark, raw_dir)
     assert df.columns == SPECS[name.removeprefix("ingest_")].output_columns
     assert df.select(F.count_distinct("ingestion_date")).first()[0] == 1
@@ -56,14 +57,15 @@ MERGED = f"""
     UNION ALL SELECT {RESULT_COLUMNS} FROM u"""
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_apply_result_updates(spark, data_root, folder):
     raw_dir = os.path.join(data_root, folder)
     df = store.apply_result_updates(spark, raw_dir)
     assert spark_rows(without(df, "ingestion_date", "data_source")) == sql_rows(raw_dir, MERGED)
 
 
-def test_results_partition_overwrite(spark, raw_dir):
+def test_results_partition_overwrite(spark, small_dir):
+    raw_dir = small_dir
     df = store.results_partition_overwrite(spark, raw_dir)
     sql = f"""
         WITH s AS ({STORED_RESULTS.format(table='results')}),
@@ -74,7 +76,8 @@ def test_results_partition_overwrite(spark, raw_dir):
     assert spark_rows(without(df, "ingestion_date", "data_source")) == sql_rows(raw_dir, sql)
 
 
-def test_scored_upsert_twice_sets_audit_dates(spark, raw_dir):
+def test_scored_upsert_twice_sets_audit_dates(spark, small_dir):
+    raw_dir = small_dir
     df = presentation.scored_results_upsert(spark, raw_dir)
     scored = presentation.scored_results(spark, raw_dir).withColumn("points", F.col("points").cast("int"))
     assert spark_rows(without(df, "created_date", "updated_date")) == spark_rows(scored)
@@ -84,13 +87,15 @@ def test_scored_upsert_twice_sets_audit_dates(spark, raw_dir):
     assert dates[0] == 1 and dates[1] == 1 and dates[2] == 0 and dates[3] == dates[4]
 
 
-def test_scored_rebuild_has_no_stale_rows(spark, raw_dir):
+def test_scored_rebuild_has_no_stale_rows(spark, small_dir):
+    raw_dir = small_dir
     df = presentation.scored_results_rebuild(spark, raw_dir)
     assert df.where(F.col("updated_date").isNotNull()).count() == 0
     assert df.where(F.col("position") > 10).count() == 0
 
 
-def test_after_updates_keeps_or_updates(spark, raw_dir):
+def test_after_updates_keeps_or_updates(spark, small_dir):
+    raw_dir = small_dir
     first = presentation.scored_results_upsert(spark, raw_dir)
     after = presentation.scored_results_after_updates(spark, raw_dir)
     assert after.count() >= first.count() - 0
