@@ -55,12 +55,18 @@ def _key_match(keys: Sequence[str], null_safe: bool) -> Column:
     return reduce(lambda a, b: a & b, parts)
 
 
-def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                     null_safe: bool = False) -> DataFrame:
-    """Source keys that occur more than once and match at least one target row."""
+def repeated_keys(source: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Keys that occur more than once in the source (keys with a NULL only when ``null_safe``)."""
     repeated = source.groupBy(*keys).count().where(F.col("count") > 1).drop("count")
     if not null_safe:
         repeated = repeated.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    return repeated
+
+
+def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str],
+                     null_safe: bool = False) -> DataFrame:
+    """Source keys that occur more than once and match at least one target row."""
+    repeated = repeated_keys(source, keys, null_safe)
     t = target.select(*[F.col(k).alias(_T + k) for k in keys])
     r = repeated.select(*[F.col(k).alias(_S + k) for k in keys])
     return r.join(t, _key_match(keys, null_safe), "left_semi").select(
@@ -69,7 +75,13 @@ def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def check_no_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str],
                        null_safe: bool = False, samples: int = 10) -> None:
-    """Raise :class:`MergeConflict` when a target row would be matched twice."""
+    """Raise :class:`MergeConflict` when a target row would be matched twice.
+
+    The source alone is checked first; the target is scanned only when the
+    source repeats a key.
+    """
+    if not repeated_keys(source, keys, null_safe).limit(1).collect():
+        return
     found = conflicting_keys(target, source, keys, null_safe).limit(samples).collect()
     if found:
         raise MergeConflict(keys, [tuple(r) for r in found])

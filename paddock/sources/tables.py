@@ -7,12 +7,14 @@ published.
 * A whole-table write is published by renaming the staged folder into
   place (after moving the old one aside).  A first write is one rename, so
   a reader sees either no table or the whole table.
-* A partition write publishes the staged rows with Spark's dynamic
-  partition overwrite: only partitions present in the new rows are
-  replaced, every other partition keeps its files.
-
-Writes never read the folder they replace, so a plan whose input is the
-target table itself is safe.  One writer per table at a time is assumed.
+* A partition write uses Spark's dynamic partition overwrite, which
+  stages the new files inside the table and swaps in only the partitions
+  present in the new rows at job commit; every other partition keeps its
+  files.
+
+A plan whose input is the target table itself is safe either way: all of
+its reading is done before anything is replaced.  One writer per table at
+a time is assumed.
 """
 
 from __future__ import annotations
@@ -136,7 +138,11 @@ class StoredTable:
         """Replace only the partitions present in ``df``; others keep their files.
 
         NULL partition values form a partition of their own, replaced only
-        when ``df`` has such rows.
+        when ``df`` has such rows.  Spark's dynamic partition overwrite
+        writes the new files to a staging folder inside the table and swaps
+        the touched partitions in at job commit, so ``df`` may read the
+        table itself: every task has finished reading before any partition
+        is replaced, and a failed job replaces nothing.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
@@ -144,11 +150,9 @@ class StoredTable:
         if not self.exists(spark):
             self.overwrite(df)
             return
-        staging = self._stage(df, None)
-        staged = spark.read.schema(self.schema).parquet(staging).select(*self.columns)
-        (staged.repartition(self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = self._conform(df).repartition(self.partition_by)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_by).parquet(self.path))
-        delete_own(spark, staging)
 
     def create_if_absent(self, spark: SparkSession) -> None:
         """Create the table empty, with its schema, unless it exists."""
