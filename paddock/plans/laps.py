@@ -1,7 +1,7 @@
 """Lap-feed analytics: race pace, fastest laps, leaders, position changes, gaps.
 
 The lap feed is the largest table.  Every job here first counts exact
-repeated rows once.  Most group by race or by (race, driver), so the lap
+repeated rows once, so each (race, driver, lap) has one row.  Most group by race or by (race, driver), so the lap
 rows are hash-partitioned by race before the de-duplication: the same
 partitioning then serves the de-duplication and every later per-race or
 per-(race, driver) step, and the plan shuffles the lap rows once.  Driver 1
@@ -17,9 +17,15 @@ from paddock.plans.base import raw, stored_results_raw
 from paddock.sources.raw import read_raw
 
 
+# The lap feed promises that rows equal in these columns are copies, so
+# de-duplicating on them gives exactly the distinct rows, without comparing
+# (or reading) the lap-time text.
+LAP_KEY = ["raceId", "driverId", "lap"]
+
+
 def race_partitioned_laps(spark: SparkSession, raw_dir: str, timed_only: bool = False) -> DataFrame:
     """Lap rows, exact repeats once, hash-partitioned by race."""
-    laps = read_raw(spark, raw_dir, "lap_times").repartition("raceId").dropDuplicates()
+    laps = read_raw(spark, raw_dir, "lap_times").repartition("raceId").dropDuplicates(LAP_KEY)
     if timed_only:
         laps = laps.where(F.col("milliseconds").isNotNull())
     return laps
@@ -55,7 +61,7 @@ def driver_race_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per (race, driver): distinct laps with a time, best and mean lap time."""
     laps = race_partitioned_laps(spark, raw_dir, timed_only=True)
     return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
-        F.count_distinct("lap").alias("laps"),
+        F.count(F.lit(1)).alias("laps"),
         F.min("milliseconds").alias("best_ms"),
         F.avg("milliseconds").alias("mean_ms"),
     )
@@ -65,7 +71,7 @@ def laps_led(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per (race, driver): distinct recorded laps completed in first place."""
     laps = race_partitioned_laps(spark, raw_dir).where(F.col("position") == 1)
     return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
-        F.count_distinct("lap").alias("laps_led"))
+        F.count(F.lit(1)).alias("laps_led"))
 
 
 def lap_position_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -132,7 +138,6 @@ def lap_sum_vs_result_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     laps = race_partitioned_laps(spark, raw_dir)
     per_entry = laps.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("laps_recorded"),
-        F.count_distinct("lap").alias("distinct_laps"),
         F.count("milliseconds").alias("timed"),
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
@@ -142,8 +147,7 @@ def lap_sum_vs_result_time(spark: SparkSession, raw_dir: str) -> DataFrame:
         "raceId", "driverId", "milliseconds", "laps")
     joined = results.join(per_entry, ["raceId", "driverId"], "left")
     complete = (
-        (F.col("laps_recorded") == F.col("laps")) & (F.col("distinct_laps") == F.col("laps"))
-        & (F.col("timed") == F.col("laps")) & (F.col("first_lap") == 1)
+        (F.col("laps_recorded") == F.col("laps")) & (F.col("timed") == F.col("laps")) & (F.col("first_lap") == 1)
         & (F.col("last_lap") == F.col("laps"))
     )
     lap_sum = F.when(complete, F.col("lap_sum"))

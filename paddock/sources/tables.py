@@ -100,14 +100,25 @@ class StoredTable:
             raise ValueError(f"{self.path}: input lacks columns {missing}")
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        """Cluster rows by the partition value, so each partition folder is written
+        by one task as one file rather than by every task as many files.
+
+        The task count is fixed to at least the cluster's parallelism: left to
+        adaptive coalescing, a small write with many partition values would
+        run in one task that creates every folder in turn.
+        """
+        spark = rows.sparkSession
+        width = max(spark.sparkContext.defaultParallelism,
+                    int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+        return rows.repartition(width, self.partition_by)
+
     def _stage(self, df: DataFrame, run_id: str | None) -> str:
         spark = df.sparkSession
         staging = f"{self.path}.__staging-{uuid.uuid4().hex[:12]}"
         rows = self._conform(df)
         if self.partition_by:
-            # Cluster by the partition value so that each partition folder is
-            # written by one task as one file, not by every task as many.
-            rows = rows.repartition(self.partition_by)
+            rows = self._cluster(rows)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
@@ -150,7 +161,7 @@ class StoredTable:
         if not self.exists(spark):
             self.overwrite(df)
             return
-        rows = self._conform(df).repartition(self.partition_by)
+        rows = self._cluster(self._conform(df))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.partition_by).parquet(self.path))
 
