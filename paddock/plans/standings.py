@@ -128,27 +128,51 @@ def constructor_career_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def _numbered_in_date_order(rows: DataFrame, key: str, flag: str | None = None) -> DataFrame:
+    """Number each row within ``key`` by (race_date, raceId), counting only ``flag`` rows if given.
+
+    A key with a very long history (driver 1 enters every race) is not
+    sorted in one task: rows are numbered within (key, year of the date),
+    and each year's offset is the running total of the key's earlier years,
+    a window over one row per year.
+    """
+    counted = rows if flag is None else rows.where(F.col(flag))
+    name = "n_all" if flag is None else f"n_{flag}"
+    with_year = counted.withColumn("date_year", F.substring("race_date", 1, 4))
+    in_year = Window.partitionBy(key, "date_year").orderBy("race_date", "raceId")
+    numbered = with_year.withColumn("k", F.row_number().over(in_year))
+    years = with_year.groupBy(key, "date_year").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(key).orderBy("date_year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = years.select(key, "date_year", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return numbered.join(offsets, [key, "date_year"]).withColumn(
+        name, F.col("offset") + F.col("k")).drop("k", "offset", "date_year")
+
+
 def win_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each winner's longest run of consecutive entries won (the earliest among equals).
 
-    Gaps and islands: within a driver's entries in date order, a run of wins
-    keeps (entry number - win number) constant.
+    Gaps and islands: number a driver's entries in date order, and its wins
+    in the same order; along a run of wins, (entry number - win number)
+    stays constant.  Numbering goes by year and then adds each year's
+    offset, so no driver's whole career is sorted in one task; runs and the
+    best run per driver are plain aggregations.
     """
-    rows = _with_season(spark, raw_dir).select("driverId", "raceId", "race_date", "position")
-    by_driver = Window.partitionBy("driverId").orderBy("race_date", "raceId")
-    numbered = rows.withColumn("entry_no", F.row_number().over(by_driver))
-    wins = numbered.where(F.col("position") == 1)
-    win_no = F.row_number().over(Window.partitionBy("driverId").orderBy("entry_no"))
-    islands = wins.withColumn("island", F.col("entry_no") - win_no).groupBy("driverId", "island").agg(
+    rows = _with_season(spark, raw_dir).select(
+        "driverId", "raceId", "race_date", (F.col("position") == 1).alias("won"))
+    entries = _numbered_in_date_order(rows, "driverId")
+    wins = _numbered_in_date_order(entries.withColumn("won", F.coalesce("won", F.lit(False))),
+                                   "driverId", "won")
+    runs = wins.withColumn("island", F.col("n_all") - F.col("n_won")).groupBy("driverId", "island").agg(
         F.count(F.lit(1)).alias("longest_streak"),
-        F.min_by("raceId", "entry_no").alias("start_race_id"),
-        F.max_by("raceId", "entry_no").alias("end_race_id"),
-        F.min("entry_no").alias("first_entry"),
+        F.min_by("raceId", "n_all").alias("start_race_id"),
+        F.max_by("raceId", "n_all").alias("end_race_id"),
+        F.min("n_all").alias("first_entry"),
     )
-    best = F.row_number().over(
-        Window.partitionBy("driverId").orderBy(F.col("longest_streak").desc(), "first_entry"))
-    return islands.withColumn("pick", best).where(F.col("pick") == 1).select(
-        F.col("driverId").alias("driver_id"), "longest_streak", "start_race_id", "end_race_id")
+    best = runs.groupBy("driverId").agg(F.min(F.struct(
+        (-F.col("longest_streak")).alias("neg_len"), "first_entry", "longest_streak",
+        "start_race_id", "end_race_id")).alias("b"))
+    return best.select(F.col("driverId").alias("driver_id"), "b.longest_streak", "b.start_race_id",
+                       "b.end_race_id")
 
 
 def grid_to_finish_gain(spark: SparkSession, raw_dir: str) -> DataFrame:
