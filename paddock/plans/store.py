@@ -30,6 +30,30 @@ def table_for(spark: SparkSession, root: str, spec: LoadSpec) -> StoredTable:
     return StoredTable(f"{root.rstrip('/')}/{spec.table}", processed_schema(spark, spec), spec.partition_by)
 
 
+# Up to this many partition values, a batch's partitions are listed and
+# applied as a literal filter, which Spark prunes at the file scan.
+LISTED_PARTITIONS = 10_000
+
+
+def touched_partitions(target: DataFrame, source: DataFrame, part: str) -> DataFrame:
+    """Target rows in the partitions the source names (the NULL partition included).
+
+    The distinct partition values of the batch (one per partition folder,
+    not per row) become a literal ``IN`` filter, so only those folders are
+    read.  A batch naming more than ``LISTED_PARTITIONS`` partitions uses a
+    null-safe semi-join instead, which gives the same rows without pruning.
+    """
+    values = [r[0] for r in source.select(part).distinct().limit(LISTED_PARTITIONS + 1).collect()]
+    if len(values) > LISTED_PARTITIONS:
+        touched = source.select(F.col(part).alias("__part")).distinct()
+        return target.join(touched, target[part].eqNullSafe(touched["__part"]), "left_semi")
+    known = [v for v in values if v is not None]
+    keep = F.col(part).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        keep = keep | F.col(part).isNull()
+    return target.where(keep)
+
+
 def upsert(
     table: StoredTable,
     source: DataFrame,
@@ -63,8 +87,7 @@ def upsert(
     part = table.partition_by
     pruned = part is not None and part in keys
     if pruned:
-        touched = source.select(F.col(part).alias("__part")).distinct()
-        target = target.join(touched, target[part].eqNullSafe(touched["__part"]), "left_semi")
+        target = touched_partitions(target, source, part)
     check_no_conflicts(target, source, keys, null_safe)
     merged = merge_rows(target, source, keys, update, insert, matched_condition, null_safe)
     if before_publish is not None:

@@ -109,3 +109,13 @@ def test_conditional_and_null_safe_merge(spark):
     from paddock.operators.merge import src, tgt
     out = merge_rows(target, source, ["p"], matched_condition=src("k") < tgt("k"), null_safe=True)
     assert _sorted(tuple(r) for r in out.collect()) == _sorted([(None, 2, "new"), (1, 3, "keep")])
+
+
+def test_touched_partitions_listed_and_joined_agree(spark, scratch_dir, monkeypatch):
+    from paddock.plans import store
+    table = stored(spark, f"{scratch_dir}/t")
+    source = spark.createDataFrame([(1, 5, "x"), (None, 7, "y")], SCHEMA)
+    listed = _sorted(tuple(r) for r in store.touched_partitions(table.read(spark), source, "p").collect())
+    monkeypatch.setattr(store, "LISTED_PARTITIONS", 1)
+    joined = _sorted(tuple(r) for r in store.touched_partitions(table.read(spark), source, "p").collect())
+    assert listed == joined == _sorted([(1, 1, "a"), (1, 2, "b"), (1, None, "c"), (None, 1, "e")])
