@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import shared_root
+
 
 def group_totals(df: DataFrame, keys: Sequence[str] | str, measure: str) -> DataFrame:
     """Row count, sum and mean of ``measure`` per key (partial aggregation before the shuffle)."""
@@ -28,13 +31,55 @@ def group_totals(df: DataFrame, keys: Sequence[str] | str, measure: str) -> Data
 def rank_desc(df: DataFrame, measure: str, rank_col: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``rank()`` by ``measure`` descending: ties share a rank, the next rank skips.
 
-    Without ``partition_by`` the window is global.  It is applied to
-    aggregated rows only (one per entity that passed a minimum count), so
-    the single ordered partition holds at most (input rows / minimum) rows.
+    With ``partition_by`` this is a window per partition (a season, say).
+    Without it the rank is global and is computed by :func:`global_rank_desc`,
+    so no single task ever holds all the rows.
+    """
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
+        return df.withColumn(rank_col, F.rank().over(w))
+    return global_rank_desc(df, measure, rank_col)
+
+
+# Number of value ranges a global rank is split into.
+RANK_BUCKETS = 1000
+
+
+def global_rank_desc(df: DataFrame, measure: str, rank_col: str, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Global ``rank()`` by ``measure`` descending (NULLs last), without a single-partition sort.
+
+    rank(v) = 1 + number of rows with a larger value.  Rows are first
+    collapsed to distinct values with their counts (so a value held by a
+    third of the rows is one row), the values are split into ranges at
+    approximate quantiles, and each value's rank is the count of rows in
+    higher ranges (a running sum over at most ``buckets`` range totals)
+    plus the count of larger values in its own range (a window per range).
+    The ranks are exact; only the range boundaries are approximate.  The
+    input is checkpointed once, since the boundaries need one pass over it
+    before the ranks are joined back.
     """
-    w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc()) if partition_by else \
-        Window.orderBy(F.col(measure).desc())
-    return df.withColumn(rank_col, F.rank().over(w))
+    shared_root(df.sparkSession)
+    df = df.checkpoint()
+    values = df.groupBy(measure).agg(F.count(F.lit(1)).alias("__n"))
+    known = values.where(F.col(measure).isNotNull()).withColumn("__v", F.col(measure).cast("double"))
+    summary = known.agg(F.percentile_approx("__v", [i / buckets for i in range(1, buckets)], 10000),
+                        F.sum("__n")).first()
+    cuts, counted = summary[0], summary[1] or 0
+    inner = sorted({float(c) for c in (cuts or [])}) or [0.0]
+    splits = [float("-inf"), *inner, float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="__v", outputCol="__range").transform(known)
+    totals = ranged.groupBy("__range").agg(F.sum("__n").alias("__range_n"))
+    higher = Window.orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = totals.select("__range", F.coalesce(F.sum("__range_n").over(higher), F.lit(0)).alias("__above"))
+    larger = Window.partitionBy("__range").orderBy(F.col(measure).desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranked = ranged.join(above, "__range").select(
+        measure, (F.lit(1) + F.col("__above") + F.coalesce(F.sum("__n").over(larger), F.lit(0)))
+        .cast("int").alias(rank_col))
+    null_rank = values.where(F.col(measure).isNull()).select(
+        measure, F.lit(counted + 1).cast("int").alias(rank_col))
+    ranks = ranked.unionByName(null_rank)
+    return df.join(ranks, df[measure].eqNullSafe(ranks[measure]), "left").select(df["*"], ranks[rank_col])
 
 
 def leaderboard(
