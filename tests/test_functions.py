@@ -27,6 +27,7 @@ def test_strict_timestamp_fails_on_bad_text(spark):
 
 
 def test_full_name_keeps_spaces_and_nulls(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("Ann", "Lee "), ("Bo", None), (None, "X")], "f string, s string")
     assert [r[0] for r in df.select(full_name("f", "s")).collect()] == ["Ann Lee ", None, None]
 
