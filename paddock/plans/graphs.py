@@ -26,3 +26,12 @@ def teammate_components(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("driverId").alias("driver_id"),
         F.coalesce("component", "driverId").alias("component_id"),
         F.coalesce("component_size", F.lit(1)).cast("bigint").alias("component_size"))
+
+
+def constructor_dominance_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The finishing-order rank for teams: in each race a team counts once, at its best place."""
+    entries = (stored_results_raw(spark, raw_dir)
+               .where(F.col("position").isNotNull() & F.col("constructorId").isNotNull())
+               .groupBy("raceId", "constructorId").agg(F.min("position").alias("position")))
+    scores = finishing_order_rank(entries, "raceId", "constructorId", "position")
+    return scores.select(F.col("constructorId").alias("constructor_id"), "score")

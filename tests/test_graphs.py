@@ -96,3 +96,14 @@ def test_components_match_union_find(spark, data_root, folder):
     got = {r.driver_id: (r.component_id, r.component_size)
            for r in graphs.teammate_components(spark, raw_dir).collect()}
     assert got == want
+
+
+def test_constructor_rank_matches_power_iteration(spark, small_dir):
+    entries = duck(small_dir).execute(f"""
+        SELECT raceId, constructorId, min(position) FROM ({STORED})
+        WHERE position IS NOT NULL AND constructorId IS NOT NULL GROUP BY raceId, constructorId""").fetchall()
+    want = brute_force_rank(entries)
+    got = {r.constructor_id: r.score for r in graphs.constructor_dominance_rank(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for team, score in want.items():
+        assert abs(got[team] - score) < 1e-9
