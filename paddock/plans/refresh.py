@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.loads import DEFAULT_SOURCE, LOADS
 from paddock.plans.presentation import merge_scored, presentation_table
-from paddock.plans.quality import assert_raw_schemas
+from paddock.plans.quality import assert_raw_schemas, enforce_limits, results_quality_report
 from paddock.plans.reports import driver_board, driver_trend
 from paddock.plans.store import run_load, table_for
 from paddock.session import new_work_dir
@@ -85,9 +85,20 @@ def full_refresh(
     reports_root: str,
     tag: str = DEFAULT_SOURCE,
     run_id: str | None = None,
+    quality_limits: Mapping[str, int] | None = None,
+    on_excess: str = "fail",
 ) -> DataFrame:
-    """Raw feeds to the yearly trend report; returns the stored trend report."""
+    """Raw feeds to the yearly trend report; returns the stored trend report.
+
+    With ``quality_limits`` (check name to the most failing rows allowed),
+    the results feed's defect counts are checked before any load; a count
+    over its limit fails the run (``on_excess="fail"``) or is logged
+    (``"warn"``).
+    """
     _step("raw_schema_check", lambda: assert_raw_schemas(spark, raw_dir))
+    if quality_limits:
+        _step("results_quality_report", lambda: enforce_limits(
+            results_quality_report(spark, raw_dir), quality_limits, on_excess))
     tables = run_loads(spark, raw_dir, processed_root, tag, run_id)
     presentation = presentation_table(presentation_root)
 

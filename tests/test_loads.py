@@ -159,3 +159,21 @@ def test_quality_limits(spark, raw_dir):
     with pytest.raises(quality.QualityLimitExceeded):
         quality.enforce_limits(report, {"rows": 0})
     assert quality.enforce_limits(report, {"rows": 10**9}, on_excess="warn") == []
+
+
+def test_full_refresh_stops_on_quality_limit(spark, small_dir, scratch_dir):
+    with pytest.raises(refresh.StepFailed) as err:
+        refresh.full_refresh(spark, small_dir, f"{scratch_dir}/p", f"{scratch_dir}/q", f"{scratch_dir}/r",
+                             quality_limits={"rows": 0})
+    assert err.value.step == "results_quality_report"
+    assert not os.path.exists(f"{scratch_dir}/p/circuits")
+
+
+def test_quarantine_and_load_split_the_races(spark, raw_dir, scratch_dir):
+    loaded, quarantined = quality.load_races_with_quarantine(
+        spark, raw_dir, f"{scratch_dir}/p", f"{scratch_dir}/q")
+    good = {r.race_id for r in loaded.read(spark).select("race_id").collect()}
+    bad = {r.race_id for r in quarantined.read(spark).select("race_id").collect()}
+    every = {r[0] for r in spark.read.parquet(os.path.join(raw_dir, "races.parquet")).select("raceId").collect()}
+    assert good.isdisjoint(bad) and good | bad == every
+    assert loaded.read(spark).where(F.col("race_timestamp").isNull()).count() == 0
