@@ -28,18 +28,26 @@ K_FACTOR = 32.0
 SCALE = 400.0
 
 
-def rating_moves(rows: DataFrame) -> DataFrame:
-    """Per entry (with its season-start ``rating``), the rating move its race gives."""
+def head_to_head(entries: DataFrame) -> DataFrame:
+    """Per entry, the parts of its result that do not depend on ratings:
+    rivals in the race and the share of them it finished ahead of (ties half)."""
     race = Window.partitionBy("raceId")
     ahead = F.rank().over(race.orderBy("positionOrder")) - 1
     behind = F.rank().over(race.orderBy(F.col("positionOrder").desc())) - 1
     rivals = F.count(F.lit(1)).over(race) - 1
-    field_mean = (F.sum("rating").over(race) - F.col("rating")) / rivals
+    return entries.select(
+        "race_year", "race_day", "raceId", "driverId", rivals.alias("rivals"),
+        F.when(rivals > 0, (behind + (rivals - ahead - behind) * 0.5) / rivals).alias("score"))
+
+
+def rating_moves(rows: DataFrame) -> DataFrame:
+    """Per entry (with its season-start ``rating``), the rating move its race gives."""
+    field_mean = (F.sum("rating").over(Window.partitionBy("raceId")) - F.col("rating")) / F.col("rivals")
     expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (field_mean - F.col("rating")) / SCALE))
-    score = (behind + (rivals - ahead - behind) * 0.5) / rivals
     return rows.select(
         "race_year", "race_day", "raceId", "driverId", "rating",
-        F.when(rivals > 0, F.lit(K_FACTOR) * (score - expected)).otherwise(F.lit(0.0)).alias("move"))
+        F.when(F.col("rivals") > 0, F.lit(K_FACTOR) * (F.col("score") - expected))
+        .otherwise(F.lit(0.0)).alias("move"))
 
 
 def driver_elo_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -49,7 +57,9 @@ def driver_elo_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
         "raceId", F.col("year").alias("race_year"), F.col("date").alias("race_day"))
     entries = (stored_results_raw(spark, raw_dir).where(F.col("positionOrder").isNotNull())
                .join(races, "raceId").where(F.col("race_year").isNotNull())
-               .select("race_year", "race_day", "raceId", "driverId", "positionOrder")).checkpoint()
+               .select("race_year", "race_day", "raceId", "driverId", "positionOrder"))
+    # Rating-free parts once, clustered by race so each season's per-race sums need no shuffle.
+    entries = head_to_head(entries).repartition("raceId").checkpoint()
     seasons = [r[0] for r in entries.select("race_year").distinct().orderBy("race_year").collect()]
     ratings = spark.createDataFrame([], "driverId long, rating double")
     starts = []
@@ -75,4 +85,3 @@ def driver_elo_ratings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return moves.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "race_year",
         (after - F.col("move")).alias("rating_before"), after.alias("rating_after"))
-

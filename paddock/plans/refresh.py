@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans.loads import DEFAULT_SOURCE, LOADS
-from paddock.plans.presentation import merge_scored, presentation_table
+from paddock.plans.presentation import merge_scored, presentation_table, score_results
 from paddock.plans.quality import assert_raw_schemas, enforce_limits, results_quality_report
 from paddock.plans.reports import driver_board, driver_trend
 from paddock.plans.store import run_load, table_for
@@ -103,7 +103,6 @@ def full_refresh(
     presentation = presentation_table(presentation_root)
 
     def merge() -> None:
-        from paddock.plans.presentation import score_results
         scored = score_results(*(tables[t].read(spark) for t in ("results", "drivers", "constructors", "races")))
         merge_scored(presentation, scored)
 

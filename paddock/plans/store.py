@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.merge import check_no_conflicts, first_load_rows, merge_rows
-from paddock.plans.loads import DEFAULT_SOURCE, LOADS, RESULT_UPDATES, RESULTS, SPECS, LoadSpec, prepare
+from paddock.plans.loads import DEFAULT_SOURCE, RESULT_UPDATES, RESULTS, SPECS, LoadSpec, prepare
 from paddock.session import new_work_dir
 from paddock.sources.raw import RAW_SCHEMAS, read_raw
 from paddock.sources.tables import StoredTable
@@ -187,9 +187,3 @@ def distinct_result_race_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct race ids of the results feed (NULL included): the partitions a batch touches."""
     return read_raw(spark, raw_dir, "results").select(F.col("raceId").alias("race_id")).distinct()
 
-
-__all__ = [
-    "LOADS", "apply_result_updates", "ingest_circuits", "ingest_constructors", "ingest_drivers",
-    "ingest_lap_times", "ingest_pit_stops", "ingest_qualifying", "ingest_races", "ingest_results",
-    "results_partition_overwrite", "run_load", "table_for", "upsert",
-]
