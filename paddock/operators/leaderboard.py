@@ -95,26 +95,46 @@ def leaderboard(
     return rank_desc(kept, "avg_points", rank_col)
 
 
+def top_k_with_ties(df: DataFrame, measure: str, rank_col: str, k: int = 10) -> DataFrame:
+    """Rows ranked ``k`` or better by ``measure`` descending, every tie at the cut kept.
+
+    A rank window followed by ``rank <= k``: Spark plans it with a group
+    limit in every partition before the single ordered partition, so at
+    most k rows (plus ties) per partition ever reach that one task.
+    """
+    ranked = df.withColumn(rank_col, F.rank().over(Window.orderBy(F.col(measure).desc())))
+    return ranked.where(F.col(rank_col) <= k)
+
+
 def top_entities(board: DataFrame, entity: str, rank_col: str, k: int = 10) -> DataFrame:
     """Entities ranked ``k`` or better; ties at rank ``k`` are all kept (no row cap)."""
     return board.where(F.col(rank_col) <= k).select(entity)
 
 
+def leaders(scored: DataFrame, entity: str, measure: str = "calculated_points",
+            min_count: int = 50, k: int = 10) -> DataFrame:
+    """Entities ranked ``k`` or better on the leaderboard, without ranking all of them."""
+    kept = group_totals(scored, entity, measure).where(F.col("total_races") >= min_count)
+    return top_k_with_ties(kept, "avg_points", "__rank", k).select(entity)
+
+
 def period_trend(
     scored: DataFrame,
     board: DataFrame,
     entity: str,
     period: str,
-    rank_col: str,
+    rank_col: str | None,
     measure: str = "calculated_points",
     k: int = 10,
 ) -> DataFrame:
     """Per period, totals of the entities ranked ``k`` or better on ``board``.
 
-    The leaders are applied as a left-semi join on plain equality, so a NULL
-    entity never qualifies.  There is no per-period minimum.
+    ``board`` is a ranked leaderboard (``rank_col`` names its rank column),
+    or, with ``rank_col`` None, already just the leading entities.  They are
+    applied as a left-semi join on plain equality, so a NULL entity never
+    qualifies.  There is no per-period minimum.
     """
-    leaders = top_entities(board, entity, rank_col, k)
+    leaders = board.select(entity) if rank_col is None else top_entities(board, entity, rank_col, k)
     kept = scored.join(leaders, on=entity, how="left_semi")
     return group_totals(kept, [period, entity], measure).select(
         period, entity, "total_races", "total_points", "avg_points"

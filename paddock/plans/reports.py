@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.leaderboard import leaderboard, period_trend
+from paddock.operators.leaderboard import leaderboard, leaders, period_trend
 from paddock.plans.presentation import scored_from_raw
 
 MIN_FINISHES = 50
@@ -35,7 +35,8 @@ def dominant_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dominant_driver_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per season, totals of the names ranked ten or better; by season, then mean descending."""
     scored = scored_from_raw(spark, raw_dir)
-    return driver_trend(scored, driver_board(scored)).orderBy(
+    top = leaders(scored, "driver_name", min_count=MIN_FINISHES, k=TOP_K)
+    return period_trend(scored, top, "driver_name", "race_year", None).orderBy(
         F.col("race_year").asc(), F.col("avg_points").desc())
 
 
@@ -60,5 +61,6 @@ def dominant_teams(spark: SparkSession, raw_dir: str) -> DataFrame:
 def dominant_team_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per season, totals of the team names ranked ten or better."""
     scored = scored_from_raw(spark, raw_dir)
-    return period_trend(scored, team_board(scored), "team_name", "race_year", "team_rank").orderBy(
+    top = leaders(scored, "team_name", min_count=MIN_FINISHES, k=TOP_K)
+    return period_trend(scored, top, "team_name", "race_year", None).orderBy(
         F.col("race_year").asc(), F.col("avg_points").desc())

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from paddock.functions.racing import full_name, position_score, start_timestamp, truncate_points
 from paddock.operators.columns import at_most, move_column_last, rename_columns, stamp_ingestion, tag_source
 from paddock.operators.dedup import keep_lowest
-from paddock.operators.leaderboard import group_totals, rank_desc, top_entities
+from paddock.operators.leaderboard import group_totals, leaders, rank_desc, top_k_with_ties
 from paddock.plans.base import processed, stored_results
 from paddock.plans.loads import CONSTRUCTORS, RACES, RESULTS, SPECS
 from paddock.plans.presentation import scored_from_raw
-from paddock.plans.reports import MIN_FINISHES, TOP_K, driver_board
+from paddock.plans.reports import MIN_FINISHES, TOP_K
 from paddock.plans.store import run_load, table_for
 from paddock.session import new_work_dir
 from paddock.sources.raw import read_raw
@@ -74,8 +74,8 @@ def top_ten_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 def leader_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Scored rows of the names ranked ten or better (a left-semi join; NULL never matches)."""
     scored = scored_from_raw(spark, raw_dir)
-    leaders = top_entities(driver_board(scored), "driver_name", "driver_rank", TOP_K)
-    return scored.join(leaders, "driver_name", "left_semi").select(*scored.columns)
+    top = leaders(scored, "driver_name", min_count=MIN_FINISHES, k=TOP_K)
+    return scored.join(top, "driver_name", "left_semi").select(*scored.columns)
 
 
 def name_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -111,8 +111,7 @@ def names_by_total_points(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_names_by_finishes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Names ranked ten or better by scored finishes, all ties at the cut kept."""
-    ranked = names_ranked_by_finishes(spark, raw_dir)
-    return ranked.where(F.col("finish_rank") <= TOP_K)
+    return top_k_with_ties(name_totals(spark, raw_dir), "total_races", "finish_rank", TOP_K)
 
 
 def driver_full_names(spark: SparkSession, raw_dir: str) -> DataFrame:
