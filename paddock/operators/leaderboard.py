@@ -1,6 +1,6 @@
 """Leaderboards: count, total and mean of a score per entity, ranked with ties.
 
-The reference report shape is "among entities with at least N scored rows,
+The report shape is "among entities with at least N scored rows,
 rank by mean score, highest first; equal means share a rank and the next
 rank skips (1, 2, 2, 4)", and a per-period breakdown of the entities ranked
 k or better.  Both are generic here: the entity, the period and the score

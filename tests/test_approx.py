@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.sketches import frequent_values
 from paddock.plans import approx
-from tests.oracle import duck
+from tests.sqlcheck import duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])

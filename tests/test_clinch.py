@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paddock.plans import standings
-from tests.oracle import duck
+from tests.sqlcheck import duck
 
 STORED = """
     SELECT * EXCLUDE (rn) FROM (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paddock.functions.racing import full_name, lap_time_ms, position_score, start_timestamp, stop_number
 from paddock.operators.columns import move_column_last, rename_columns
 from paddock.sources.raw import RAW_SCHEMAS, read_csv, read_raw
-from tests.oracle import spark_rows
+from tests.sqlcheck import spark_rows
 
 
 def test_start_timestamp_cases(spark):

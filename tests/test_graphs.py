@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from paddock.plans import graphs
-from tests.oracle import duck
+from tests.sqlcheck import duck
 
 STORED = """
     SELECT * EXCLUDE (rn) FROM (

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from paddock.plans import laps
-from tests.oracle import duck
+from tests.sqlcheck import duck
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import presentation, quality, refresh, reports, store
 from paddock.plans.loads import SPECS
-from tests.oracle import normalise, spark_rows, sql_rows
+from tests.sqlcheck import normalise, spark_rows, sql_rows
 
 STORED_RESULTS = """
     SELECT * EXCLUDE (rn) FROM (

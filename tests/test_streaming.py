@@ -11,7 +11,7 @@ from paddock.plans.store import processed_schema
 from paddock.sources.raw import RAW_SCHEMAS
 from paddock.sources.tables import StoredTable
 from paddock.streaming import jobs
-from tests.oracle import spark_rows, sql_rows
+from tests.sqlcheck import spark_rows, sql_rows
 
 
 def deliver_in_pieces(spark, raw_dir, table, feed, pieces, reverse=False):
