@@ -83,19 +83,25 @@ def upsert(
         table.overwrite(first_load_rows(source, table.columns, insert), run_id=run_id,
                         before_publish=before_publish)
         return
-    target = table.read(spark)
-    part = table.partition_by
-    pruned = part is not None and part in keys
-    if pruned:
-        target = touched_partitions(target, source, part)
-    check_no_conflicts(target, source, keys, null_safe)
-    merged = merge_rows(target, source, keys, update, insert, matched_condition, null_safe)
-    if before_publish is not None:
-        before_publish()
-    if pruned:
-        table.overwrite_partitions(merged)
-    else:
-        table.overwrite(merged, run_id=run_id)
+    # The batch is read up to three times (partition list, conflict check,
+    # merge); keep it (memory, spilling to disk) for the length of the merge.
+    source = source.persist()
+    try:
+        target = table.read(spark)
+        part = table.partition_by
+        pruned = part is not None and part in keys
+        if pruned:
+            target = touched_partitions(target, source, part)
+        check_no_conflicts(target, source, keys, null_safe)
+        merged = merge_rows(target, source, keys, update, insert, matched_condition, null_safe)
+        if before_publish is not None:
+            before_publish()
+        if pruned:
+            table.overwrite_partitions(merged)
+        else:
+            table.overwrite(merged, run_id=run_id)
+    finally:
+        source.unpersist()
 
 
 def run_load(
