@@ -143,10 +143,12 @@ def ingest_races(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def ingest_constructors(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load constructors into a fresh store (whole-table overwrite); return the stored table."""
     return _load_into_new_store(spark, raw_dir, "constructors")
 
 
 def ingest_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load drivers, with their full names, into a fresh store; return the stored table."""
     return _load_into_new_store(spark, raw_dir, "drivers")
 
 
@@ -156,14 +158,17 @@ def ingest_results(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def ingest_pit_stops(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First load of pit stops into a race-partitioned table (every row kept); return it."""
     return _load_into_new_store(spark, raw_dir, "pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First load of lap times into a race-partitioned table (every row kept); return it."""
     return _load_into_new_store(spark, raw_dir, "lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First load of qualifying into a race-partitioned table (every row kept); return it."""
     return _load_into_new_store(spark, raw_dir, "qualifying")
 
 
