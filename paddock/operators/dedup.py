@@ -27,7 +27,3 @@ def keep_lowest(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[str
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once (NULLs compare equal)."""
-    return df.dropDuplicates()

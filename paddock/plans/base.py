@@ -3,8 +3,7 @@
 *Stored results* are the rows the results load keeps: one per (race, driver)
 pair, the lowest result id.  Reports that need only those rows compute them
 straight from the raw feed with the same rule, so they do not depend on a
-previous load having run.  *Lap rows* are the lap feed with exact repeated
-rows counted once.
+previous load having run.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import distinct_rows, keep_lowest
+from paddock.operators.dedup import keep_lowest
 from paddock.plans.loads import DEFAULT_SOURCE, SPECS, prepare
 from paddock.sources.raw import read_raw
 
@@ -40,13 +39,5 @@ def stored_results_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
     return stored_results(read_raw(spark, raw_dir, "results"))
 
 
-def lap_rows(spark: SparkSession, raw_dir: str, timed_only: bool = False) -> DataFrame:
-    """Lap feed rows, exact repeats counted once; optionally only rows with a lap time."""
-    laps = distinct_rows(read_raw(spark, raw_dir, "lap_times"))
-    if timed_only:
-        laps = laps.where(F.col("milliseconds").isNotNull())
-    return laps
-
-
 def race_years(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_raw(spark, raw_dir, "races").select("raceId", F.col("year").alias("race_year"))
