@@ -52,56 +52,69 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 4) ->
                        lambda: lambda value: (fingerprint_of(value, shingle_words),))
 
 
-def _variants(max_bits: int) -> F.Column:
-    """Keys of a fingerprint: (segment and left-out bit, remaining bits of the segment)."""
-    n = max_bits // 2 + 1  # n segments share max_bits differing bits, so one has max_bits // n <= 1
+def _segments(max_bits: int) -> list[tuple[int, int]]:
+    """First and end bit of segments of which one holds at most one of ``max_bits`` differing bits."""
+    n = max_bits // 2 + 1
     cuts = [64 * i // n for i in range(n + 1)]
-    keys = []
-    for low, high in zip(cuts, cuts[1:]):
-        segment = ((1 << high) - 1) ^ ((1 << low) - 1)
-        for bit in range(low, high):
-            mask = segment & ~(1 << bit)
-            signed = mask - (1 << 64) if mask >= 1 << 63 else mask
-            keys.append(F.struct(F.lit(bit).cast("tinyint").alias("bit"),
-                                 F.col("fingerprint").bitwiseAND(F.lit(signed)).alias("rest")))
-    return F.array(*keys)
+    return list(zip(cuts, cuts[1:]))
+
+
+def _masked(value: F.Column, mask: int) -> F.Column:
+    return value.bitwiseAND(F.lit(mask - (1 << 64) if mask >= 1 << 63 else mask))
+
+
+def _with_keys(prints: DataFrame, max_bits: int) -> DataFrame:
+    """A row for each fingerprint and left-out bit: ``bit`` and ``rest``, the other bits of its segment."""
+    keys = [F.struct(F.lit(bit).cast("tinyint").alias("bit"),
+                     _masked(F.col("fingerprint"), ((1 << high) - (1 << low)) & ~(1 << bit)).alias("rest"))
+            for low, high in _segments(max_bits) for bit in range(low, high)]
+    return prints.select("*", F.inline(F.array(*keys)))
 
 
 def _near(left: str, right: str, max_bits: int) -> F.Column:
-    return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= max_bits
+    """Whether two fingerprints are linked, true only under the first of the keys that they share."""
+    differing = F.col(left).bitwiseXOR(F.col(right))
+    first, earlier = F.lit(False), F.lit(True)
+    for low, high in _segments(max_bits):
+        bits = F.bit_count(_masked(differing, (1 << high) - (1 << low)))
+        first |= earlier & F.col("bit").between(low, high - 1) & ((bits == 1) | (F.col("bit") == low))
+        earlier &= bits > 1
+    return (F.bit_count(differing) <= max_bits) & first
 
 
 def fingerprint_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """``(fingerprint, label)`` for each fingerprint linked to another one within ``max_bits`` bits.
 
     The label is the smallest fingerprint reachable over such links.  A dense
-    group is not expanded into its pairs: each key first links its fingerprints
-    to the key's smallest one, and then only pairs that these links left in
-    different groups are compared, of which one at least is outside the group
-    of the key's smallest.  The result is the same as from all pairs.
+    group is not expanded into its pairs: first each fingerprint is put under the
+    smallest one that heads one of its keys within the distance, and that one's
+    head in turn.  Then only fingerprints under different heads are compared, and
+    under each key only with those outside the largest head's group there.  The
+    groups are the same as from all pairs.
     """
-    shared_root(prints.sparkSession)
-    keyed = prints.select("fingerprint").distinct() \
-        .select("fingerprint", F.explode(_variants(max_bits)).alias("key")).select("fingerprint", "key.*")
-    hubs = keyed.groupBy("bit", "rest").agg(F.min("fingerprint").alias("hub"), F.count("*").alias("n")) \
-        .where("n > 1").drop("n")
-    shared = keyed.join(hubs, ["bit", "rest"]).checkpoint()
-    stars = components(shared.where(_near("fingerprint", "hub", max_bits))
-                       .select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")))
-    group = stars.select(F.col("node").alias("fingerprint"), F.col("label").alias("own"))
-    hub_group = stars.select(F.col("node").alias("hub"), F.col("label").alias("hub_own"))
-    placed = shared.join(group, "fingerprint", "left").join(hub_group, "hub", "left").select(
-        "bit", "rest", "fingerprint", F.coalesce("own", "fingerprint").alias("own"),
-        (F.coalesce("own", "fingerprint") != F.coalesce("hub_own", "hub")).alias("apart"))
-    apart = placed.where("apart").select(
-        "bit", "rest", F.col("fingerprint").alias("other"), F.col("own").alias("other_own"))
+    spark = prints.sparkSession
+    shared_root(spark)
+    # Each row becomes 64, so it takes more tasks than the size of the fingerprints suggests.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint").checkpoint()
+    keyed = _with_keys(distinct, max_bits)
+    hubs = keyed.groupBy("bit", "rest").agg(F.min("fingerprint").alias("hub"))
+    heads = keyed.join(hubs, ["bit", "rest"]).where((F.col("fingerprint") > F.col("hub")) & _near("fingerprint", "hub", max_bits)) \
+        .groupBy("fingerprint").agg(F.min("hub").alias("head")).checkpoint()
+    above = heads.select(F.col("fingerprint").alias("head"), F.col("head").alias("above"))
+    heads = heads.join(above, "head", "left").select("fingerprint", F.coalesce("above", "head").alias("head"))
+    headed = distinct.join(heads, "fingerprint", "left").withColumn("head", F.coalesce("head", "fingerprint"))
+    sizes = headed.groupBy("head").agg(F.count("*").alias("size"))
+    headed = headed.join(sizes, "head").repartition(tasks, "fingerprint").checkpoint()
+    placed = _with_keys(headed, max_bits)
+    leads = placed.groupBy("bit", "rest").agg(F.max(F.struct("size", "head"))["head"].alias("lead"))
+    apart = placed.join(leads, ["bit", "rest"]).where("head != lead") \
+        .select("bit", "rest", F.col("fingerprint").alias("other"), F.col("head").alias("other_head"))
     bridges = placed.join(apart, ["bit", "rest"]) \
-        .where(_near("fingerprint", "other", max_bits) & (F.col("own") != F.col("other_own"))) \
-        .select(F.col("own").alias("a"), F.col("other_own").alias("b")).distinct()
-    merged = components(bridges).select(F.col("node").alias("own"), F.col("label").alias("merged"))
-    # Groups that only a bridge links have no star, so their fingerprints come from the merge itself.
-    members = group.union(merged.join(group, merged.own == group.fingerprint, "left_anti").select("own", "own"))
-    return members.join(merged, "own", "left").select("fingerprint", F.coalesce("merged", "own").alias("label"))
+        .where((F.col("head") != F.col("other_head")) & _near("fingerprint", "other", max_bits)) \
+        .select(F.col("head").alias("a"), F.col("other_head").alias("b"))
+    under = headed.where("head != fingerprint").select(F.col("fingerprint").alias("a"), F.col("head").alias("b"))
+    return components(bridges.union(under)).select(F.col("node").alias("fingerprint"), "label")
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle_words: int, max_bits: int) -> DataFrame:
