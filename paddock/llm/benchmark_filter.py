@@ -157,9 +157,9 @@ def _matcher(phrases: list[tuple[str, list[bytes]]], window: int, slack: int):
                         spans.setdefault(doc, []).append((int(a - firsts[doc]), int(a - firsts[doc] + n)))
         hit = sorted(near.keys() | exact.keys())
         out = docs.loc[hit, ["segment", "start", "doc_id"]]
-        out["spans"] = [[{"first": a, "end": b} for a, b in spans.get(d, ())] for d in hit]
-        out["items"] = [sorted(exact.get(d, ())) for d in hit]
-        out["near_items"] = [sorted(near.get(d, ())) for d in hit]
+        for name, lists_of in (("spans", lambda d: [{"first": a, "end": b} for a, b in spans.get(d, ())]),
+                               ("items", lambda d: sorted(exact.get(d, ()))), ("near_items", lambda d: sorted(near.get(d, ())))):
+            out[name] = pd.Series([lists_of(d) for d in hit], index=out.index, dtype=object)
         return out
 
     return match
