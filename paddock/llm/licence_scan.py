@@ -53,7 +53,8 @@ def _pairs(paragraph: Column) -> Column:
 
 def _training_rows(spark: SparkSession) -> DataFrame:
     """``(family, text, pairs)``: every template, whole and with its beginning or end cut off at each word."""
-    whole = spark.createDataFrame([(k, t) for k, texts in TEMPLATES.items() for t in texts], "family string, template string")
+    whole = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(family).alias("family"), F.lit(text).alias("template"))
+                                                     for family, texts in TEMPLATES.items() for text in texts))))
     words = F.split("template", " ")
     spans = F.transform(F.sequence(F.lit(0), F.size(words) - 4), lambda cut: F.array(
         F.array_join(F.slice(words, cut + 1, F.size(words)), " "), F.array_join(F.slice(words, 1, F.size(words) - cut), " ")))
@@ -69,8 +70,8 @@ class LicenceModel:
         self.vocabulary = sorted(r.pair for r in rows.select(F.explode("pairs").alias("pair")).dropna().distinct().collect())
         self.families = [*TEMPLATES, NOTHING]
         # Ordinary prose shares a pair or two with a notice at most.
-        prose = spark.createDataFrame([(NOTHING, "", [p]) for p in self.vocabulary] + [(NOTHING, "", [])] * 50,
-                                      "family string, text string, pairs array<string>")
+        prose = spark.range(1).select(F.lit(NOTHING), F.lit(""), F.explode(F.concat(
+            F.transform(F.lit(self.vocabulary), lambda pair: F.array(pair)), F.array_repeat(F.array().cast("array<string>"), 50))))
         codes = F.array_position(F.lit(self.families), F.col("family")) - 1
         every = self._vectors(rows.union(prose)).withColumn("label", codes.cast("double")) \
             .coalesce(1).cache()  # some thousand short rows, whatever the corpus

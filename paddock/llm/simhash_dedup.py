@@ -107,8 +107,8 @@ def fingerprint_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     sizes = headed.groupBy("head").agg(F.count("*").alias("size"))
     headed = headed.join(sizes, "head").repartition(tasks, "fingerprint").checkpoint()
     placed = _with_keys(headed, max_bits)
-    leads = placed.groupBy("bit", "rest").agg(F.max(F.struct("size", "head"))["head"].alias("lead"))
-    apart = placed.join(leads, ["bit", "rest"]).where("head != lead") \
+    leads = placed.where("size > 1").groupBy("bit", "rest").agg(F.max(F.struct("size", "head"))["head"].alias("lead"))
+    apart = placed.join(leads, ["bit", "rest"], "left").where("lead is null or head != lead") \
         .select("bit", "rest", F.col("fingerprint").alias("other"), F.col("head").alias("other_head"))
     bridges = placed.join(apart, ["bit", "rest"]) \
         .where((F.col("head") != F.col("other_head")) & _near("fingerprint", "other", max_bits)) \
