@@ -45,7 +45,7 @@ def build_index(docs: DataFrame, path: str, gap: int = 10, doc_id: str = "doc_id
                          F.spark_partition_id().alias("part"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, places, held, end, number, part = [], [], [], 0, 0, 0
+        codes, places, held, codebook, end, n_words, number, part = [], [], [], {}, 0, 0, 0, 0
 
         def close() -> Iterator[pa.RecordBatch]:
             name = f"{part}-{number}"
@@ -54,17 +54,16 @@ def build_index(docs: DataFrame, path: str, gap: int = 10, doc_id: str = "doc_id
                 "segment": pa.array([name] * len(ids)), "word": pa.nulls(len(ids), pa.binary()),
                 "n": pa.array(counts, pa.int64()), "places": pa.nulls(len(ids), pa.binary()),
                 "start": pa.array(starts, pa.int64()), "doc_id": pa.array(ids, kind)})
-            if not words:
+            if not n_words:
                 return
-            coded = pa.array(words, pa.binary()).dictionary_encode()
-            codes = coded.indices.to_numpy()
-            order = np.argsort(codes, kind="stable")
-            counts = np.bincount(codes)
-            packed = np.concatenate(places)[order].astype("<i4").tobytes()
+            coded = np.concatenate(codes)
+            order = np.argsort(coded, kind="stable")
+            counts = np.bincount(coded)
+            packed = np.concatenate(places)[order].tobytes()
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * 4
             lists = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
             yield pa.RecordBatch.from_pydict({
-                "segment": pa.array([name] * len(counts)), "word": coded.dictionary,
+                "segment": pa.array([name] * len(counts)), "word": pa.array(codebook, pa.binary()),
                 "n": pa.array(counts, pa.int64()), "places": lists,
                 "start": pa.nulls(len(counts), pa.int64()), "doc_id": pa.nulls(len(counts), kind)})
 
@@ -74,12 +73,13 @@ def build_index(docs: DataFrame, path: str, gap: int = 10, doc_id: str = "doc_id
                 own = words_of(batch.column("text")[row].as_py())
                 part = batch.column("part")[row].as_py()
                 held.append((batch.column("doc_id")[row].as_py(), end, len(own)))
-                words += own
-                places.append(np.arange(end, end + len(own)))
+                codes.append(np.fromiter((codebook.setdefault(word, len(codebook)) for word in own), np.int32, len(own)))
+                places.append(np.arange(end, end + len(own), dtype="<i4"))
                 end += len(own) + gap
-                if len(words) >= SEGMENT_WORDS:
+                n_words += len(own)
+                if n_words >= SEGMENT_WORDS:
                     yield from close()
-                    words, places, held, end, number = [], [], [], 0, number + 1
+                    codes, places, held, codebook, end, n_words, number = [], [], [], {}, 0, 0, number + 1
         if held:
             yield from close()
 

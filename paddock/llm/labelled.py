@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on, about.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 10_000
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -37,60 +37,87 @@ PATTERNS = {
 }
 
 _WORD = re.compile(r"[^\W\d_]+")
+#: Lengths of the stems that are learned besides whole words.
+STEMS = (4, 5, 6)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def signals(text: str | None, terms: set[str]) -> list[str]:
+class Terms:
+    """Words, and stems that end in ``*``: the first letters of longer words."""
+
+    def __init__(self, terms: set[str]):
+        self.words = {term for term in terms if term[-1] != "*"}
+        self.stems = {size: {term[:-1] for term in terms if len(term) == size + 1 and term[-1] == "*"} for size in STEMS}
+
+    def among(self, words: set[str]) -> set[str]:
+        found = words & self.words
+        for size, stems in self.stems.items():
+            if stems:
+                found |= {stem + "*" for stem in stems & {word[:size] for word in words if len(word) > size}}
+        return found
+
+
+def signals(text: str | None, terms: Terms) -> list[str]:
     """The terms and the names of the patterns that a text holds, sorted."""
     text = (text or "").lower()
     words = set(_WORD.findall(text))
-    return sorted((words & terms) | {f"<{name}>" for name, (pattern, needs) in PATTERNS.items()
-                                     if needs & words and re.search(pattern, text)})
+    return sorted(terms.among(words) | {f"<{name}>" for name, (pattern, needs) in PATTERNS.items()
+                                        if needs & words and re.search(pattern, text)})
 
 
-def learned_terms(sample: DataFrame, contexts: int = 8, precision: float = 0.7, most: int = 500) -> set[str]:
-    """Words of toxic sample texts that stand after many different words there and seldom in clean texts.
+def learned_terms(sample: DataFrame, contexts: int = 12, precision: float = 0.9) -> set[str]:
+    """Words and stems of toxic sample texts that stand after many different words there and seldom in clean texts.
 
     The different words before it tell a term in free use from a word of one passage that many texts copy.
     """
-    def start():
-        def pairs(text):
-            words = _WORD.findall((text or "").lower())
-            return list({word: before for before, word in zip([""] + words, words)}.items()),
-        return pairs
-
-    used = add_columns(sample, ["text"], "pairs array<struct<word:string,before:string>>", start) \
-        .select("label", F.explode("pairs").alias("pair")).groupBy("pair.word").agg(
-            F.sum("label").alias("toxic"), F.count("*").alias("texts"),
-            F.approx_count_distinct(F.when(F.col("label") == 1, F.col("pair.before")), 0.02).alias("contexts"))
-    picked = used.where((F.col("contexts") >= contexts) & (F.col("toxic") >= precision * F.col("texts"))) \
-        .orderBy(F.desc("toxic"), "word").limit(most)
-    return {row.word for row in picked.select("word").collect()}
+    def pairs(text):
+        words = _WORD.findall((text or "").lower())
+        before = dict(zip(words, [""] + words))
+        return list({term: first for word, first in before.items()
+                     for term in (word, *(word[:size] + "*" for size in STEMS if len(word) > size))}.items()),
+
+    used = add_columns(sample.where("label = 1"), ["text"], "pairs array<struct<term:string,before:string>>", lambda: pairs) \
+        .select(F.inline("pairs")).groupBy("term").agg(
+            F.count("*").alias("uses"), F.approx_count_distinct("before", 0.05).alias("contexts")) \
+        .where(F.col("contexts") >= contexts)
+    toxic = {row.term: row.uses for row in used.collect()}
+    known = Terms(set(toxic))
+    clean = add_columns(sample.where("label = 0"), ["text"], "found array<string>",
+                        lambda: lambda text: (list(known.among(set(_WORD.findall((text or "").lower())))),)) \
+        .select(F.explode("found").alias("term")).groupBy("term").count()
+    seen = {row.term: row["count"] for row in clean.collect()}
+    return {term for term, uses in toxic.items() if uses >= precision * (uses + seen.get(term, 0))}
+
+
+def without_covered(terms: set[str]) -> set[str]:
+    """``terms`` without those that begin with a stem among them, which would only repeat its votes."""
+    return {term for term in terms if not any(
+        term[:size] + "*" in terms for size in STEMS if size < len(term.rstrip("*")))}
 
 
 def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
     """Probability that each text is toxic, from the votes (texts by voters, 0 or 1) alone.
 
-    Expectation maximisation over how often each voter flags toxic and clean
-    texts.  What voters have in common beyond the label (their correlation given
-    the posterior) lowers the weight of each, so that echoes do not add up.
+    A voter that flags nothing abstains; a text on which all abstain has a vote
+    for clean instead.  Expectation maximisation finds how often each voter flags
+    toxic and clean texts.  What voters have in common beyond the label (their
+    correlation given the posterior) lowers their weight, so that echoes do not add up.
     """
-    posterior = np.where(votes.any(axis=1), 0.9, 0.1 * prior)
-    weight = np.ones(votes.shape[1])
+    votes = np.hstack([votes, ~votes.any(axis=1, keepdims=True)])
+    posterior, start = np.where(votes[:, -1] == 1, 0.1 * prior, 0.9), np.log(prior / (1 - prior))
     for _ in range(rounds):
-        toxic, clean = posterior.sum(), (1 - posterior).sum()
-        on_toxic = (posterior @ votes + 0.1) / (toxic + 1)
-        on_clean = ((1 - posterior) @ votes + 0.01) / (clean + 1)
-        rest = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
-        scale = np.sqrt((rest ** 2).mean(axis=0)) + 1e-6
-        alike = np.abs(rest.T @ rest / len(rest) / np.outer(scale, scale))
-        weight = 1 / np.maximum(1, np.where(alike > 0.2, alike, 0).sum(axis=1))
-        odds = votes * np.log(on_toxic / on_clean) + (1 - votes) * np.log((1 - on_toxic) / (1 - on_clean))
-        posterior = _sigmoid(odds @ weight + np.log(prior / (1 - prior)))
-    return posterior
+        on_toxic = (posterior @ votes + 0.01) / (posterior.sum() + 1)
+        on_clean = ((1 - posterior) @ votes + 0.01) / ((1 - posterior).sum() + 1)
+        strength = np.log(on_toxic / on_clean)
+        posterior = _sigmoid(votes @ strength + start)
+    rest = votes - np.outer(posterior, on_toxic) - np.outer(1 - posterior, on_clean)
+    scale = np.sqrt((rest ** 2).mean(axis=0)) + 1e-6
+    alike = np.abs(rest.T @ rest / len(rest) / np.outer(scale, scale))
+    echoes = np.maximum(1, np.where(alike > 0.5, alike, 0).sum(axis=1))
+    return _sigmoid(votes @ (strength / echoes) + start)
 
 
 def fit_linear(rows: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> np.ndarray:
@@ -114,8 +141,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     """
     shared_root(docs.sparkSession)
     sample = labelled_documents(docs, labels, "toxic").checkpoint()
-    terms = set(LEXICON) | learned_terms(sample)
-    rows = add_columns(sample, ["text"], "found array<string>", lambda: lambda text: (signals(text, terms),)) \
+    terms = without_covered(set(LEXICON) | learned_terms(sample))
+    known = Terms(terms)
+    rows = add_columns(sample, ["text"], "found array<string>", lambda: lambda text: (signals(text, known),)) \
         .select("found", "label").toPandas()
     names = sorted(terms | {f"<{name}>" for name in PATTERNS})
     place = {name: at for at, name in enumerate(names)}
@@ -142,7 +170,7 @@ def score(docs: DataFrame, model: tuple[dict[str, float], float], text: str = "t
     input column named like ``into`` is replaced.
     """
     weights, shift = model
-    terms = {name for name in weights if name[0] != "<"}
+    terms = Terms({name for name in weights if name[0] != "<"})
 
     def row(value):
         return float(_sigmoid(shift + sum(weights[name] for name in signals(value, terms)))),
