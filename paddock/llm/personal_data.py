@@ -108,7 +108,8 @@ def proposals(text: str) -> list[Span]:
 def features(text: str, span: Span) -> list[float]:
     """Format and context of a proposed span."""
     kind, start, end = span
-    own, before = text[start:end], _WORDS.findall(text[max(0, start - 40):start].lower())[-4:]
+    own, clause = text[start:end], re.split(r"[,;\n]", text[max(0, start - 40):start].lower())[-1]
+    before = _WORDS.findall(clause)[-4:]
     digits = _digits(own)
     groups = re.findall(r"[0-9]+", own)
     checked = "".join(str(int(c, 36)) for c in (own[4:] + own[:4]) if c.isalnum()) if kind == "iban" else ""
