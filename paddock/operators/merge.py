@@ -26,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import new_work_dir
+
 _S, _T = "__src_", "__tgt_"
 _IN_S, _IN_T = "__in_src", "__in_tgt"
 
@@ -43,11 +45,11 @@ def tgt(name: str) -> Column:
 class MergeConflict(RuntimeError):
     """Two or more source rows match one target row."""
 
-    def __init__(self, keys: Sequence[str], samples: list[tuple]):
+    def __init__(self, keys: Sequence[str], path: str, count: int):
         self.keys = list(keys)
-        self.samples = samples
-        super().__init__(
-            f"merge on {self.keys}: several source rows match one target row, for example {samples}")
+        self.path = path
+        self.count = count
+        super().__init__(f"merge on {self.keys}: several source rows match one target row for {count} keys, listed in {path}")
 
 
 def _key_match(keys: Sequence[str], null_safe: bool) -> Column:
@@ -74,17 +76,21 @@ def conflicting_keys(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 
 def check_no_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                       null_safe: bool = False, samples: int = 10) -> None:
+                       null_safe: bool = False) -> None:
     """Raise :class:`MergeConflict` when a target row would be matched twice.
 
     The source alone is checked first; the target is scanned only when the
-    source repeats a key.
+    source repeats a key.  All offending keys are written as Parquet to a folder
+    of their own, which the error names.
     """
     if not repeated_keys(source, keys, null_safe).limit(1).collect():
         return
-    found = conflicting_keys(target, source, keys, null_safe).limit(samples).collect()
-    if found:
-        raise MergeConflict(keys, [tuple(r) for r in found])
+    spark = source.sparkSession
+    path = new_work_dir(spark, "merge-conflicts")
+    conflicting_keys(target, source, keys, null_safe).write.parquet(path)
+    count = spark.read.parquet(path).count()
+    if count:
+        raise MergeConflict(keys, path, count)
 
 
 def merge_rows(

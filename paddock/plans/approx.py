@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.sketches import frequent_values
 from paddock.plans.base import race_years
 from paddock.sources.raw import read_raw
 
@@ -22,15 +21,15 @@ def approx_drivers_per_season(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approx_top_lap_drivers(spark: SparkSession, raw_dir: str, share: float = 0.0075,
-                           counters: int = 2000) -> DataFrame:
+                           tracked: int = 10_000) -> DataFrame:
     """Drivers holding the largest shares of the lap feed, with approximate lap counts.
 
-    Estimates undercount by at most n / (counters + 1) (0.05% of n by
-    default).  Drivers whose estimate reaches ``share`` of n are reported,
-    so every driver above 1% is in and none below 0.5% is.
+    A frequent-items sketch tracks up to ``tracked`` drivers, which keeps its
+    error far below 0.1% of all rows.  Drivers whose estimate reaches ``share``
+    of the rows are reported (133 at most, by default), so every driver above 1% is in and none
+    below 0.5% is.
     """
-    laps = read_raw(spark, raw_dir, "lap_times").select("driverId")
-    n = laps.count()
-    counts = frequent_values(laps, "driverId", counters)
-    return counts.where(F.col("estimate") >= F.lit(share * n)).select(
-        F.col("value").alias("driver_id"), F.col("estimate").alias("laps_estimate"))
+    laps = read_raw(spark, raw_dir, "lap_times").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(driverId, 200, {tracked})").alias("top"))
+    return laps.select("n", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("n"))) \
+        .select(F.col("item").alias("driver_id"), F.col("count").alias("laps_estimate"))

@@ -30,9 +30,12 @@ def processed(spark: SparkSession, raw_dir: str, table: str, tag: str = DEFAULT_
 
 
 def stored_results(results: DataFrame) -> DataFrame:
-    """Raw results with both ids set, one row per (raceId, driverId), lowest resultId."""
+    """Raw results with both ids set, one row per (raceId, driverId), lowest resultId.
+
+    Rows of the feed with the same resultId are copies.
+    """
     known = results.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
-    return keep_lowest(known, ["raceId", "driverId"], "resultId")
+    return keep_lowest(known, ["raceId", "driverId"], "resultId", tie_breakers=False)
 
 
 def stored_results_raw(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ LAP_KEY = ["raceId", "driverId", "lap"]
 
 def race_partitioned_laps(spark: SparkSession, raw_dir: str, timed_only: bool = False) -> DataFrame:
     """Lap rows, exact repeats once, hash-partitioned by race."""
-    laps = read_raw(spark, raw_dir, "lap_times").repartition("raceId").dropDuplicates(LAP_KEY)
+    laps = read_raw(spark, raw_dir, "lap_times")
     if timed_only:
         laps = laps.where(F.col("milliseconds").isNotNull())
-    return laps
+    return laps.repartition("raceId").dropDuplicates(LAP_KEY)
 
 
 def fastest_lap_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -69,8 +69,8 @@ def driver_race_pace(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def laps_led(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per (race, driver): distinct recorded laps completed in first place."""
-    laps = race_partitioned_laps(spark, raw_dir).where(F.col("position") == 1)
-    return laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+    laps = read_raw(spark, raw_dir, "lap_times").where(F.col("position") == 1)
+    return laps.repartition("raceId").dropDuplicates(LAP_KEY).groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
         F.count(F.lit(1)).alias("laps_led"))
 
 
@@ -185,10 +185,10 @@ def first_lap_gains(spark: SparkSession, raw_dir: str) -> DataFrame:
 def repeated_lap_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Lap records delivered more than once: copies and differing versions.
 
-    Two aggregations, both combined map-side: first per distinct row (NULLs
-    group together), then per lap key.
+    First per distinct row (NULLs group together), then per lap key, over one
+    partitioning by that key.
     """
-    laps = read_raw(spark, raw_dir, "lap_times")
+    laps = read_raw(spark, raw_dir, "lap_times").repartition(*LAP_KEY)
     versions = laps.groupBy(*laps.columns).agg(F.count(F.lit(1)).alias("n"))
     return versions.groupBy(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(

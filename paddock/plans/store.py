@@ -30,28 +30,19 @@ def table_for(spark: SparkSession, root: str, spec: LoadSpec) -> StoredTable:
     return StoredTable(f"{root.rstrip('/')}/{spec.table}", processed_schema(spark, spec), spec.partition_by)
 
 
-# Up to this many partition values, a batch's partitions are listed and
-# applied as a literal filter, which Spark prunes at the file scan.
-LISTED_PARTITIONS = 10_000
-
-
 def touched_partitions(target: DataFrame, source: DataFrame, part: str) -> DataFrame:
     """Target rows in the partitions the source names (the NULL partition included).
 
-    The distinct partition values of the batch (one per partition folder,
-    not per row) become a literal ``IN`` filter, so only those folders are
-    read.  A batch naming more than ``LISTED_PARTITIONS`` partitions uses a
-    null-safe semi-join instead, which gives the same rows without pruning.
+    The range of the batch's partition values filters both sides, so the file
+    scan skips partitions outside it and Spark can prune the others at run time.
     """
-    values = [r[0] for r in source.select(part).distinct().limit(LISTED_PARTITIONS + 1).collect()]
-    if len(values) > LISTED_PARTITIONS:
-        touched = source.select(F.col(part).alias("__part")).distinct()
-        return target.join(touched, target[part].eqNullSafe(touched["__part"]), "left_semi")
-    known = [v for v in values if v is not None]
-    keep = F.col(part).isin(known) if known else F.lit(False)
-    if len(known) < len(values):
-        keep = keep | F.col(part).isNull()
-    return target.where(keep)
+    span = source.agg(F.min(part).alias("low"), F.max(part).alias("high"),
+                      F.count_if(F.col(part).isNull()).alias("nulls")).first()
+    within = F.col(part).between(F.lit(span.low), F.lit(span.high))
+    touched = source.where(within).select(F.col(part).alias("__part")).distinct()
+    rows = target.where(within)
+    rows = rows.join(touched, F.col(part) == F.col("__part"), "left_semi")
+    return rows.union(target.where(F.col(part).isNull())) if span.nulls else rows
 
 
 def upsert(
@@ -97,7 +88,7 @@ def upsert(
         if before_publish is not None:
             before_publish()
         if pruned:
-            table.overwrite_partitions(merged)
+            table.overwrite_partitions(merged, run_id)
         else:
             table.overwrite(merged, run_id=run_id)
     finally:

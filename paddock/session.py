@@ -2,14 +2,12 @@
 
 Jobs that write (loads, merges, streams, iterative algorithms) need a folder
 every executor can reach.  That folder is the one the cluster names in
-``spark.checkpoint.dir``.  Only a local session without that setting gets a
-fresh temporary folder, so tests and laptops work without configuration.
+``spark.checkpoint.dir``, or else one inside the warehouse folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,11 +22,7 @@ def shared_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-            )
-        root = tempfile.mkdtemp(prefix="paddock-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/paddock-state"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

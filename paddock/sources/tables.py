@@ -4,13 +4,15 @@ Plain Parquet has no transaction log, so every write here is staged: the
 new rows are written completely to a sibling folder first, and only then
 published.
 
-* A whole-table write is published by renaming the staged folder into
-  place (after moving the old one aside).  A first write is one rename, so
-  a reader sees either no table or the whole table.
-* A partition write uses Spark's dynamic partition overwrite, which
-  stages the new files inside the table and swaps in only the partitions
-  present in the new rows at job commit; every other partition keeps its
-  files.
+* A staged folder that is complete gets the name that marks it as ready.
+* A whole-table write then moves the old table aside and the ready one into
+  place.  A first write is one rename, so a reader sees either no table or
+  the whole table.
+* A partition write does the same for each partition folder in turn; every
+  other partition keeps its files.
+
+A stop while a table is published loses nothing: the ready folder is still
+there, and the next ``exists`` or write finishes publishing it first.
 
 A plan whose input is the target table itself is safe either way: all of
 its reading is done before anything is replaced.  One writer per table at
@@ -86,8 +88,35 @@ class StoredTable:
         return [f.name for f in self.schema.fields]
 
     def exists(self, spark: SparkSession) -> bool:
+        self._publish(spark, interrupted=True)
         return path_exists(spark, self.path)
 
+    def _publish(self, spark: SparkSession, interrupted: bool = False) -> None:
+        """Put what is ready in place; does nothing if nothing is ready.
+
+        What an interrupted run replaced is left beside the table, not deleted.
+        """
+        whole, parts = f"{self.path}.__ready", f"{self.path}.__ready-partitions"
+        replaced = f"{self.path}.__replaced-{uuid.uuid4().hex[:12]}"
+        if path_exists(spark, whole):
+            if path_exists(spark, self.path):
+                rename(spark, self.path, replaced)
+            rename(spark, whole, self.path)
+        if path_exists(spark, parts):
+            fs, hpath = _fs(spark, replaced)
+            fs.mkdirs(hpath)
+            entries = list(fs.listStatus(_fs(spark, parts)[1]))
+            # The run's marker moves last: a table has it only with all partitions of the run.
+            for entry in sorted(entries, key=lambda status: status.isFile()):
+                name = entry.getPath().getName()
+                if entry.isDirectory() or name == RUN_MARKER:
+                    if path_exists(spark, f"{self.path}/{name}"):
+                        rename(spark, f"{self.path}/{name}", f"{replaced}/{name}")
+                    rename(spark, f"{parts}/{name}", f"{self.path}/{name}")
+            rename(spark, parts, f"{replaced}/published")
+        if path_exists(spark, replaced) and not interrupted:
+            delete_own(spark, replaced)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Read with the declared schema (partition values keep their declared type)
         and restore the declared column order."""
@@ -137,33 +166,26 @@ class StoredTable:
         staging = self._stage(df, run_id)
         if before_publish is not None:
             before_publish()
-        if self.exists(spark):
-            replaced = f"{self.path}.__replaced-{uuid.uuid4().hex[:12]}"
-            rename(spark, self.path, replaced)
-            rename(spark, staging, self.path)
-            delete_own(spark, replaced)
-        else:
-            rename(spark, staging, self.path)
+        self._publish(spark, interrupted=True)
+        rename(spark, staging, f"{self.path}.__ready")
+        self._publish(spark)
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
+    def overwrite_partitions(self, df: DataFrame, run_id: str | None = None) -> None:
         """Replace only the partitions present in ``df``; others keep their files.
 
         NULL partition values form a partition of their own, replaced only
-        when ``df`` has such rows.  Spark's dynamic partition overwrite
-        writes the new files to a staging folder inside the table and swaps
-        the touched partitions in at job commit, so ``df`` may read the
-        table itself: every task has finished reading before any partition
-        is replaced, and a failed job replaces nothing.
+        when ``df`` has such rows.  The new partitions are written completely
+        beside the table first, so ``df`` may read the table itself, and a
+        failed job replaces nothing.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         spark = df.sparkSession
         if not self.exists(spark):
-            self.overwrite(df)
+            self.overwrite(df, run_id)
             return
-        rows = self._cluster(self._conform(df))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_by).parquet(self.path))
+        rename(spark, self._stage(df, run_id), f"{self.path}.__ready-partitions")
+        self._publish(spark)
 
     def create_if_absent(self, spark: SparkSession) -> None:
         """Create the table empty, with its schema, unless it exists."""

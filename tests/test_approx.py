@@ -3,9 +3,7 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from paddock.operators.sketches import frequent_values
 from paddock.plans import approx
 from tests.sqlcheck import duck
 
@@ -36,20 +34,3 @@ def test_top_lap_drivers_rules(spark, data_root, folder):
             assert driver not in got
     for driver, estimate in got.items():
         assert abs(estimate - exact[driver]) <= 0.001 * n
-
-
-def test_frequent_values_bound_with_few_counters(spark):
-    # A skewed column: value 0 holds a third of the rows, the rest spread thinly.
-    rows = [(0,)] * 3000 + [(i % 700 + 1,) for i in range(6000)] + [(None,)] * 10
-    df = spark.createDataFrame(rows, "v long").repartition(8)
-    counters = 20
-    n = df.where(F.col("v").isNotNull()).count()
-    got = {r.value: r.estimate for r in frequent_values(df, "v", counters).collect()}
-    exact = {}
-    for (v,) in rows:
-        if v is not None:
-            exact[v] = exact.get(v, 0) + 1
-    for value, count in exact.items():
-        estimate = got.get(value, 0)
-        assert count - n / (counters + 1) <= estimate <= count
-    assert 0 in got

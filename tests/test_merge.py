@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators.merge import MergeConflict, merge_rows
+from paddock.sources import tables
 from paddock.plans.store import upsert
 from paddock.sources.tables import StoredTable
 
@@ -58,7 +59,8 @@ def test_multiple_match_fails_and_leaves_table(spark, scratch_dir):
     source = spark.createDataFrame([(1, 1, "x"), (1, 1, "y")], SCHEMA)
     with pytest.raises(MergeConflict) as err:
         upsert(table, source, ["p", "k"])
-    assert err.value.samples == [(1, 1)]
+    assert err.value.count == 1
+    assert [tuple(r) for r in spark.read.parquet(err.value.path).collect()] == [(1, 1)]
     assert files_of(table.path) == before
     assert _sorted(tuple(r) for r in table.read(spark).collect()) == _sorted(TARGET)
 
@@ -111,11 +113,46 @@ def test_conditional_and_null_safe_merge(spark):
     assert _sorted(tuple(r) for r in out.collect()) == _sorted([(None, 2, "new"), (1, 3, "keep")])
 
 
-def test_touched_partitions_listed_and_joined_agree(spark, scratch_dir, monkeypatch):
+def test_touched_partitions_are_those_of_the_source(spark, scratch_dir):
     from paddock.plans import store
     table = stored(spark, f"{scratch_dir}/t")
     source = spark.createDataFrame([(1, 5, "x"), (None, 7, "y")], SCHEMA)
-    listed = _sorted(tuple(r) for r in store.touched_partitions(table.read(spark), source, "p").collect())
-    monkeypatch.setattr(store, "LISTED_PARTITIONS", 1)
-    joined = _sorted(tuple(r) for r in store.touched_partitions(table.read(spark), source, "p").collect())
-    assert listed == joined == _sorted([(1, 1, "a"), (1, 2, "b"), (1, None, "c"), (None, 1, "e")])
+    touched = _sorted(tuple(r) for r in store.touched_partitions(table.read(spark), source, "p").collect())
+    assert touched == _sorted([(1, 1, "a"), (1, 2, "b"), (1, None, "c"), (None, 1, "e")])
+
+
+def _stopping_rename(monkeypatch, after: int):
+    """Renames fail once ``after`` of them are done, as if the job had been stopped there."""
+    done = []
+
+    def rename(spark, src, dst):
+        if len(done) == after:
+            raise InterruptedError
+        done.append(src)
+        real(spark, src, dst)
+
+    real = tables.rename
+    monkeypatch.setattr(tables, "rename", rename)
+
+
+@pytest.mark.parametrize("after", range(1, 6))
+def test_stopped_partition_merge_ends_like_an_unbroken_one(spark, scratch_dir, monkeypatch, after):
+    table = stored(spark, f"{scratch_dir}/t")
+    source = spark.createDataFrame([(1, 1, "a2"), (2, 9, "z")], SCHEMA)
+    with monkeypatch.context() as patch:
+        _stopping_rename(patch, after)
+        with pytest.raises(InterruptedError):
+            upsert(table, source, ["p", "k"])
+    upsert(table, source, ["p", "k"])
+    assert _sorted(tuple(r) for r in table.read(spark).collect()) == _sorted([
+        (1, 1, "a2"), (1, 2, "b"), (1, None, "c"), (2, 1, "d"), (2, 9, "z"), (None, 1, "e")])
+
+
+def test_table_survives_a_stop_between_the_two_renames(spark, scratch_dir, monkeypatch):
+    table = stored(spark, f"{scratch_dir}/t")
+    with monkeypatch.context() as patch:
+        _stopping_rename(patch, 2)
+        with pytest.raises(InterruptedError):
+            table.overwrite(spark.createDataFrame([(5, 5, "new")], SCHEMA))
+    upsert(table, spark.createDataFrame([(6, 6, "more")], SCHEMA), ["p", "k"])
+    assert _sorted(tuple(r) for r in table.read(spark).collect()) == [(5, 5, "new"), (6, 6, "more")]

@@ -17,7 +17,7 @@ def model(target, source):
         return t[0] is not None and t[1] is not None and t[0] == s[0] and t[1] == s[1]
     for t in target:
         if sum(1 for s in source if match(t, s)) > 1:
-            raise MergeConflict(["p", "k"], [])
+            raise MergeConflict(["p", "k"], "", 1)
     out = []
     for t in target:
         hits = [s for s in source if match(t, s)]
