@@ -93,7 +93,8 @@ def presentation_table(root: str) -> StoredTable:
     return StoredTable(f"{root.rstrip('/')}/{PRESENTATION_TABLE}", PRESENTATION_SCHEMA)
 
 
-def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None) -> None:
+def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None,
+                 run_id: str | None = None) -> None:
     """Merge scored rows into the presentation table, keyed by driver and race.
 
     A new (driver, race) is inserted with ``created_date`` = now and no
@@ -116,7 +117,7 @@ def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None
     insert = {c: src(c) for c in SCORED_COLUMNS}
     insert.update({"points": truncate_points(src("points")), "created_date": stamp,
                    "updated_date": F.lit(None).cast("timestamp")})
-    upsert(table, scored, MERGE_KEYS, update=update, insert=insert)
+    upsert(table, scored, MERGE_KEYS, update=update, insert=insert, run_id=run_id)
 
 
 def rebuild_presentation(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None) -> None:

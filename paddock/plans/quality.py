@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from paddock.functions.racing import is_missing_text, start_is_valid
 from paddock.plans.loads import RACES, RESULT_UPDATES, RESULTS, prepare
 from paddock.session import new_work_dir
-from paddock.sources.raw import RAW_SCHEMAS, RAW_TABLES, read_raw, read_raw_as_found
+from paddock.sources.raw import RAW_SCHEMAS, RAW_TABLES, found_columns, read_raw
 from paddock.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -32,13 +32,12 @@ SCHEMA_CHECK = T.StructType([
 ])
 
 
-def schema_differences(spark: SparkSession, raw_dir: str) -> list[tuple]:
-    """Declared against found columns of the nine raw feeds (file footers only)."""
+def schema_differences(spark: SparkSession, raw_dir: str, file_format: str = "parquet") -> list[tuple]:
+    """Declared against found columns of the nine raw feeds (file footers or header lines only)."""
     rows = []
     for table in RAW_TABLES:
         declared = {f.name: f.dataType.simpleString() for f in RAW_SCHEMAS[table].fields}
-        found = {f.name: f.dataType.simpleString()
-                 for f in read_raw_as_found(spark, raw_dir, table).schema.fields}
+        found = found_columns(spark, raw_dir, table, file_format)
         for name, expected in declared.items():
             actual = found.get(name)
             rows.append((table, name, expected, actual, actual == expected))
@@ -57,9 +56,9 @@ class RawSchemaMismatch(RuntimeError):
     pass
 
 
-def assert_raw_schemas(spark: SparkSession, raw_dir: str) -> None:
+def assert_raw_schemas(spark: SparkSession, raw_dir: str, file_format: str = "parquet") -> None:
     """Stop all loads when any raw feed column is missing, extra or of another type."""
-    bad = [r for r in schema_differences(spark, raw_dir) if not r[4]]
+    bad = [r for r in schema_differences(spark, raw_dir, file_format) if not r[4]]
     if bad:
         raise RawSchemaMismatch(f"raw feeds differ from their declared schemas: {bad}")
 
@@ -77,18 +76,18 @@ def count_if(cond: F.Column) -> F.Column:
     return F.count(F.when(cond, 1))
 
 
-def results_quality_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+def results_quality_report(spark: SparkSession, raw_dir: str, file_format: str = "parquet") -> DataFrame:
     """Counts of the known defects of the raw results feed, one row per check."""
-    results = read_raw(spark, raw_dir, "results")
+    results = read_raw(spark, raw_dir, "results", file_format)
     pair_ids = (results.where(F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
                 .groupBy("raceId", "driverId").agg(F.count_distinct("resultId").alias("ids"))
                 .where(F.col("ids") >= 2).select("raceId", "driverId", F.lit(True).alias("reissued")))
     flagged = (results
-               .join(_keys(read_raw(spark, raw_dir, "races"), "raceId", "race_key"),
+               .join(_keys(read_raw(spark, raw_dir, "races", file_format), "raceId", "race_key"),
                      F.col("raceId") == F.col("race_key"), "left")
-               .join(_keys(read_raw(spark, raw_dir, "drivers"), "driverId", "driver_key"),
+               .join(_keys(read_raw(spark, raw_dir, "drivers", file_format), "driverId", "driver_key"),
                      F.col("driverId") == F.col("driver_key"), "left")
-               .join(_keys(read_raw(spark, raw_dir, "constructors"), "constructorId", "team_key"),
+               .join(_keys(read_raw(spark, raw_dir, "constructors", file_format), "constructorId", "team_key"),
                      F.col("constructorId") == F.col("team_key"), "left")
                .join(pair_ids, ["raceId", "driverId"], "left"))
     totals = flagged.agg(

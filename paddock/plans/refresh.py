@@ -5,13 +5,10 @@ loads, the presentation merge, and the leaderboard and trend reports, each
 written as a table.  A failing step raises :class:`StepFailed` naming it.
 
 Loads are restartable.  Every whole-table write is staged and published by
-one rename, together with a marker holding the run id.  Started again with
-the same run id, the job skips every load whose table already carries that
-marker, and a load that was cut off before its rename left nothing visible,
-so it simply runs again.  (Restarting is exact for loads that create or
-replace a table, which is every load of a run into an empty store.  An
-upsert into an existing table rewrites partitions in place and is not
-re-applied safely after a stop between its partition commits.)
+one rename, together with a marker holding the run id; partition writes are
+staged likewise.  Started again with the same run id, the job skips every load
+and merge whose table already carries that marker, and one that was cut off
+before its rename left nothing visible, so it simply runs again.
 """
 
 from __future__ import annotations
@@ -57,6 +54,7 @@ def run_loads(
     tag: str = DEFAULT_SOURCE,
     run_id: str | None = None,
     before_publish: Callable[[str], None] | None = None,
+    file_format: str = "parquet",
 ) -> dict[str, StoredTable]:
     """Run the eight loads; with a ``run_id``, skip loads that run already published."""
     run_id = run_id or uuid.uuid4().hex
@@ -69,7 +67,8 @@ def run_loads(
             continue
         hook = (lambda name=spec.table: before_publish(name)) if before_publish else None
         _step(f"ingest_{spec.table}", lambda spec=spec, hook=hook: run_load(
-            spark, spec, raw_dir, processed_root, tag, now, run_id=run_id, before_publish=hook))
+            spark, spec, raw_dir, processed_root, tag, now, run_id=run_id, before_publish=hook,
+            file_format=file_format))
     return tables
 
 
@@ -87,24 +86,27 @@ def full_refresh(
     run_id: str | None = None,
     quality_limits: Mapping[str, int] | None = None,
     on_excess: str = "fail",
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Raw feeds to the yearly trend report; returns the stored trend report.
 
     With ``quality_limits`` (check name to the most failing rows allowed),
     the results feed's defect counts are checked before any load; a count
     over its limit fails the run (``on_excess="fail"``) or is logged
-    (``"warn"``).
+    (``"warn"``).  ``file_format`` is that of the raw feeds: parquet or csv.
     """
-    _step("raw_schema_check", lambda: assert_raw_schemas(spark, raw_dir))
+    _step("raw_schema_check", lambda: assert_raw_schemas(spark, raw_dir, file_format))
     if quality_limits:
         _step("results_quality_report", lambda: enforce_limits(
-            results_quality_report(spark, raw_dir), quality_limits, on_excess))
-    tables = run_loads(spark, raw_dir, processed_root, tag, run_id)
+            results_quality_report(spark, raw_dir, file_format), quality_limits, on_excess))
+    tables = run_loads(spark, raw_dir, processed_root, tag, run_id, file_format=file_format)
     presentation = presentation_table(presentation_root)
 
     def merge() -> None:
+        if run_id and presentation.exists(spark) and presentation.published_by(spark) == run_id:
+            return
         scored = score_results(*(tables[t].read(spark) for t in ("results", "drivers", "constructors", "races")))
-        merge_scored(presentation, scored)
+        merge_scored(presentation, scored, run_id=run_id)
 
     _step("scored_results_upsert", merge)
     stored = presentation.read(spark)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.racing import full_name, safe_ratio
-from paddock.plans.base import raw, stored_results_raw
+from paddock.plans.base import race_years, raw, stored_results_raw
 
 
 def _with_season(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -30,22 +30,33 @@ def _wins() -> F.Column:
     return F.count(F.when(F.col("position") == 1, 1))
 
 
-def season_driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per season: each driver's points, wins, entries and standing (shared ranks)."""
-    totals = _with_season(spark, raw_dir).groupBy(
-        "race_year", F.col("driverId").alias("driver_id")).agg(
-        F.sum("points").alias("points"), _wins().alias("wins"), F.count(F.lit(1)).alias("entries"))
+def season_standings(results: DataFrame, races: DataFrame, entrant: str = "driver_id") -> DataFrame:
+    """Per season: points, wins, entries and standing (shared ranks) of each driver, or each team over all its cars.
+
+    ``results`` and ``races`` are processed tables; results without a driver or a known race do not count.
+    """
+    totals = results.where("driver_id is not null").join(races.select("race_id", "race_year"), "race_id") \
+        .groupBy("race_year", entrant).agg(
+            F.sum("points").alias("points"), _wins().alias("wins"), F.count(F.lit(1)).alias("entries"))
     standing = F.rank().over(Window.partitionBy("race_year").orderBy(F.col("points").desc()))
     return totals.withColumn("standing", standing)
 
 
+def _standings_from_raw(spark: SparkSession, raw_dir: str, entrant: str) -> DataFrame:
+    results = stored_results_raw(spark, raw_dir).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+        F.col("constructorId").alias("constructor_id"), "position", "points")
+    return season_standings(results, race_years(spark, raw_dir).withColumnRenamed("raceId", "race_id"), entrant)
+
+
+def season_driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per season: each driver's points, wins, entries and standing (shared ranks)."""
+    return _standings_from_raw(spark, raw_dir, "driver_id")
+
+
 def season_constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per season: each team's points over all its cars, wins, entries and standing."""
-    totals = _with_season(spark, raw_dir).groupBy(
-        "race_year", F.col("constructorId").alias("constructor_id")).agg(
-        F.sum("points").alias("points"), _wins().alias("wins"), F.count(F.lit(1)).alias("entries"))
-    standing = F.rank().over(Window.partitionBy("race_year").orderBy(F.col("points").desc()))
-    return totals.withColumn("standing", standing)
+    return _standings_from_raw(spark, raw_dir, "constructor_id")
 
 
 def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:

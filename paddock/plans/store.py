@@ -30,6 +30,14 @@ def table_for(spark: SparkSession, root: str, spec: LoadSpec) -> StoredTable:
     return StoredTable(f"{root.rstrip('/')}/{spec.table}", processed_schema(spark, spec), spec.partition_by)
 
 
+def name_tables(spark: SparkSession, root: str) -> None:
+    """Make the processed tables under ``root`` readable by name, as views of this session."""
+    for name, spec in SPECS.items():
+        table = table_for(spark, root, spec)
+        if table.exists(spark):
+            table.read(spark).createOrReplaceTempView(name)
+
+
 def touched_partitions(target: DataFrame, source: DataFrame, part: str) -> DataFrame:
     """Target rows in the partitions the source names (the NULL partition included).
 
@@ -104,10 +112,11 @@ def run_load(
     now: dt.datetime | None = None,
     run_id: str | None = None,
     before_publish: Callable[[], None] | None = None,
+    file_format: str = "parquet",
 ) -> StoredTable:
     """Run one load: read the raw feed with its declared schema, prepare, write."""
     now = now or dt.datetime.now()
-    rows = prepare(spec, read_raw(spark, raw_dir, spec.raw), tag, now)
+    rows = prepare(spec, read_raw(spark, raw_dir, spec.raw, file_format), tag, now)
     table = table_for(spark, root, spec)
     if spec.write in ("overwrite", "overwrite_partitioned"):
         table.overwrite(rows, run_id=run_id, before_publish=before_publish)

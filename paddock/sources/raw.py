@@ -72,18 +72,38 @@ RAW_TABLES = tuple(RAW_SCHEMAS)
 CONSTRUCTORS_DDL = "constructorId BIGINT, constructorRef STRING, name STRING, nationality STRING, url STRING"
 
 
-def raw_path(raw_dir: str, table: str) -> str:
-    return f"{raw_dir.rstrip('/')}/{table}.parquet"
+# File formats that a feed may be delivered in.
+FORMATS = ("parquet", "csv")
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Read one raw feed table (Parquet) with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(raw_dir, table))
+def raw_path(raw_dir: str, table: str, file_format: str = "parquet") -> str:
+    return f"{raw_dir.rstrip('/')}/{table}.{file_format}"
 
 
-def read_raw_as_found(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Read one raw feed table with whatever schema its files carry."""
-    return spark.read.parquet(raw_path(raw_dir, table))
+def read_raw(spark: SparkSession, raw_dir: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """Read one raw feed table (``table.parquet`` or ``table.csv``) with its declared schema.
+
+    In CSV feeds ``\\N`` is NULL in a number or date column and stays as written in a text column;
+    an empty field is NULL.
+    """
+    path = raw_path(raw_dir, table, file_format)
+    if file_format == "csv":
+        return read_csv(spark, path, RAW_SCHEMAS[table], enforceSchema="false")
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+
+
+def found_columns(spark: SparkSession, raw_dir: str, table: str, file_format: str = "parquet") -> dict[str, str]:
+    """Names and types of the columns that a feed's files carry.
+
+    A CSV file has names only, compared without regard to case; its columns count as of the declared type.
+    """
+    path = raw_path(raw_dir, table, file_format)
+    if file_format != "csv":
+        return {f.name: f.dataType.simpleString() for f in spark.read.parquet(path).schema.fields}
+    declared = {f.name.lower(): f for f in RAW_SCHEMAS[table].fields}
+    names = spark.read.option("header", "true").csv(path).columns
+    return {declared[n.lower()].name if n.lower() in declared else n:
+            declared[n.lower()].dataType.simpleString() if n.lower() in declared else "string" for n in names}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:

@@ -1,12 +1,18 @@
 """The eight loads, the later delivery, the presentation merges and the whole job."""
 
 import os
+import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.plans import presentation, quality, refresh, reports, store
+from paddock.__main__ import main
+from paddock.operators.merge import MergeConflict
+from paddock.plans import presentation, quality, refresh, reports, standings, store
+from paddock.plans.base import processed
 from paddock.plans.loads import SPECS
+from paddock.sources.raw import read_raw
 from tests.sqlcheck import normalise, spark_rows, sql_rows
 
 STORED_RESULTS = """
@@ -87,19 +93,106 @@ def test_scored_upsert_twice_sets_audit_dates(spark, small_dir):
     assert dates[0] == 1 and dates[1] == 1 and dates[2] == 0 and dates[3] == dates[4]
 
 
-def test_scored_rebuild_has_no_stale_rows(spark, small_dir):
-    raw_dir = small_dir
+def rescored(spark, raw_dir):
+    """Scored rows after the later delivery, as the presentation table stores them."""
+    dimensions = [processed(spark, raw_dir, table) for table in ("drivers", "constructors", "races")]
+    scored = presentation.score_results(store.apply_result_updates(spark, raw_dir), *dimensions)
+    return scored.withColumn("points", F.col("points").cast("int"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scored_rebuild_holds_exactly_the_current_rows(spark, data_root, folder):
+    raw_dir = os.path.join(data_root, folder)
     df = presentation.scored_results_rebuild(spark, raw_dir)
-    assert df.where(F.col("updated_date").isNotNull()).count() == 0
-    assert df.where(F.col("position") > 10).count() == 0
+    assert df.where(F.col("updated_date").isNotNull() | F.col("created_date").isNull()).count() == 0
+    assert spark_rows(without(df, "created_date", "updated_date")) == spark_rows(rescored(spark, raw_dir))
+
+
+@pytest.mark.parametrize("reissued", [False, True])
+def test_second_presentation_merge_updates_or_refuses(spark, scratch_dir, reissued):
+    table = presentation.presentation_table(scratch_dir)
+    columns = "race_year int, team_name string, driver_id long, driver_name string, race_id long, position int, " \
+              "points double, calculated_points int"
+    first = [(2000, "t", 1, "a", 1, 1, 10.0, 10), (2000, "t", 2, "b", 1, 2, 7.5, 9)]
+    later = [(2001, "u", 1, "c", 1, 3, 4.5, 8), (2000, "t", 3, "d", 1, 1, 10.0, 10)] + \
+        [(2001, "u", 1, "c", 1, 4, 3.0, 7)] * reissued
+    presentation.merge_scored(table, spark.createDataFrame(first, columns))
+    if reissued:
+        with pytest.raises(MergeConflict):
+            presentation.merge_scored(table, spark.createDataFrame(later, columns))
+        expected = [(2000, "t", 1, "a", 1, 1, 10, 10), (2000, "t", 2, "b", 1, 2, 7, 9)]
+    else:
+        presentation.merge_scored(table, spark.createDataFrame(later, columns))
+        expected = [(2000, "t", 1, "a", 1, 3, 4, 8), (2000, "t", 2, "b", 1, 2, 7, 9), (2000, "t", 3, "d", 1, 1, 10, 10)]
+    assert spark_rows(without(table.read(spark), "created_date", "updated_date")) == normalise(expected)
 
 
-def test_after_updates_keeps_or_updates(spark, small_dir):
-    raw_dir = small_dir
-    first = presentation.scored_results_upsert(spark, raw_dir)
-    after = presentation.scored_results_after_updates(spark, raw_dir)
-    assert after.count() >= first.count() - 0
-    assert after.where(F.col("created_date").isNull()).count() == 0
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_after_updates_merges_by_driver_and_race(spark, data_root, folder):
+    raw_dir = os.path.join(data_root, folder)
+    first = presentation.scored_results(spark, raw_dir).withColumn("points", F.col("points").cast("int"))
+    stored = {(r.driver_id, r.race_id): r.asDict() for r in first.collect()}
+    later = [r.asDict() for r in rescored(spark, raw_dir).collect()]
+    matches = Counter((r["driver_id"], r["race_id"]) for r in later)
+    if not any(n > 1 and key in stored for key, n in matches.items()):
+        for row in later:
+            kept = stored.setdefault((row["driver_id"], row["race_id"]), row)
+            kept.update({c: row[c] for c in ("position", "points", "calculated_points")})
+    after = without(presentation.scored_results_after_updates(spark, raw_dir), "created_date", "updated_date")
+    assert spark_rows(after) == normalise(tuple(r[c] for c in after.columns) for r in stored.values())
+
+
+def test_whole_overwrite_drops_absent_seasons(spark, small_dir, scratch_dir):
+    table = store.run_load(spark, SPECS["races"], small_dir, scratch_dir)
+    seasons = sorted(r.race_year for r in table.read(spark).select("race_year").distinct().collect())
+    table.overwrite(processed(spark, small_dir, "races").where(F.col("race_year") > seasons[0]))
+    assert sorted(r.race_year for r in table.read(spark).select("race_year").distinct().collect()) == seasons[1:]
+
+
+@pytest.fixture(scope="module")
+def csv_dir(spark, data_root):
+    """The smallest feeds as CSV files with a header."""
+    folder = tempfile.mkdtemp(prefix="paddock-csv-")
+    for table in quality.RAW_TABLES:
+        spark.read.parquet(os.path.join(data_root, "sf0.001", f"{table}.parquet")).write \
+            .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false") \
+            .csv(f"{folder}/{table}.csv")
+    return folder
+
+
+def test_csv_feeds_load_like_parquet(spark, small_dir, csv_dir, scratch_dir):
+    quality.assert_raw_schemas(spark, csv_dir, "csv")
+    by_csv = refresh.run_loads(spark, csv_dir, f"{scratch_dir}/csv", file_format="csv")
+    for name, table in refresh.run_loads(spark, small_dir, f"{scratch_dir}/parquet").items():
+        # A CSV file cannot tell an empty text from NULL.
+        expected = without(table.read(spark), "ingestion_date").replace("", None)
+        assert spark_rows(without(by_csv[name].read(spark), "ingestion_date")) == spark_rows(expected), name
+
+
+def test_csv_null_mark(spark, scratch_dir):
+    with open(f"{scratch_dir}/constructors.csv", "w") as file:
+        file.write("constructorId,constructorRef,name,nationality,url\n\\N,ref,\\N,,u\n")
+    row = read_raw(spark, scratch_dir, "constructors", "csv").first()
+    assert tuple(row) == (None, "ref", "\\N", None, "u")
+
+
+def test_refresh_command_continues_a_run_over_csv(spark, csv_dir, scratch_dir):
+    roots = [os.path.join(scratch_dir, n) for n in ("processed", "presentation", "reports")]
+    command = ["refresh", csv_dir, *roots, "--format", "csv", "--run-id", "run-1"]
+    main(command)
+    results = store.table_for(spark, roots[0], SPECS["results"])
+    board = presentation.presentation_table(roots[1])
+    before = spark_rows(results.read(spark)), spark_rows(board.read(spark))
+    main(command)
+    assert (spark_rows(results.read(spark)), spark_rows(board.read(spark))) == before
+
+
+def test_standings_over_stored_tables(spark, small_dir, scratch_dir):
+    for name in ("results", "races"):
+        store.run_load(spark, SPECS[name], small_dir, scratch_dir)
+    store.name_tables(spark, scratch_dir)
+    stored = standings.season_standings(spark.table("results"), spark.table("races"))
+    assert spark_rows(stored) == spark_rows(standings.season_driver_standings(spark, small_dir))
 
 
 def test_full_refresh_equals_report(spark, raw_dir):
