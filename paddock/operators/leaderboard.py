@@ -118,24 +118,55 @@ def leaders(scored: DataFrame, entity: str, measure: str = "calculated_points",
     return top_k_with_ties(kept, "avg_points", "__rank", k).select(entity)
 
 
+def _sum_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Totals of :func:`group_totals` added up over fewer keys."""
+    return totals.groupBy(*keys).agg(
+        F.sum("total_races").alias("total_races"), F.sum("total_points").alias("total_points")) \
+        .withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+
+
+def leaders_by_period(scored: DataFrame, entity: str, period: str, measure: str = "calculated_points",
+                      min_count: int = 50, k: int = 10) -> DataFrame:
+    """Per period, totals of the entities ranked ``k`` or better over all periods.
+
+    The scored rows are read once: their totals per period are kept, and added up for the ranking.
+    """
+    shared_root(scored.sparkSession)
+    totals = group_totals(scored, [period, entity], measure).checkpoint()
+    overall = _sum_totals(totals, [entity]).where(F.col("total_races") >= min_count)
+    top = top_k_with_ties(overall, "avg_points", "__rank", k).select(entity)
+    return totals.join(top, entity, "left_semi").select(period, entity, "total_races", "total_points", "avg_points")
+
+
+def window_totals(scored: DataFrame, entity: str, period: str, length: int,
+                  measure: str = "calculated_points") -> DataFrame:
+    """Totals per entity and window of ``length`` periods; ``window_end`` is each period that has rows.
+
+    Totals per period are made first, so that only these are copied into the windows that hold them.
+    """
+    shared_root(scored.sparkSession)
+    totals = group_totals(scored, [period, entity], measure).checkpoint()
+    ends = totals.select(F.col(period).alias("window_end")).distinct()
+    spread = totals.withColumn("window_end", F.explode(F.sequence(F.col(period), F.col(period) + (length - 1))))
+    return _sum_totals(spread.join(ends, "window_end", "left_semi"), ["window_end", entity])
+
+
 def period_trend(
     scored: DataFrame,
     board: DataFrame,
     entity: str,
     period: str,
-    rank_col: str | None,
+    rank_col: str,
     measure: str = "calculated_points",
     k: int = 10,
 ) -> DataFrame:
     """Per period, totals of the entities ranked ``k`` or better on ``board``.
 
-    ``board`` is a ranked leaderboard (``rank_col`` names its rank column),
-    or, with ``rank_col`` None, already just the leading entities.  They are
-    applied as a left-semi join on plain equality, so a NULL entity never
-    qualifies.  There is no per-period minimum.
+    ``board`` is a ranked leaderboard (``rank_col`` names its rank column).  Its
+    leaders are applied as a left-semi join on plain equality, so a NULL entity
+    never qualifies.  There is no per-period minimum.
     """
-    leaders = board.select(entity) if rank_col is None else top_entities(board, entity, rank_col, k)
-    kept = scored.join(leaders, on=entity, how="left_semi")
+    kept = scored.join(top_entities(board, entity, rank_col, k), on=entity, how="left_semi")
     return group_totals(kept, [period, entity], measure).select(
         period, entity, "total_races", "total_points", "avg_points"
     )

@@ -194,3 +194,44 @@ def repeated_lap_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions")
     ).where(F.col("copies") >= 2)
+
+
+def neutralised_periods(spark: SparkSession, raw_dir: str, factor: float = 1.2, fewest_drivers: int = 3) -> DataFrame:
+    """Runs of laps on which the whole field was slow, as behind a safety car.
+
+    A lap counts when at least ``fewest_drivers`` have a time on it and the
+    median of their times, each over the driver's own median in the race, is at
+    least ``factor``.
+    """
+    own = F.median("milliseconds").over(Window.partitionBy("raceId", "driverId"))
+    slow = race_partitioned_laps(spark, raw_dir, timed_only=True).withColumn("own", own).where("own != 0") \
+        .groupBy("raceId", "lap").agg(F.count("*").alias("drivers"), F.median(F.col("milliseconds") / F.col("own")).alias("slowness")) \
+        .where((F.col("drivers") >= fewest_drivers) & (F.col("slowness") >= factor))
+    # Consecutive laps keep the same distance to their row number.
+    run = F.col("lap") - F.row_number().over(Window.partitionBy("raceId").orderBy("lap"))
+    return slow.withColumn("run", run).groupBy("raceId", "run").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.count("*").cast("int").alias("laps")).select(
+        F.col("raceId").alias("race_id"), "first_lap", "last_lap", "laps")
+
+
+def on_track_passes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often each driver passed each other one on track, and in how many races.
+
+    A pass is a change of order between two consecutive laps of both drivers. It
+    does not count when either stopped on one of the two laps. Only cars on the
+    same lap of the same race are compared.
+    """
+    laps = read_raw(spark, raw_dir, "lap_times").where(F.col("position").isNotNull()) \
+        .repartition("raceId").dropDuplicates(LAP_KEY)
+    w = Window.partitionBy("raceId", "driverId").orderBy("lap")
+    moved = laps.select(*LAP_KEY, "position", F.when(F.lag("lap").over(w) == F.col("lap") - 1, F.lag("position").over(w))
+                        .alias("before")).where(F.col("before").isNotNull())
+    stopped = read_raw(spark, raw_dir, "pit_stops").select(
+        "raceId", "driverId", F.explode(F.array("lap", F.col("lap") + 1)).alias("lap"))
+    racing = moved.join(stopped, LAP_KEY, "left_anti")
+    other = racing.select("raceId", "lap", F.col("driverId").alias("passed_driver_id"),
+                          F.col("position").alias("other_position"), F.col("before").alias("other_before"))
+    passes = racing.join(other, ["raceId", "lap"]).where(
+        (F.col("before") > F.col("other_before")) & (F.col("position") < F.col("other_position")))
+    return passes.groupBy(F.col("driverId").alias("driver_id"), "passed_driver_id", "raceId").agg(F.count("*").alias("n")) \
+        .groupBy("driver_id", "passed_driver_id").agg(F.sum("n").alias("passes"), F.count("*").alias("races"))

@@ -10,6 +10,9 @@ from paddock.operators.dedup import keep_lowest
 from paddock.plans.base import race_years, stored_results_raw
 from paddock.sources.raw import read_raw
 
+# Rows of the pit feed that are equal in these columns are copies.
+STOP_KEY = ["raceId", "driverId", "stop"]
+
 
 def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per (race, driver): stops, total and longest stop time, lap of the first stop.
@@ -18,7 +21,7 @@ def pit_stop_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     several rows for one stop, the one with the smallest time counts.
     """
     pits = read_raw(spark, raw_dir, "pit_stops").withColumn("stop_no", stop_number(F.col("stop")))
-    one_per_stop = keep_lowest(pits, ["raceId", "driverId", "stop_no"], ["milliseconds", "lap"])
+    one_per_stop = keep_lowest(pits, ["raceId", "driverId", "stop_no"], ["milliseconds", "lap"], tie_breakers=False)
     return one_per_stop.groupBy(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
         F.count("stop_no").alias("stops"),
@@ -34,7 +37,7 @@ def team_pit_stop_times(spark: SparkSession, raw_dir: str) -> DataFrame:
     The median aggregate keeps a count per distinct time value and merges
     map-side, so even a team holding a large share of stops stays bounded.
     """
-    pits = read_raw(spark, raw_dir, "pit_stops").dropDuplicates().where(
+    pits = read_raw(spark, raw_dir, "pit_stops").dropDuplicates(STOP_KEY).where(
         F.col("milliseconds").isNotNull()).select("raceId", "driverId", "milliseconds")
     teams = stored_results_raw(spark, raw_dir).select("raceId", "driverId", "constructorId")
     rows = pits.join(teams, ["raceId", "driverId"]).join(race_years(spark, raw_dir), "raceId")

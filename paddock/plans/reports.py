@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.leaderboard import leaderboard, leaders, period_trend
+from paddock.operators.leaderboard import leaderboard, leaders_by_period, period_trend, rank_desc, window_totals
 from paddock.plans.presentation import scored_from_raw
 
 MIN_FINISHES = 50
@@ -34,10 +34,8 @@ def dominant_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dominant_driver_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per season, totals of the names ranked ten or better; by season, then mean descending."""
-    scored = scored_from_raw(spark, raw_dir)
-    top = leaders(scored, "driver_name", min_count=MIN_FINISHES, k=TOP_K)
-    return period_trend(scored, top, "driver_name", "race_year", None).orderBy(
-        F.col("race_year").asc(), F.col("avg_points").desc())
+    return leaders_by_period(scored_from_raw(spark, raw_dir), "driver_name", "race_year", min_count=MIN_FINISHES, k=TOP_K) \
+        .orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
 def dominant_drivers_by_id(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -60,7 +58,18 @@ def dominant_teams(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def dominant_team_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per season, totals of the team names ranked ten or better."""
-    scored = scored_from_raw(spark, raw_dir)
-    top = leaders(scored, "team_name", min_count=MIN_FINISHES, k=TOP_K)
-    return period_trend(scored, top, "team_name", "race_year", None).orderBy(
-        F.col("race_year").asc(), F.col("avg_points").desc())
+    return leaders_by_period(scored_from_raw(spark, raw_dir), "team_name", "race_year", min_count=MIN_FINISHES, k=TOP_K) \
+        .orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
+
+
+def driver_board_by_window(scored: DataFrame, seasons: int = 10, min_count: int = MIN_FINISHES) -> DataFrame:
+    """The driver-name leaderboard of every window of ``seasons`` calendar years that ends in a season with scored rows."""
+    totals = window_totals(scored, "driver_name", "race_year", seasons).where(F.col("total_races") >= min_count)
+    return rank_desc(totals, "avg_points", "driver_rank", ["window_end"]).select(
+        (F.col("window_end") - (seasons - 1)).alias("window_start"), "window_end", "driver_name",
+        "total_races", "total_points", "avg_points", "driver_rank")
+
+
+def dominant_drivers_by_season_window(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Leaderboards over moving windows of ten years, so that eras can be compared."""
+    return driver_board_by_window(scored_from_raw(spark, raw_dir))
