@@ -253,3 +253,14 @@ def race_start_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = new_work_dir(spark, "races-quarantine")
     _, quarantine = load_races_with_quarantine(spark, raw_dir, f"{root}/processed", f"{root}/quarantine")
     return quarantine.read(spark)
+
+
+def column_profile(tables: dict[str, DataFrame], leave_out: tuple[str, ...] = ("ingestion_date",)) -> DataFrame:
+    """Filled rows and distinct values of every column of each table."""
+    profiles = []
+    for name, rows in tables.items():
+        columns = [c for c in rows.columns if c not in leave_out]
+        counts = rows.agg(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled_rows"),
+                                     F.count_distinct(c).alias("distinct_values")).alias(c) for c in columns])
+        profiles.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns))))
+    return reduce(DataFrame.unionByName, profiles)

@@ -72,6 +72,9 @@ RAW_TABLES = tuple(RAW_SCHEMAS)
 CONSTRUCTORS_DDL = "constructorId BIGINT, constructorRef STRING, name STRING, nationality STRING, url STRING"
 
 
+# Stands for an empty field while a CSV file is read, so that a quoted empty text is not taken for one.
+_MISSING = "\0missing\0"
+
 # File formats that a feed may be delivered in.
 FORMATS = ("parquet", "csv")
 
@@ -84,11 +87,13 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, file_format: str = "
     """Read one raw feed table (``table.parquet`` or ``table.csv``) with its declared schema.
 
     In CSV feeds ``\\N`` is NULL in a number or date column and stays as written in a text column;
-    an empty field is NULL.
+    an empty field is NULL and a quoted empty one is empty text.  Text with quotes, commas or line
+    breaks is quoted, with quotes inside doubled; everything else stands as it is.
     """
     path = raw_path(raw_dir, table, file_format)
     if file_format == "csv":
-        return read_csv(spark, path, RAW_SCHEMAS[table], enforceSchema="false")
+        return read_csv(spark, path, RAW_SCHEMAS[table], enforceSchema="false", multiLine="true", escape='"',
+                        nullValue=_MISSING)
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
 
 
