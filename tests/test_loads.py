@@ -155,7 +155,7 @@ def csv_dir(spark, data_root):
     folder = tempfile.mkdtemp(prefix="paddock-csv-")
     for table in quality.RAW_TABLES:
         spark.read.parquet(os.path.join(data_root, "sf0.001", f"{table}.parquet")).write \
-            .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false") \
+            .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false") \
             .csv(f"{folder}/{table}.csv")
     return folder
 
@@ -164,8 +164,7 @@ def test_csv_feeds_load_like_parquet(spark, small_dir, csv_dir, scratch_dir):
     quality.assert_raw_schemas(spark, csv_dir, "csv")
     by_csv = refresh.run_loads(spark, csv_dir, f"{scratch_dir}/csv", file_format="csv")
     for name, table in refresh.run_loads(spark, small_dir, f"{scratch_dir}/parquet").items():
-        # A CSV file cannot tell an empty text from NULL.
-        expected = without(table.read(spark), "ingestion_date").replace("", None)
+        expected = without(table.read(spark), "ingestion_date")
         assert spark_rows(without(by_csv[name].read(spark), "ingestion_date")) == spark_rows(expected), name
 
 
