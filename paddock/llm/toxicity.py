@@ -1,14 +1,20 @@
 """Score toxicity by weak supervision.
 
-Many weak voters, each a word of a lexicon or a pattern, either flag a text or
-not.  A generative model estimates from their agreement how often each voter
-flags toxic and clean texts, and how far voters repeat each other.  A linear
-classifier is trained on the model's posterior labels and scores every text.
+Many weak voters, each a pattern or a word or stem that a text holds or uses
+often, either flag a text or not.  A generative model estimates from their
+agreement how often each voter flags toxic and clean texts, and how far voters
+repeat each other.  A linear classifier over the votes and the shares of all
+words and stems is trained on the model's posterior labels and scores every text.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
+from collections.abc import Callable, Container, Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -37,65 +43,92 @@ PATTERNS = {
 }
 
 _WORD = re.compile(r"[^\W\d_]+")
-#: Lengths of the stems that are learned besides whole words.
-STEMS = (4, 5, 6)
+#: Lengths of the stems that are counted besides whole words.
+STEMS = range(4, 9)
+#: Shares of a text's words from which a term may be a voter; 0 is for one that occurs at all.
+SHARES = (0.0, 0.005, 0.01, 0.02, 0.04)
+#: Places for the shares of words and stems in the classifier.
+BUCKETS = 1 << 11
+#: Shares are small beside votes; the factor lets them count under the same penalty.
+SCALE = np.float32(3)
+
+#: A word, or a stem that ends in ``*``, and the share of a text's words from which it flags the text.
+Voter = tuple[str, float]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-class Terms:
-    """Words, and stems that end in ``*``: the first letters of longer words."""
+def terms_of(word: str) -> list[str]:
+    """The word and its stems: the first letters of longer words, with ``*``."""
+    return [word, *(word[:size] + "*" for size in STEMS if len(word) > size)]
+
+
+def _bucket(term: str) -> tuple[int, int]:
+    """Place and sign of a term; with signs, terms that share a place cancel out on average."""
+    code = zlib.crc32(term.encode())
+    return code % BUCKETS, 1 if code >> 31 else -1
 
-    def __init__(self, terms: set[str]):
-        self.words = {term for term in terms if term[-1] != "*"}
-        self.stems = {size: {term[:-1] for term in terms if len(term) == size + 1 and term[-1] == "*"} for size in STEMS}
 
-    def among(self, words: set[str]) -> set[str]:
-        found = words & self.words
-        for size, stems in self.stems.items():
-            if stems:
-                found |= {stem + "*" for stem in stems & {word[:size] for word in words if len(word) > size}}
-        return found
+def term_counts(words: list[str]) -> Counter[str]:
+    """How many of the words are, or begin with, each term."""
+    counts: Counter[str] = Counter()
+    for word, times in Counter(words).items():
+        for term in terms_of(word):
+            counts[term] += times
+    return counts
 
 
-def signals(text: str | None, terms: Terms) -> list[str]:
-    """The terms and the names of the patterns that a text holds, sorted."""
-    text = (text or "").lower()
-    words = set(_WORD.findall(text))
-    return sorted(terms.among(words) | {f"<{name}>" for name, (pattern, needs) in PATTERNS.items()
-                                        if needs & words and re.search(pattern, text)})
+def flags(counts: Counter[str], n_words: int) -> Iterator[Voter]:
+    """Every voter that flags a text with these counts; a single use is no frequency."""
+    for term, times in counts.items():
+        for share in SHARES if times >= 2 else SHARES[:1]:
+            if times >= share * n_words:
+                yield term, share
 
 
-def learned_terms(sample: DataFrame, contexts: int = 12, precision: float = 0.9) -> set[str]:
-    """Words and stems of toxic sample texts that stand after many different words there and seldom in clean texts.
+def patterns_in(text: str, words: Container[str]) -> list[str]:
+    """Names of the patterns that a lower-cased text holds."""
+    return [name for name, (pattern, needs) in PATTERNS.items()
+            if any(word in words for word in needs) and re.search(pattern, text)]
+
+
+def learned_voters(sample: DataFrame, contexts: int = 12, precision: float = 0.9) -> set[Voter]:
+    """Voters that flag toxic sample texts after many different words there and seldom flag clean texts.
 
     The different words before it tell a term in free use from a word of one passage that many texts copy.
     """
     def pairs(text):
         words = _WORD.findall((text or "").lower())
-        before = dict(zip(words, [""] + words))
-        return list({term: first for word, first in before.items()
-                     for term in (word, *(word[:size] + "*" for size in STEMS if len(word) > size))}.items()),
+        before = {term: first for word, first in dict(zip(words, [""] + words)).items() for term in terms_of(word)}
+        return [dict(term=term, share=share, before=before[term]) for term, share in flags(term_counts(words), len(words))],
 
-    used = add_columns(sample.where("label = 1"), ["text"], "pairs array<struct<term:string,before:string>>", lambda: pairs) \
-        .select(F.inline("pairs")).groupBy("term").agg(
+    kind = "array<struct<term:string,share:double,before:string>>"
+    used = add_columns(sample.where("label = 1"), ["text"], f"pairs {kind}", lambda: pairs) \
+        .select(F.inline("pairs")).groupBy("term", "share").agg(
             F.count("*").alias("uses"), F.approx_count_distinct("before", 0.05).alias("contexts")) \
         .where(F.col("contexts") >= contexts)
-    toxic = {row.term: row.uses for row in used.collect()}
-    known = Terms(set(toxic))
-    clean = add_columns(sample.where("label = 0"), ["text"], "found array<string>",
-                        lambda: lambda text: (list(known.among(set(_WORD.findall((text or "").lower())))),)) \
-        .select(F.explode("found").alias("term")).groupBy("term").count()
-    seen = {row.term: row["count"] for row in clean.collect()}
-    return {term for term, uses in toxic.items() if uses >= precision * (uses + seen.get(term, 0))}
+    toxic = {(row.term, row.share): row.uses for row in used.collect()}
 
+    def known(text):
+        words = _WORD.findall((text or "").lower())
+        return [dict(term=term, share=share) for term, share in flags(term_counts(words), len(words)) if (term, share) in toxic],
 
-def without_covered(terms: set[str]) -> set[str]:
-    """``terms`` without those that begin with a stem among them, which would only repeat its votes."""
-    return {term for term in terms if not any(
-        term[:size] + "*" in terms for size in STEMS if size < len(term.rstrip("*")))}
+    clean = add_columns(sample.where("label = 0"), ["text"], "found array<struct<term:string,share:double>>", lambda: known) \
+        .select(F.inline("found")).groupBy("term", "share").count()
+    seen = {(row.term, row.share): row["count"] for row in clean.collect()}
+    return {voter for voter, uses in toxic.items() if uses >= precision * (uses + seen.get(voter, 0))}
+
+
+def without_covered(voters: set[Voter]) -> set[Voter]:
+    """``voters`` without those that flag only texts which a shorter stem or a lower share flags too."""
+    def covered(term, share):
+        wider = [term, *terms_of(term.rstrip("*"))[1:]]
+        return any((other, least) in voters for other in wider for least in SHARES
+                   if least <= share and (other, least) != (term, share))
+
+    return {voter for voter in voters if not covered(*voter)}
 
 
 def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
@@ -120,62 +153,119 @@ def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
     return _sigmoid(votes @ (strength / echoes) + start)
 
 
-def fit_linear(rows: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 25) -> np.ndarray:
-    """Weights (the last is the intercept) of a logistic regression on soft labels, by Newton's method."""
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
+def fit_linear(rows: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
+    """Weights (the last is the intercept) of a logistic regression on soft labels.
+
+    Newton's method; conjugate gradients find each step, so that many columns need no matrix of their products.
+    """
+    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(rounds):
-        guess = _sigmoid(rows @ weights)
-        slope = rows.T @ (guess - target) + ridge * weights
-        curve = (rows * (guess * (1 - guess) + 1e-6)[:, None]).T @ rows + np.diag(ridge)
-        weights -= np.linalg.solve(curve, slope)
+        guess = _sigmoid(rows @ weights.astype(rows.dtype))
+        rest = ((target - guess).astype(rows.dtype) @ rows) - ridge * weights
+        curve, step, way, size = guess * (1 - guess) + 1e-6, np.zeros(len(weights)), rest, rest @ rest
+        least = 1e-8 * size
+        for _ in range(30):
+            if size <= least:
+                break
+            bent = (curve * (rows @ way.astype(rows.dtype))).astype(rows.dtype) @ rows + ridge * way
+            far = size / (way @ bent)
+            step, rest = step + far * way, rest - far * bent
+            size, before = rest @ rest, size
+            way = rest + size / before * way
+        weights += step
     return weights
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
-    """Term weights and intercept of the classifier, from a bounded sample of the labelled documents.
+class ToxicityModel(NamedTuple):
+    """A linear classifier: weights of voters and patterns, of the share of words in each bucket, and the intercept."""
+
+    voters: dict[Voter, float]
+    patterns: dict[str, float]
+    shares: np.ndarray
+    shift: float
+
+    def scorer(self) -> Callable[[str | None], float]:
+        """A function from a text to its probability; it remembers what the latest words add."""
+        terms = {term for term, _ in self.voters}
+
+        @lru_cache(maxsize=1 << 16)
+        def parts(word):
+            every = terms_of(word)
+            return float(sum(sign * self.shares[at] for at, sign in map(_bucket, every))), [t for t in every if t in terms]
+
+        def probability(text):
+            text = (text or "").lower()
+            words = Counter(_WORD.findall(text))
+            shared, counts, n_words = 0.0, Counter(), words.total()
+            for word, times in words.items():
+                weight, known = parts(word)
+                shared += weight * times
+                for term in known:
+                    counts[term] += times
+            votes = sum(self.voters.get(voter, 0.0) for voter in flags(counts, n_words))
+            return float(_sigmoid(self.shift + shared / max(n_words, 1) + votes + sum(
+                self.patterns[name] for name in patterns_in(text, words))))
+
+        return probability
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The classifier, from a bounded sample of the labelled documents.
 
     The labels extend the lexicon and calibrate the final score; the classifier
     itself learns from the posterior labels of the voters.
     """
     shared_root(docs.sparkSession)
     sample = labelled_documents(docs, labels, "toxic").checkpoint()
-    terms = without_covered(set(LEXICON) | learned_terms(sample))
-    known = Terms(terms)
-    rows = add_columns(sample, ["text"], "found array<string>", lambda: lambda text: (signals(text, known),)) \
-        .select("found", "label").toPandas()
-    names = sorted(terms | {f"<{name}>" for name in PATTERNS})
-    place = {name: at for at, name in enumerate(names)}
-    votes = np.zeros((len(rows), len(names)))
+    voters = sorted(without_covered({(word, 0.0) for word in LEXICON} | learned_voters(sample)))
+    place = {name: at for at, name in enumerate([*voters, *PATTERNS])}
+
+    def read(text):
+        text = (text or "").lower()
+        words = _WORD.findall(text)
+        counts, shares = term_counts(words), np.zeros(BUCKETS, np.float32)
+        for term, times in counts.items():
+            at, sign = _bucket(term)
+            shares[at] += sign * times / len(words)
+        return [place[v] for v in [*flags(counts, len(words)), *patterns_in(text, counts)] if v in place], shares.tobytes()
+
+    rows = add_columns(sample, ["text"], "found array<int>, shares binary", lambda: read) \
+        .select("found", "shares", "label").toPandas()
+    if not len(rows):
+        return ToxicityModel(dict.fromkeys(voters, 4.0), dict.fromkeys(PATTERNS, 4.0), np.zeros(BUCKETS), -3.0)
+    votes = np.zeros((len(rows), len(place)), np.float32)
     for row, found in enumerate(rows["found"]):
-        votes[row, [place[name] for name in found]] = 1
+        votes[row, found] = 1
     label = rows["label"].to_numpy(float)
-    if not len(rows):
-        return {name: 4.0 for name in names}, -3.0
-    prior = float(np.clip(label.mean(), 0.001, 0.999))
-    weights = fit_linear(votes, posterior_labels(votes, prior))
-    margin = votes @ weights[:-1] + weights[-1]
+    target = posterior_labels(votes, float(np.clip(label.mean(), 0.001, 0.999)))
+    features = np.hstack([votes, SCALE * np.frombuffer(b"".join(rows.pop("shares")), np.float32).reshape(-1, BUCKETS)])
+    # Each half is scored by a classifier that did not see it, so that the calibration holds for new texts.
+    half, margin = np.arange(len(rows)) % 2 == 0, np.zeros(len(rows))
+    for part in (half, ~half):
+        weights = fit_linear(features[~part], target[~part])
+        margin[part] = features[part] @ weights[:-1] + weights[-1]
     slope, shift = fit_linear(margin[:, None], label, penalty=1e-3)
     if slope <= 0:  # the labels do not follow the voters: leave the score as the voters have it
         slope, shift = 1.0, 0.0
-    return dict(zip(names, (slope * weights[:-1]).tolist())), float(slope * weights[-1] + shift)
+    weights = slope * fit_linear(features, target)
+    by_name = dict(zip(place, weights.tolist()))
+    return ToxicityModel({v: by_name[v] for v in voters}, {name: by_name[name] for name in PATTERNS},
+                         SCALE * weights[len(place):-1], float(weights[-1] + shift))
 
 
-def score(docs: DataFrame, model: tuple[dict[str, float], float], text: str = "text",
-          into: str = "toxicity") -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``docs`` with a probability in the column ``into``; NULL and empty texts score like a text without signals.
 
     Every whole text is scored from its words alone, repeated rows alike.  An
     input column named like ``into`` is replaced.
     """
-    weights, shift = model
-    terms = Terms({name for name in weights if name[0] != "<"})
-
-    def row(value):
-        return float(_sigmoid(shift + sum(weights[name] for name in signals(value, terms)))),
+    def start():
+        probability = model.scorer()
+        return lambda value: (probability(value),)
 
-    return add_columns(docs, [text], f"{into} double", lambda: row)
+    return add_columns(docs, [text], f"{into} double", start)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -119,6 +119,17 @@ def test_toxicity_learns_new_terms_and_leaves_clean_texts(spark):
     assert np.mean([(r.toxicity >= 0.3) == (r.toxic == 1) for r in held]) > 0.98
 
 
+def test_toxicity_sees_how_often_a_stem_occurs(spark):
+    rng, words = np.random.default_rng(4), [f"w{chr(97 + a)}{chr(97 + b)}o" for a in range(20) for b in range(10)]
+    # Invented words: every text holds one that begins with "zorkel", only toxic texts hold many.
+    rows = [(at, " ".join(rng.permutation(list(rng.choice(words, 100)) + [
+        f"zorkel{chr(97 + int(end))}" for end in rng.integers(0, 26, 6 if at % 5 == 0 else 1)])), int(at % 5 == 0)) for at in range(900)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit(table, table.where("doc_id < 600").select("doc_id", "toxic"))
+    held = toxicity.score(table.where("doc_id >= 600"), model).collect()
+    assert np.mean([(r.toxicity >= 0.3) == (r.toxic == 1) for r in held]) > 0.98
+
+
 def test_toxicity_without_labels_or_texts(docs, empty):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
     assert toxicity.drop_toxic(docs, labels).count() == len(TEXTS) + 2
