@@ -74,8 +74,8 @@ def by_place(spans: list[Span]) -> list[Span]:
 
 #: Formats that personal data and other text share.
 _PROPOSED = {
-    "phone": re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,5}){1,4}(?![0-9A-Za-z])"),
-    "iban": re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"),
+    "phone": re.compile(r"(?<![0-9A-Za-z+-])\(?[0-9](?:[ ()./-]{0,3}[0-9]){6,14}(?![0-9A-Za-z])"),
+    "iban": re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"),
     "ssn": re.compile(r"(?<![0-9A-Za-z-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9A-Za-z-])"),
 }
 _SPELLED = re.compile(r" ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]+)+", re.I)
@@ -126,8 +126,9 @@ def _examples(rng: random.Random, n: int) -> Iterator[tuple[str, str, bool]]:
         return mark.join("".join(rng.choices("0123456789", k=size)) for size in sizes)
 
     def iban(valid):
-        body = number(18)
-        return f"DE{98 - int(body + '131400') % 97 if valid else rng.randint(2, 98):02d}{body}"
+        country, code, size = rng.choice([("DE", "131400", 18), ("NO", "232400", 11)])
+        body = number(size)
+        return f"{country}{98 - int(body + code) % 97 if valid else rng.randint(2, 98):02d}{body}"
 
     ask = {"phone": ["call me on", "phone:", "tel", "my mobile number is", "fax"],
            "email": ["write to", "mail", "contact", "reach me:", "send it to"],
@@ -138,7 +139,8 @@ def _examples(rng: random.Random, n: int) -> Iterator[tuple[str, str, bool]]:
         kind, personal = rng.choice(list(ask)), rng.random() < 0.5
         if kind == "phone":
             value = rng.choice([f"({number(3)}) {number(3, 4)}", number(3, 3, 4), number(4, 6, mark=" "),
-                                number(2, 3, 2, 2, mark=" "), number(3, 4, 4, mark=".")])
+                                number(2, 3, 2, 2, mark=" "), number(3, 4, 4, mark="."), number(10),
+                                "1-" + number(3, 3, 4), number(3, 7, mark=" "), number(4, 7, mark="/"), number(5, 6, mark=" ")])
         elif kind == "ssn":
             value = number(3, 2, 4)
         elif kind == "iban":

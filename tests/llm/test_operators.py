@@ -255,6 +255,16 @@ def test_redaction_takes_likely_numbers_and_leaves_the_rest(spark, docs):
     assert sorted(personal_data.redact_personal_data(docs).collect(), key=str) == sorted(docs.collect(), key=str)
 
 
+def test_phone_numbers_and_short_ibans_of_any_grouping_are_found():
+    model = personal_data.span_model()
+    # Invented numbers.
+    for lead, value in [("call me on", "5550101234"), ("phone:", "1-800-555-0199"), ("tel", "030 1234567"), ("tel", "0171/5550123"),
+                        ("my mobile number is", "07700 900123"), ("phone:", "4155 550123"), ("tel.", "0301234567"), ("iban", "NO9386011117947")]:
+        text = f"please {lead} {value} today"
+        assert [text[s:e] for _, s, e in personal_data.personal_spans(text, *model)[1]] == [value]
+        assert not personal_data.personal_spans("the order 5550101234 today", *model)[1]
+
+
 def test_secrets_are_live_with_one_owner_only(spark, docs):
     # Invented credentials.
     common, own, key = 'token = "abcdef123456"', "password: hunter2hunter2", "ghp_" + "aB3dE5gH7jK9" * 3
