@@ -1,8 +1,8 @@
 """Find secrets, and tell live credentials from examples that everybody copies.
 
 Whether a string is a secret shows in who has it: a documentation key turns up
-with many owners, a live credential with one.  Every candidate of the corpus is
-hashed, and the hashes are counted by distinct repositories and owners.
+with many owners, a live credential with one or a few.  Every candidate of the
+corpus is hashed, and the hashes are counted by distinct repositories and owners.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Formats that are proposed besides; only owner-specific ones are reported.
+#: Formats that are proposed besides.
 _PROPOSED = {
     "service": re.compile(r"(?:gh[pousr]_|xox[abprs]-|sk_live_|glpat-|AIza)[A-Za-z0-9_-]{16,}"),
     "web_token": re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
@@ -66,21 +66,22 @@ _FORMATTED = ("assign", "access", "hex")
 
 
 def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text", doc_id: str = "doc_id",
-                 most_owners: int = 1) -> DataFrame:
+                 most_owners: int = 3) -> DataFrame:
     """``(doc_id, secrets)`` for every row of ``docs``.
 
     ``secrets`` has ``kind, start, end, owners, repositories, live`` of each span,
     by start and then kind; starts and ends count code points, ends exclusive.
-    Assignments, access keys and long hexadecimal strings are always listed;
-    other formats only when live: held by ``most_owners`` owners at most, in any
-    number of their repositories.  Only hashes of the secrets leave the tasks
-    that read the texts.  A NULL owner or repository counts as one of its own.
+    Every candidate is listed.  It is live unless more than ``most_owners`` owners
+    hold it, in any number of their repositories; for this, all copies of one text
+    count as one owner's, while ``owners`` and ``repositories`` count every holder.
+    Only hashes of the secrets leave the tasks that read the texts.  A NULL owner or repository counts as one of its own.
     NULL and empty texts have an empty list.  Repeated rows return each.
     """
     shared_root(docs.sparkSession)
     narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                          F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
-                         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"))
+                         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+                         F.xxhash64(text).alias("copy"))
 
     def row(value):
         return [{"kind": kind, "start": start, "end": end, "hash": hashlib.sha256(secret.encode()).digest()[:16]}
@@ -88,13 +89,15 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text
 
     scanned = add_columns(narrow, ["text"], f"found {_CANDIDATES}", lambda: row).drop("text") \
         .withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    spans = scanned.select("row", "repository", "owner", F.explode("found").alias("span")) \
-        .select("row", "repository", "owner", "span.*")
+    spans = scanned.select("row", "repository", "owner", "copy", F.explode("found").alias("span")) \
+        .select("row", "repository", "owner", "copy", "span.*")
     places = spans.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("_")) \
         .groupBy("hash", "owner").agg(F.count("*").alias("repositories")) \
         .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    live = F.col("owners") <= most_owners
-    judged = spans.join(places, "hash").where(live | F.col("kind").isin(*_FORMATTED)).groupBy("row").agg(
+    sources = spans.groupBy("hash", "copy").agg(F.min("owner").alias("owner")) \
+        .groupBy("hash", "owner").agg(F.lit(1).alias("_")).groupBy("hash").agg(F.count("*").alias("sources"))
+    live = F.col("sources") <= most_owners
+    judged = spans.join(places.join(sources, "hash"), "hash").groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct(
             "start", F.array_position(F.lit(KINDS), F.col("kind")).alias("rank"), "end", "kind",
             "owners", "repositories", live.alias("live")))).alias("spans"))

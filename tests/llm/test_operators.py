@@ -265,10 +265,10 @@ def test_phone_numbers_and_short_ibans_of_any_grouping_are_found():
         assert not personal_data.personal_spans("the order 5550101234 today", *model)[1]
 
 
-def test_secrets_are_live_with_one_owner_only(spark, docs):
+def test_secrets_of_many_owners_are_not_live(spark, docs):
     # Invented credentials.
     common, own, key = 'token = "abcdef123456"', "password: hunter2hunter2", "ghp_" + "aB3dE5gH7jK9" * 3
-    rows = [(at, f"{common} {key if at == 3 else ''}", f"o{at}", "r") for at in range(4)] + [(9, own, "o9", "r"), (10, None, None, None)]
+    rows = [(at, f"{at} {common} {key if at == 3 else ''}", f"o{at}", "r") for at in range(4)] + [(9, own, "o9", "r"), (10, None, None, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, owner string, repo string")
     got = {r.doc_id: [(s.kind, s.owners, s.live) for s in r.secrets] for r in secrets.find_secrets(table, "repo", "owner").collect()}
     assert got[0] == [("assign", 4, False)] and got[9] == [("assign", 1, True)] and got[10] == []
@@ -276,6 +276,16 @@ def test_secrets_are_live_with_one_owner_only(spark, docs):
     assert secrets.find_secrets(docs, "lang", "lang").count() == len(TEXTS) + 2
 
 
+def test_copied_secrets_stay_listed(spark):
+    # Invented credentials: one in five copies of a text, one in five different texts.
+    mirrored, example = "ghp_" + "aB3dE5gH7jK9" * 3, "ghp_" + "zY8xW6vU4tS2" * 3
+    rows = [(at, f"use {mirrored} here", f"o{at}", "r") for at in range(5)] + \
+        [(10 + at, f"sample {at}: {example}", f"o{at}", "r") for at in range(5)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, owner string, repo string")
+    got = {r.doc_id: {(s.kind, s.owners, s.live) for s in r.secrets} for r in secrets.find_secrets(table, "repo", "owner").collect()}
+    assert all(("service", 5, at < 10) in found for at, found in got.items()) and len(got) == 10
+
+
 def test_document_digests(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
