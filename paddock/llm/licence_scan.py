@@ -1,6 +1,7 @@
 """Find licence notices in documents and name their families.
 
-Every line of a text is a paragraph.  A logistic regression over word pairs
+Notices are looked for in single lines and in whole paragraphs, the runs of lines
+between blank ones, as a notice may be wrapped over several lines.  A logistic regression over word pairs
 names the family; a prediction that is not sure enough is an unknown licence,
 and a comparison with the family's template confirms the others.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: The usual short notices of each family; "unknown" has wording that any licence may use.
@@ -111,10 +112,34 @@ def _likeness(pairs: str, family: str) -> Column:
         F.array_intersect(template, F.col(pairs))) / F.size(template)))
 
 
+def _passages(text: str, vocabulary: list[str]) -> Column:
+    """Every line with known word pairs, and every paragraph of several lines, with the line where it starts."""
+    def passage(line, start, whole, words):
+        return F.struct(line.cast("int").alias("paragraph"), start.cast("int").alias("start"), F.lit(whole).alias("whole"),
+                        F.array_intersect(_pairs(words), F.lit(vocabulary)).alias("pairs"))
+
+    def within(lines):
+        def edges(step):  # lines with a letter or digit beside one without; comment marks alone are blank
+            def filled(at):
+                return F.coalesce((at >= 0) & F.get(lines, at).rlike(r"[\p{L}\p{N}]"), F.lit(False))
+            return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: filled(at) & ~filled(at + step))
+
+        def both(start, end):
+            own = F.slice(lines, start + 1, end - start + 1)
+            return F.concat(F.transform(own, lambda line, at: passage(start + at, start, False, line)),
+                            F.array(passage(start, start, True, F.when(end > start, F.array_join(own, " ")).otherwise(""))))
+        return F.flatten(F.zip_with(edges(-1), edges(1), both))
+
+    # The array of one element lets the text be split once.
+    found = F.flatten(F.transform(F.array(F.split(text, "\n")), within))
+    return F.filter(found, lambda p: F.size(p["pairs"]) > 0)
+
+
 def licence_notices(docs: DataFrame, likeness: float = 0.6, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """A row for every licence notice: ``doc_id, paragraph, family, probability, likeness, confirmed``.
 
-    ``paragraph`` counts the lines of the text from 0.  ``family`` is "unknown"
+    ``paragraph`` is the line, counted from 0, that holds the notice, or where the
+    paragraph starts over whose lines it is wrapped.  ``family`` is "unknown"
     for a notice that no family explains well enough; the others are confirmed
     if they hold a share ``likeness`` of a template's word pairs.  Paragraphs
     without any word pair of the notices are no notices, which is what the
@@ -122,13 +147,20 @@ def licence_notices(docs: DataFrame, likeness: float = 0.6, doc_id: str = "doc_i
     each; other input columns are ignored.
     """
     model = LicenceModel(docs.sparkSession)
-    # One expression, so that the word pairs of a line are made once.
-    lines = F.transform(F.split(text, "\n"), lambda line, at: F.struct(
-        at.alias("paragraph"), F.array_intersect(_pairs(line), F.lit(model.vocabulary)).alias("pairs")))
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.inline(F.filter(lines, lambda line: F.size(line["pairs"]) > 0)))
-    return model.classify(found).withColumn("likeness", _likeness("pairs", "family")).select(
-        "doc_id", "paragraph", "family", "probability", "likeness",
-        F.coalesce(F.col("likeness") >= likeness, F.lit(False)).alias("confirmed"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")) \
+        .withColumn("row", F.monotonically_increasing_id()) \
+        .select("doc_id", "row", F.inline(_passages("text", model.vocabulary)))
+    judged = model.classify(found).withColumn("likeness", _likeness("pairs", "family")) \
+        .withColumn("confirmed", F.coalesce(F.col("likeness") >= likeness, F.lit(False)))
+    # A confirmed paragraph replaces the fragments in its lines, unless one line confirms the same family by itself.
+    paragraph = Window.partitionBy("row", "start")
+    known = F.create_map(*(x for family, texts in TEMPLATES.items() for x in (
+        F.lit(family), F.flatten(F.array(*(F.array_compact(_pairs(F.lit(t))) for t in texts))))))
+    kept = F.when(F.col("whole"), F.col("confirmed") & ~F.array_contains("in_lines", F.col("family"))).otherwise(
+        F.col("confirmed") | F.col("joined").isNull() | (F.size(F.array_except("pairs", F.try_element_at(known, F.col("joined")))) > 0))
+    return judged.withColumn("joined", F.max(F.when(F.col("whole") & F.col("confirmed"), F.col("family"))).over(paragraph)) \
+        .withColumn("in_lines", F.collect_set(F.when(~F.col("whole") & F.col("confirmed"), F.col("family"))).over(paragraph)) \
+        .where(kept).select("doc_id", "paragraph", "family", "probability", "likeness", "confirmed")
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

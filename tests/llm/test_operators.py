@@ -164,6 +164,16 @@ def test_licence_families_and_unknown(spark, docs):
     assert licence_scan.licence_notices(docs).count() == 0
 
 
+def test_wrapped_licence_notices_are_confirmed(spark):
+    mit = ["Permission is hereby granted, free of charge, to any person", "obtaining a copy of this software and associated",
+           "documentation files, to deal in the Software without restriction."]
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License",
+           "as published by the Free Software Foundation, either version 3 of", "the License, or (at your option) any later version."]
+    rows = [(at, "\n".join(["/*", " * " + PROSE, " *", *(" * " + line for line in lines), " */"])) for at, lines in enumerate([mit, gpl])]
+    got = licence_scan.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in got) == [(0, 3, "mit", True), (1, 3, "gpl-3.0", True)]
+
+
 def test_benchmark_windows_match_a_plain_search(spark, docs, empty):
     items = {"a": PROSE, "b": "early and", "c": None, "d": "...", "e": "harbour early and nobody on the quay saw where it never", "f": "one"}
     table = spark.createDataFrame(list(items.items()) + [("a", PROSE)], "item_id string, text string")
