@@ -9,6 +9,7 @@ The counts of each set of failed filters then answer for every order at once.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -18,26 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from paddock.llm.batches import add_columns
 from paddock.session import new_work_dir
+from paddock.sources.tables import path_exists
 
 #: Letter of each filter: short, repetitive, capitals, symbols, copy.
 FILTERS = "ABCDE"
 COPY = "E"
 
+#: Texts whose smallest ids are kept in one row of the stream's state, about.
+TEXTS_IN_STATE = 1000
+
 _COUNTED = ["part", "failed", "good", "toxic"]
+_CAPITALS = bytes(range(65, 91))
 
 
-def failed_by_text(text: Column) -> Column:
+def failed_by_text(text: str) -> tuple[str]:
     """The letters of the filters that a text fails by itself."""
-    def letters(words):
-        n = F.size(words)
-        capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-        fails = {"A": n < 200, "B": 100 * F.size(F.array_distinct(words)) < 50 * n, "C": 100 * capitals > 3 * F.length(text),
-                 "D": text.rlike("[#$%&*|]")}
-        return F.concat(*(F.when(condition, letter).otherwise("") for letter, condition in fails.items()))
-
-    # The array of one element lets the text be split once.
-    return F.get(F.transform(F.array(F.array_remove(F.split(text, "[ \\t-\\r]+"), "")), letters), F.lit(0))
+    data = text.encode()
+    words, capitals = data.split(), len(data) - len(data.translate(None, _CAPITALS))
+    fails = (len(words) < 200, 100 * len(set(words)) < 50 * len(words), 100 * capitals > 3 * len(text),
+             any(symbol in text for symbol in "#$%&*|"))
+    return "".join(letter for letter, failed in zip(FILTERS, fails) if failed),
 
 
 def _combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -51,42 +54,50 @@ def _combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the rows of one text add to the counts, and take back from them."""
-    least, held = state.get if state.exists else (None, [])
-    out = []
+    """What the rows of some texts add to the counts, and take back from them."""
+    held: dict[str, tuple[int, list]] = {}
+    for text_id, doc_id, *row in state.get[0] if state.exists else []:
+        held.setdefault(text_id, (doc_id, []))[1].append(row)
+    counts: Counter = Counter()
     for frame in frames:
-        for doc_id, is_open, *counted, n in frame[["doc_id", "open", *_COUNTED, "n"]].itertuples(index=False, name=None):
-            part, failed, good, toxic = counted
-            if is_open and (least is None or doc_id < least):
-                out += [row[:-1] + (-row[-1],) for row in held] + [(row[0], row[1] + COPY, *row[2:]) for row in held]
-                least, held = int(doc_id), []
-            if is_open and doc_id == least:
-                held.append((part, failed, int(good), int(toxic), int(n)))
-            elif is_open:
-                failed += COPY
-            out.append((part, failed, good, toxic, n))
-    if least is not None:
-        state.update((least, held))
-    yield pd.DataFrame(out, columns=[*_COUNTED, "n"])
-
-
-def start_audit(docs: DataFrame, labels: DataFrame, folder: str) -> StreamingQuery:
+        for text_id, doc_id, is_open, part, failed, good, toxic, n in frame.drop(columns="group").itertuples(index=False, name=None):
+            if is_open:
+                least, originals = held.get(text_id, (None, []))
+                if least is None or doc_id < least:
+                    for was_part, was_failed, was_good, was_toxic, was_n in originals:
+                        counts[was_part, was_failed, was_good, was_toxic] -= was_n
+                        counts[was_part, was_failed + COPY, was_good, was_toxic] += was_n
+                    least, originals = held[text_id] = (doc_id, [])
+                if doc_id == least:
+                    originals.append((part, failed, good, toxic, n))
+                else:
+                    failed += COPY
+            counts[part, failed, good, toxic] += n
+    state.update(([(text_id, doc_id, *row) for text_id, (doc_id, rows) in held.items() for row in rows],))
+    yield pd.DataFrame([(*counted, n) for counted, n in counts.items() if n], columns=[*_COUNTED, "n"])
+
+
+def start_audit(docs: DataFrame, labels: DataFrame, folder: str, groups: int) -> StreamingQuery:
     """Read what the stream ``docs(doc_id, text, part)`` has now, and write changes of the counts to ``folder/changes``.
 
     ``labels(doc_id, quality, toxic)`` is a table at rest.  Started again with the
     same folder, a stopped audit goes on where it was, and one that was finished
-    takes in the files that are new.
+    takes in the files that are new.  The smallest ids of the texts are kept in ``groups``
+    rows of state, a number that must stay the same for a folder.
     """
     marks = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.sha2(text, 256).alias("text_id"),
-                       F.coalesce("part", F.lit("")).alias("part"), failed_by_text(text).alias("failed"))
+                       F.coalesce("part", F.lit("")).alias("part"), text.alias("failed"))
+    # The letters take the place of the text, which is needed no more.
+    rows = add_columns(rows, ["failed"], "failed string", lambda: failed_by_text)
     rows = rows.join(marks, "doc_id", "left").withColumn("open", F.col("doc_id").isNotNull()).fillna(0, ["doc_id", "good", "toxic"])
     counted = "part string, failed string, good int, toxic int, n bigint"
-    changes = rows.mapInPandas(_combined, f"text_id string, doc_id bigint, open boolean, {counted}").groupBy("text_id") \
-        .applyInPandasWithState(_changes, counted, f"least bigint, held array<struct<{counted.replace(' ', ':')}>>"
-                                .replace(",:", ", "), "append", GroupStateTimeout.NoTimeout)
+    combined = rows.mapInPandas(_combined, f"text_id string, doc_id bigint, open boolean, {counted}")
+    held = "held array<struct<text_id:string,doc_id:bigint,part:string,failed:string,good:int,toxic:int,n:bigint>>"
+    changes = combined.withColumn("group", F.pmod(F.xxhash64("text_id"), F.lit(groups))).groupBy("group") \
+        .applyInPandasWithState(_changes, counted, held, "append", GroupStateTimeout.NoTimeout)
     return changes.writeStream.format("parquet").option("path", f"{folder}/changes") \
         .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
 
@@ -127,12 +138,15 @@ def audit_files(spark: SparkSession, path: str, labels: DataFrame, part: str = "
     documents give no rows.
     """
     path = path.rstrip("/")
-    schema = spark.read.parquet(path).select("doc_id", "text", part).schema
+    files = spark.read.parquet(path).select("doc_id", "text", part)
+    folder = folder or new_work_dir(spark, "filter-audit")
+    if not path_exists(spark, f"{folder}/groups/_SUCCESS"):
+        files.agg((F.count("*") / TEXTS_IN_STATE + 1).cast("bigint").alias("groups")).write.mode("append").parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups").first().groups
     # As a pattern the path may also name a single file.
-    docs = spark.readStream.schema(schema).option(
+    docs = spark.readStream.schema(files.schema).option(
         "maxFilesPerTrigger", files_per_batch or 4 * spark.sparkContext.defaultParallelism).parquet(f"{path[:-1]}[{path[-1]}]")
-    folder = folder or new_work_dir(spark, "filter-audit")
-    start_audit(docs.withColumnRenamed(part, "part"), labels, folder).awaitTermination()
+    start_audit(docs.withColumnRenamed(part, "part"), labels, folder, groups).awaitTermination()
     return interactions(spark.read.parquet(f"{folder}/changes"))
 
 
