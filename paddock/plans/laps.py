@@ -32,12 +32,14 @@ def race_partitioned_laps(spark: SparkSession, raw_dir: str, timed_only: bool =
 
 
 def fastest_lap_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every lap equal to its race's fastest recorded time (ties give several rows)."""
-    laps = race_partitioned_laps(spark, raw_dir, timed_only=True)
-    best = F.min("milliseconds").over(Window.partitionBy("raceId"))
-    return (laps.withColumn("best", best).where(F.col("milliseconds") == F.col("best"))
-            .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-                    "lap", "milliseconds"))
+    """Every lap equal to its race's fastest recorded time (ties give several rows).
+
+    The minimum is taken before anything is shuffled, and only the laps that reach it are de-duplicated.
+    """
+    laps = read_raw(spark, raw_dir, "lap_times").where(F.col("milliseconds").isNotNull())
+    best = laps.groupBy("raceId").agg(F.min("milliseconds").alias("milliseconds"))
+    return laps.select(*LAP_KEY, "milliseconds").join(best, ["raceId", "milliseconds"]).dropDuplicates(LAP_KEY).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "milliseconds")
 
 
 def circuit_lap_records(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ class LoadSpec:
     merge_keys: tuple[str, ...] = ()
     dedup_keys: tuple[str, ...] = ()
     dedup_order: str | None = None
+    dedup_ties: bool = True  # False where rows equal in dedup_order are copies
     notes: str = field(default="", compare=False)
 
     @property
@@ -69,7 +70,7 @@ def prepare(spec: LoadSpec, raw: DataFrame, tag: str = DEFAULT_SOURCE,
                      *[source(tag, now).alias(name) for name, source in derived
                        if source not in (_tag, _now)])
     if spec.dedup_keys:
-        out = keep_lowest(out, spec.dedup_keys, spec.dedup_order)
+        out = keep_lowest(out, spec.dedup_keys, spec.dedup_order, spec.dedup_ties)
     lineage = {name: source(tag, now) for name, source in derived if source in (_tag, _now)}
     return out.select(*[lineage.get(name, F.col(name)).alias(name) for name in spec.output_columns])
 
@@ -135,11 +136,11 @@ RESULTS = LoadSpec(
     table="results", raw="results", write="upsert", partition_by="race_id",
     columns=_RESULT_COLUMNS,
     merge_keys=("result_id", "race_id"),
-    dedup_keys=("race_id", "driver_id"), dedup_order="result_id",
+    dedup_keys=("race_id", "driver_id"), dedup_order="result_id", dedup_ties=False,
     notes="statusId dropped; one row per race and driver, the lowest result_id kept",
 )
 
-# The later results delivery is prepared exactly like the results feed.
+# The later results delivery is prepared like the results feed; its rows may lack a result id, so other columns decide ties.
 RESULT_UPDATES = LoadSpec(
     table="results", raw="result_updates", write="upsert", partition_by="race_id",
     columns=_RESULT_COLUMNS,

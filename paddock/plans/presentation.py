@@ -89,8 +89,8 @@ MERGE_KEYS = ("driver_id", "race_id")
 
 
 def presentation_table(root: str) -> StoredTable:
-    """Handle of the presentation table under a presentation store folder."""
-    return StoredTable(f"{root.rstrip('/')}/{PRESENTATION_TABLE}", PRESENTATION_SCHEMA)
+    """Handle of the presentation table under a presentation store folder, partitioned by season."""
+    return StoredTable(f"{root.rstrip('/')}/{PRESENTATION_TABLE}", PRESENTATION_SCHEMA, "race_year")
 
 
 def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None,

@@ -8,7 +8,7 @@ joins against the distinct key sets of the referenced tables.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.racing import is_missing_text, start_is_valid
+from paddock.operators.running import running_totals
 from paddock.plans.loads import RACES, RESULT_UPDATES, RESULTS, prepare
 from paddock.session import new_work_dir
 from paddock.sources.raw import RAW_SCHEMAS, RAW_TABLES, found_columns, read_raw
@@ -185,13 +186,17 @@ def repeated_result_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 WHITE_SPACE = r"[\s\p{Z}]"
 
 
-def name_key(forename: str, surname: str) -> F.Column:
-    """Full name with outer white space removed, inner runs made one space, lower-cased."""
-    full = F.concat(F.col(forename), F.lit(" "), F.col(surname))
-    trimmed = F.regexp_replace(full, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+def plain_name(name: F.Column) -> F.Column:
+    """A name with outer white space removed, inner runs made one space, lower-cased."""
+    trimmed = F.regexp_replace(name, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
     return F.lower(F.regexp_replace(trimmed, rf"{WHITE_SPACE}+", " "))
 
 
+def name_key(forename: str, surname: str) -> F.Column:
+    """Full name, plain."""
+    return plain_name(F.concat(F.col(forename), F.lit(" "), F.col(surname)))
+
+
 def driver_namesakes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Different driver ids sharing a full name once case and stray white space are ignored."""
     drivers = read_raw(spark, raw_dir, "drivers").where(
@@ -202,6 +207,65 @@ def driver_namesakes(spark: SparkSession, raw_dir: str) -> DataFrame:
         "name_key", "driver_ids", F.size("driver_ids").cast("bigint").alias("drivers"))
 
 
+def one_mistake_apart(names: DataFrame) -> DataFrame:
+    """Pairs of different ``names(kind, name, ids)`` of one kind that a single typing mistake turns into each other.
+
+    A mistake adds, drops or replaces a character, or swaps two neighbours.  Two such
+    names are equal once a character is left out of one or both, so only names that share
+    such a shortened form are compared.
+    """
+    places = F.when(F.length("name") > 0, F.sequence(F.lit(1), F.length("name"))).otherwise(F.array().cast("array<int>"))
+    shortened = F.transform(places, lambda at: F.concat(F.expr("name").substr(F.lit(1), at - 1), F.expr("name").substr(at + 1, F.length("name"))))
+    forms = names.withColumn("form", F.explode(F.array_distinct(F.concat(F.array("name"), shortened))))
+    a, b = (forms.select("kind", "form", F.col("name").alias(f"name_{side}"), F.col("ids").alias(f"ids_{side}")) for side in "ab")
+    pairs = a.join(b, ["kind", "form"]).where("name_a < name_b").drop("form").distinct()
+    swapped = F.expr("""length(name_a) = length(name_b) AND length(name_a) > 1 AND exists(sequence(1, length(name_a) - 1), at -> name_b =
+        concat(left(name_a, at - 1), substr(name_a, at + 1, 1), substr(name_a, at, 1), substr(name_a, at + 2)))""")
+    return pairs.where((F.levenshtein("name_a", "name_b") == 1) | swapped).select("kind", "name_a", "name_b", "ids_a", "ids_b")
+
+
+def misspelt_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Driver names and team names that differ by one typing mistake, with the ids that carry them."""
+    drivers = read_raw(spark, raw_dir, "drivers").select(
+        F.lit("driver").alias("kind"), name_key("forename", "surname").alias("name"), F.col("driverId").alias("id"))
+    teams = read_raw(spark, raw_dir, "constructors").select(
+        F.lit("team").alias("kind"), plain_name(F.col("name")).alias("name"), F.col("constructorId").alias("id"))
+    names = drivers.union(teams).where(F.col("name").isNotNull()).groupBy("kind", "name").agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    return one_mistake_apart(names)
+
+
+def distribution_gaps(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The largest gap between the cumulative shares of each column's values in two tables (Kolmogorov-Smirnov test).
+
+    NULL comes before all values, NaN after them.  ``shifted`` tells whether equally distributed columns would
+    have such a gap in fewer than one of a hundred cases.  Without rows on one side the gap is NULL.
+    """
+    slots = {"string": "text", "float": "real", "double": "real"}
+
+    def value(name: str) -> F.Column:
+        slot = slots.get(first.schema[name].dataType.simpleString(), "whole")
+        return F.struct(F.lit(name).alias("column_name"), F.col(name).isNotNull().alias("filled"),
+                        *(F.col(name).cast(kind).alias(s) if s == slot else F.lit(None).cast(kind).alias(s)
+                          for s, kind in (("whole", "bigint"), ("real", "double"), ("text", "string"))))
+
+    sides = [rows.select(F.inline(F.array(*map(value, columns)))).withColumn("first", F.lit(at)).withColumn("second", F.lit(1 - at))
+             for rows, at in ((first, 1), (second, 0))]
+    key = ["column_name", "filled", "whole", "real", "text"]
+    counts = sides[0].union(sides[1]).groupBy(*key).agg(F.sum("first").alias("first"), F.sum("second").alias("second"))
+    n, m = first.count(), second.count()
+    # Every column before this one adds 1 to both shares.
+    gap = F.abs(F.try_divide(F.col("first"), F.lit(n)) - F.try_divide(F.col("second"), F.lit(m)))
+    limit = 1.628 * ((n + m) / (n * m)) ** 0.5 if n and m else 0.0
+    return running_totals(counts, key, ["first", "second"]).groupBy("column_name").agg(F.max(gap).alias("max_gap")) \
+        .withColumn("shifted", F.col("max_gap") > limit)
+
+
+def delivery_shift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Columns whose values are distributed differently in the later results delivery than in the results so far."""
+    results, updates = (read_raw(spark, raw_dir, name).distinct() for name in ("results", "result_updates"))
+    return distribution_gaps(results, updates, [c for c in results.columns if c not in ("resultId", "raceId")])
+
+
 def result_update_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each correction of the later delivery next to the stored place, text and points."""
     stored = prepare(RESULTS, read_raw(spark, raw_dir, "results")).select(

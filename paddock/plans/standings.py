@@ -336,3 +336,20 @@ def championship_clinch_race(spark: SparkSession, raw_dir: str) -> DataFrame:
                     F.when(~F.col("shared"), F.col("c.champion_points")).alias("points_at_clinch"),
                     F.when(~F.col("shared"), F.col("c.best_rival_points")).alias("best_rival_points"),
                     "final_points"))
+
+
+def retirement_risk_by_lap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per season, the risk of retiring on each lap and the share of cars still running after it (Kaplan-Meier).
+
+    A retired entry drops out on the lap after its last; any other one is
+    known to have lasted its laps and no more, so it leaves the count without a retirement.
+    """
+    retired = (F.col("positionText") == "R").cast("int")
+    entries = stored_results_raw(spark, raw_dir).join(race_years(spark, raw_dir), "raceId")
+    per_lap = entries.groupBy("race_year", (F.col("laps").cast("bigint") + retired).alias("lap")).agg(
+        F.count("*").alias("ended"), F.sum(retired).alias("retirements"))
+    later = Window.partitionBy("race_year").orderBy(F.desc("lap"))
+    risks = per_lap.withColumn("at_risk", F.sum("ended").over(later)).where("retirements > 0") \
+        .withColumn("risk", F.col("retirements") / F.col("at_risk"))
+    return risks.select("race_year", "lap", "at_risk", "retirements", "risk",
+                        F.product(1 - F.col("risk")).over(Window.partitionBy("race_year").orderBy("lap")).alias("still_running"))

@@ -155,11 +155,11 @@ def constructors_overwritten(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def races_overwritten_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The races table replaced twice as a whole, partitioned by season."""
+    """The season-partitioned races table replaced by the races since 2000: earlier seasons vanish."""
     root = new_work_dir(spark, "overwrite-seasons")
-    run_load(spark, RACES, raw_dir, root, tag="first")
-    run_load(spark, RACES, raw_dir, root)
-    return table_for(spark, root, RACES).read(spark).drop("ingestion_date")
+    table = run_load(spark, RACES, raw_dir, root, tag="first")
+    table.overwrite(processed(spark, raw_dir, "races").where("race_year >= 2000"))
+    return table.read(spark).drop("ingestion_date")
 
 
 def results_create_if_absent(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -69,9 +69,10 @@ def upsert(
     * Missing table: the insert expressions over every source row become
       the table (the first load checks nothing, as a merge into an empty
       table would find no match).
-    * Partition column among the keys: only the partitions named by the
-      source (NULL included) are read, merged and rewritten; the others
-      keep their files.
+    * Partitioned table: only the partitions named by the source (NULL
+      included) are read, merged and rewritten; the others keep their files.
+      If the partition column is not among the keys, so are those that hold
+      a row which the source matches.
     * Otherwise the whole table is merged and replaced.
 
     A target row matched by two source rows fails the merge before any
@@ -88,14 +89,18 @@ def upsert(
     try:
         target = table.read(spark)
         part = table.partition_by
-        pruned = part is not None and part in keys
-        if pruned:
-            target = touched_partitions(target, source, part)
+        if part is not None:
+            named = source.select(part)
+            if part not in keys:
+                wanted = source.select(*(F.col(k).alias(f"__{k}") for k in keys))
+                match = [F.col(k).eqNullSafe(F.col(f"__{k}")) if null_safe else F.col(k) == F.col(f"__{k}") for k in keys]
+                named = named.union(target.join(wanted, match, "left_semi").select(part))
+            target = touched_partitions(target, named, part)
         check_no_conflicts(target, source, keys, null_safe)
         merged = merge_rows(target, source, keys, update, insert, matched_condition, null_safe)
         if before_publish is not None:
             before_publish()
-        if pruned:
+        if part is not None:
             table.overwrite_partitions(merged, run_id)
         else:
             table.overwrite(merged, run_id=run_id)

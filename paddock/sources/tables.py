@@ -8,8 +8,8 @@ published.
 * A whole-table write then moves the old table aside and the ready one into
   place.  A first write is one rename, so a reader sees either no table or
   the whole table.
-* A partition write does the same for each partition folder in turn; every
-  other partition keeps its files.
+* A partition write does the same for each partition folder, several at a time;
+  every other partition keeps its files.
 
 A stop while a table is published loses nothing: the ready folder is still
 there, and the next ``exists`` or write finishes publishing it first.
@@ -22,12 +22,15 @@ a time is assumed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 RUN_MARKER = "_published_by"
+#: Partition folders that are moved at a time.
+PUBLISHERS = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -105,14 +108,20 @@ class StoredTable:
         if path_exists(spark, parts):
             fs, hpath = _fs(spark, replaced)
             fs.mkdirs(hpath)
+            there = {status.getPath().getName() for status in fs.listStatus(_fs(spark, self.path)[1])}
+
+            def move(name: str) -> None:
+                if name in there:
+                    rename(spark, f"{self.path}/{name}", f"{replaced}/{name}")
+                rename(spark, f"{parts}/{name}", f"{self.path}/{name}")
+
             entries = list(fs.listStatus(_fs(spark, parts)[1]))
+            folders = [status.getPath().getName() for status in entries if status.isDirectory()]
+            with ThreadPoolExecutor(PUBLISHERS) as pool:
+                list(pool.map(move, folders))
             # The run's marker moves last: a table has it only with all partitions of the run.
-            for entry in sorted(entries, key=lambda status: status.isFile()):
-                name = entry.getPath().getName()
-                if entry.isDirectory() or name == RUN_MARKER:
-                    if path_exists(spark, f"{self.path}/{name}"):
-                        rename(spark, f"{self.path}/{name}", f"{replaced}/{name}")
-                    rename(spark, f"{parts}/{name}", f"{self.path}/{name}")
+            if RUN_MARKER in {status.getPath().getName() for status in entries}:
+                move(RUN_MARKER)
             rename(spark, parts, f"{replaced}/published")
         if path_exists(spark, replaced) and not interrupted:
             delete_own(spark, replaced)

@@ -132,6 +132,46 @@ def start_pit_stop_counts(spark: SparkSession, feed_dir: str, table_path: str, c
                   available_now)
 
 
+STOP_PLACES_SCHEMA = T.StructType([
+    T.StructField("race_id", T.LongType()),
+    T.StructField("driver_id", T.LongType()),
+    T.StructField("lap", T.IntegerType()),
+    T.StructField("place_before", T.IntegerType()),
+    T.StructField("place_after", T.IntegerType()),
+    T.StructField("places_lost", T.IntegerType()),
+])
+
+
+def pit_stop_places(pits: DataFrame, laps: DataFrame) -> DataFrame:
+    """Per (race, driver, stop lap): the places on the laps before and after, and their difference.
+
+    Every lap row is sent to the laps before and after it, where a stop may
+    have been or may still come.  So one aggregation holds what both feeds have to say
+    about a lap, whichever is ahead, and no row is ever too late.
+    """
+    key = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
+    no_place = F.lit(None).cast("int")
+    stops = pits.select(*key, "lap", F.lit(True).alias("stopped"), no_place.alias("place_before"), no_place.alias("place_after"))
+    places = laps.where(F.col("position").isNotNull()).select(*key, F.inline(F.array(
+        F.struct((F.col("lap") + 1).alias("lap"), F.lit(False).alias("stopped"), F.col("position").alias("place_before"), no_place.alias("place_after")),
+        F.struct((F.col("lap") - 1).alias("lap"), F.lit(False).alias("stopped"), no_place.alias("place_before"), F.col("position").alias("place_after")))))
+    return stops.union(places).groupBy("race_id", "driver_id", "lap").agg(
+        F.bool_or("stopped").alias("stopped"), F.max("place_before").alias("place_before"), F.max("place_after").alias("place_after")) \
+        .where("stopped").drop("stopped").withColumn("places_lost", F.col("place_after") - F.col("place_before"))
+
+
+def start_pit_stop_places(spark: SparkSession, pits_dir: str, laps_dir: str, table_path: str, checkpoint_dir: str,
+                          available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Stream the pit-stop and lap feeds together into a table of the places lost around every stop.
+
+    A stop is listed as soon as it is known, with NULL for a lap that has not arrived yet.
+    """
+    table = StoredTable(table_path, STOP_PLACES_SCHEMA, "race_id")
+    rows = pit_stop_places(read_feed(spark, pits_dir, "pit_stops", max_files_per_trigger),
+                           read_feed(spark, laps_dir, "lap_times", max_files_per_trigger))
+    return _start(rows, table, ["race_id", "driver_id", "lap"], checkpoint_dir, "live_pit_stop_places", available_now)
+
+
 # Columns that decide which row of a (race, driver) pair the results load keeps, in order:
 # the lowest result id first, then the other feed columns as tie-breakers, NULL last.
 _SURVIVOR_ORDER = ["result_id", "constructor_id", "number", "grid", "position", "position_text",

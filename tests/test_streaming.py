@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import store
 from paddock.plans.loads import RESULTS
+from paddock.plans.sql import statement
 from paddock.plans.store import processed_schema
 from paddock.sources.raw import RAW_SCHEMAS
 from paddock.sources.tables import StoredTable
@@ -82,3 +83,19 @@ def test_results_stream_equals_batch_load(spark, data_root, scratch_dir, reverse
     got = StoredTable(out, processed_schema(spark, RESULTS), "race_id").read(spark).drop("ingestion_date")
     want = store.ingest_results(spark, raw_dir).drop("ingestion_date")
     assert spark_rows(got) == spark_rows(want)
+
+
+@pytest.mark.parametrize("ahead", ["pit_stops", "lap_times"])
+def test_places_around_stops_with_either_feed_ahead(spark, data_root, scratch_dir, ahead):
+    raw_dir = os.path.join(data_root, "odd")
+    parts = {table: deliver_in_pieces(spark, raw_dir, table, None, 3, reverse=True) for table in ("pit_stops", "lap_times")}
+    for round_ in range(3):
+        for table, pieces in parts.items():
+            # The feed that is ahead has delivered two thirds before the other's first file, and repeats a piece later.
+            due = {0: pieces[:2], 1: pieces[2:], 2: pieces[:1]}[round_] if table == ahead else {0: [], 1: pieces[:1], 2: pieces[1:]}[round_]
+            for piece in due or [pieces[0].limit(0)]:
+                piece.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{table}")
+        jobs.start_pit_stop_places(spark, f"{scratch_dir}/pit_stops", f"{scratch_dir}/lap_times", f"{scratch_dir}/out",
+                                   f"{scratch_dir}/checkpoint", max_files_per_trigger=2).awaitTermination()
+    got = StoredTable(f"{scratch_dir}/out", jobs.STOP_PLACES_SCHEMA, "race_id").read(spark)
+    assert spark_rows(got) == sql_rows(raw_dir, statement("live_pit_stop_places"))
