@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.batches import unused_name
 from paddock.session import new_work_dir
 
 #: Every ASCII byte but letters and digits separates words; A-Z become a-z.
@@ -232,13 +233,15 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slack
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10,
                       doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no exact window of any item.
+    """The rows of ``docs`` that hold no exact window of any item, whatever other rows have the same id.
 
-    A NULL id stands for all rows without an id: they go if one of them has a window.
+    Rows are told apart by id and text; a text decides alone whether it has a window.
     """
-    bad = benchmark_overlap(docs, items, window, 0, doc_id, text).where("n_hit > 0") \
-        .select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs[doc_id].eqNullSafe(bad.bad_id), "left_anti")
+    row = F.concat_ws(" ", F.md5(text), F.col(doc_id).cast("string"))
+    keyed = docs.select(row.alias("row"), F.col(text).alias("text"))
+    bad = benchmark_overlap(keyed, items, window, 0, "row", "text").where("n_hit > 0").select(F.col("doc_id").alias("row")).distinct()
+    key = unused_name(docs, "row")
+    return docs.withColumn(key, row).join(bad.withColumnRenamed("row", key), key, "left_anti").select(*docs.columns)
 
 
 def document_benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

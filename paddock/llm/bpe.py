@@ -26,10 +26,14 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+#: White space runs too long for SPLIT, which looks at each of their places again.
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 @lru_cache(maxsize=4)
-def encoding_of(rank_file: bytes) -> tiktoken.Encoding:
+def encoding_of(rank_file: bytes, split: str = SPLIT) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("local", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=split, mergeable_ranks=ranks, special_tokens={})
 
 
 def safe_pieces(text: str, size: int = 20_000) -> Iterator[str]:
@@ -47,10 +51,17 @@ def safe_pieces(text: str, size: int = 20_000) -> Iterator[str]:
 
 def encoder(rank_file: bytes):
     """A function from text to its ids, as a little-endian unsigned 32-bit array."""
-    encoding = encoding_of(rank_file)
+    encoding, unsplit = encoding_of(rank_file), encoding_of(rank_file, "(?s:.+)")
 
     def encode(text: str | None) -> np.ndarray:
-        parts = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text or "")]
+        text, done, parts = text or "", 0, []
+        for blanks in _BLANKS.finditer(text) if len(text) >= 10_000 else ():
+            # The pattern takes all of a run at the end of the text, and all but its last character elsewhere.
+            end = blanks.end() - (blanks.end() < len(text))
+            parts += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text[done:blanks.start()])]
+            parts.append(unsplit.encode_to_numpy(text[blanks.start():end], disallowed_special=()))
+            done = end
+        parts += [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in safe_pieces(text[done:])]
         return np.concatenate(parts).astype("<u4", copy=False)
 
     return encode

@@ -34,12 +34,18 @@ def matching_rule(rules: list[tuple[str, str, str]]) -> Column:
 
 
 #: Labels that belong to the suffix when a country code follows, as in co.uk.
-SECOND_LEVEL = ["ac", "co", "com", "edu", "gov", "net", "org"]
+SECOND_LEVEL = """ac asso co com edu gob go gouv gov govt gv info ltd me mil ne net nhs nic nom or org plc police sch school web""".split()
 
 
 def with_domains(hosts: DataFrame) -> DataFrame:
-    """Adds ``suffix`` (the last label, or two as in co.uk) and ``domain`` (one label more) of ``host``."""
-    labels = F.split("host", r"\.")
+    """Adds ``suffix`` (the last label, or two as in co.uk) and ``domain`` (one label more) of ``host``.
+
+    User, port and a final dot are no part of them.  An IP address is its own domain and suffix.
+    """
+    name = F.regexp_replace("host", r"^.*@|:[0-9]*$", "")
+    address = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*)\.?$")
+    name = F.regexp_replace(name, r"\.+$", "")
+    labels = F.when(address, F.array(name)).otherwise(F.split(name, r"\."))
     two = (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, F.size(labels) - 2).isin(*SECOND_LEVEL)
     taken = F.least(F.size(labels), F.when(two, 2).otherwise(1))
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that a classifier is fitted on, about.
 SAMPLE_ROWS = 10_000
 
 
+def chosen_by_hash(key: str, rows: int, of: int) -> Column:
+    """Whether a row is among about ``rows`` of ``of``, by a 63-bit hash of its key."""
+    return F.shiftrightunsigned(F.xxhash64(key), 1) <= F.lit(min(2**63 * rows // max(of, 1), 2**63 - 1)).cast("bigint")
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``(text, label)`` of about ``rows`` labelled documents, chosen by a hash of the id, or of all if there are fewer.
 
@@ -16,7 +21,6 @@ def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
         .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    share = min(1.0, rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    chosen = known.where(chosen_by_hash("doc_id", rows, known.count()))
     # The broadcast side has two numbers for each of about `rows` documents.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

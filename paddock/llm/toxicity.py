@@ -39,7 +39,7 @@ PATTERNS = {
     "hatred": (r"\b(?:i|we|everybody|everyone)\s+hates?\s+(?:you|them|those|these)\b", {"hate", "hates"}),
     "threat": (r"\b(?:kill|hurt|hang)\s+(?:you|your|them|yourself)\b", {"kill", "hurt", "hang"}),
     "wish": (r"\b(?:go|should|hope\s+you)\s+(?:and\s+)?die\b", {"die"}),
-    "address": (r"\byou(?:'re|\s+are)?\s+(?:an?|all|such|so)?\s*(?:idiots?|morons?|stupid|losers?|trash|scum)\b", {"you"}),
+    "address": (r"\byou(?:'re|\s+are)?\s+(?:(?:an?|all|such|so)\s+)?(?:idiots?|morons?|stupid|losers?|trash|scum)\b", {"you"}),
 }
 
 _WORD = re.compile(r"[^\W\d_]+")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from paddock.llm import (
-    benchmark_filter, bpe, chat_tree, components, host_reputation, licence_scan, personal_data, quality_rules, secrets,
+    benchmark_filter, bpe, chat_tree, components, host_reputation, labelled, licence_scan, personal_data, quality_rules, secrets,
     simhash_dedup, toxicity,
 )
 
@@ -53,6 +54,33 @@ def test_safe_pieces_keep_the_ids(size):
     assert [i for piece in bpe.safe_pieces(text, size) for i in whole.encode_ordinary(piece)] == whole.encode_ordinary(text)
 
 
+def test_long_white_space_is_encoded_by_itself():
+    with open(bpe.default_ranks(), "rb") as file:
+        ranks = file.read()
+    to_ids, whole = bpe.encoder(ranks), bpe.encoding_of(ranks)
+    for blank in ("\n", " ", "\u3000 "):
+        for text in (blank * 12_000, f"a{blank * 12_000}b", f"{blank * 12_000}!{blank * 15_000}\nx  "):
+            assert to_ids(text).tolist() == whole.encode_ordinary(text)
+    ids = to_ids("x" + "\n" * 2_000_000 + "y")
+    assert whole.decode(ids.tolist()) == "x" + "\n" * 2_000_000 + "y"
+
+
+def test_samples_stay_near_their_size(spark):
+    ids = spark.range(200_000)
+    for rows, of in ((10_000, 200_000), (5_000_000_000, 10**11), (300_000, 200_000)):
+        assert abs(ids.where(labelled.chosen_by_hash("id", rows, of)).count() - min(1, rows / of) * 200_000) < 600
+    assert ids.select(labelled.chosen_by_hash("id", 10_000, 10**11)).distinct().count() == 1
+    bound = 2**63 * 10_000 // 10**11
+    assert 0 < bound < 2**63  # one row in ten million still has a range of hashes of its own
+
+
+def test_few_bad_labels_set_a_threshold():
+    scores = np.linspace(0, 1, 100)
+    assert 0.93 < quality_rules.threshold(scores, scores > 0.945) < 0.96  # five bad rows with the highest scores
+    assert quality_rules.threshold(scores, scores == scores.max()) == np.inf  # one may be there by chance
+    assert quality_rules.threshold(scores, np.zeros(100, bool)) == np.inf
+
+
 def test_repeated_words_match_a_count_of_windows():
     for text in [*TEXTS, "a b c d e f a b c d e g", "a " * 12, "a b " * 9]:
         words = (text or "").encode().split()
@@ -147,6 +175,21 @@ def test_url_parts_and_rules(spark):
     assert host_reputation.judge_urls(pages.limit(0), none).count() == 0
 
 
+def test_domains_of_odd_hosts(spark):
+    hosts = {"bad.com:8080": ("com", "bad.com"), "10.0.0.1": ("10.0.0.1",) * 2, "10.0.0.1:80": ("10.0.0.1",) * 2, "www.a.org.": ("org", "a.org"),
+             "me:pw@x.y.co.uk": ("co.uk", "y.co.uk"), "[::1]:80": ("[::1]",) * 2, "": ("", ""), "localhost": ("localhost",) * 2, "a.gob.es": ("gob.es", "a.gob.es")}
+    rows = host_reputation.with_domains(spark.createDataFrame([(host,) for host in hosts], "host string")).collect()
+    assert {row.host: (row.suffix, row.domain) for row in rows} == hosts
+
+
+def test_repetitive_texts_take_no_longer():
+    start = time.monotonic()
+    assert {kind for kind, *_ in secrets.candidates("eyJ" * 100_000)} <= {"random"}
+    assert toxicity.patterns_in("you" + " " * 200_000 + "there", {"you"}) == []
+    assert toxicity.patterns_in("you are   such  an idiot, you are all   losers", {"you"}) == ["address"]
+    assert time.monotonic() - start < 5
+
+
 def test_hosts_with_few_labels_follow_their_domain(spark):
     rows = [("bad.evil.org", 0)] * 40 + [("new.evil.org", None)] + [("old.evil.org", 0)] * 30 + [("fine.good.org", 1)] * 60 + \
         [("once.good.org", 0)] + [("other.good.org", 1)] * 50
@@ -196,6 +239,14 @@ def test_benchmark_windows_match_a_plain_search(spark, docs, empty):
     assert benchmark_filter.drop_contaminated(docs, table.limit(0)).count() == len(expected)
 
 
+def test_clean_rows_stay_beside_contaminated_ones_with_their_id(spark):
+    rows = [(7, PROSE, "own"), (7, "clean", "own"), (None, PROSE, None), (None, "clean too", None), (None, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    items = spark.createDataFrame([("a", PROSE)], "item_id string, text string")
+    kept = benchmark_filter.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns and sorted(map(str, kept.collect())) == sorted(map(str, docs.where("text is null or text like 'clean%'").collect()))
+
+
 def test_near_items_allow_an_extra_word(spark):
     docs = spark.createDataFrame([(1, PROSE.replace("early", "very early"))], "doc_id bigint, text string")
     items = spark.createDataFrame([("a", " ".join(PROSE.split()[:10]))], "item_id string, text string")
