@@ -80,15 +80,17 @@ _PROPOSED = {
 }
 _SPELLED = re.compile(r" ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]+(?: ?(?:\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]+)+", re.I)
 
-#: Words before a span that speak for or against personal data.
-_CUES = [
-    {"phone", "tel", "telephone", "call", "mobile", "fax", "number", "telefon", "téléphone", "teléfono", "ring", "text"},
-    {"mail", "email", "contact", "write", "address", "reach", "courriel", "correo"},
-    {"ssn", "social", "security", "insurance", "taxpayer"},
-    {"iban", "account", "bank", "konto", "compte", "cuenta", "transfer"},
-    {"order", "invoice", "isbn", "part", "version", "page", "ticket", "model", "score", "serial", "item", "ref", "no"},
-]
+#: Words before a span that speak for or against personal data, in English, German, French and Spanish.
+_CUES = [set(words.split()) for words in (
+    """phone tel telephone call mobile cell fax ring dial text telefon handy mobil rufnummer anrufen kontakt contact téléphone tél portable
+    appeler appelez joindre teléfono tfno móvil llame llamar contacto""",
+    "mail email write address reach courriel correo schreiben écrire escribir",
+    "ssn social security insurance taxpayer sozialversicherung sécurité seguridad",
+    "iban account bank konto compte cuenta transfer überweisung virement",
+    """order invoice isbn part version page ticket model score serial item ref no id code bestellung rechnung seite artikel commande facture
+    référence pedido factura página artículo since until from year jahr année año""")]
 _WORDS = re.compile(r"[^\W\d_]+")
+_DATE = re.compile(r"(?:(?:19|20)[0-9]{2}[-./ ]?[01]?[0-9][-./ ]?[0-3]?[0-9]|[0-3]?[0-9][-./ ][0-3]?[0-9][-./ ](?:19|20)[0-9]{2})(?![0-9])")
 
 
 def proposals(text: str) -> list[Span]:
@@ -106,41 +108,68 @@ def proposals(text: str) -> list[Span]:
 
 
 def features(text: str, span: Span) -> list[float]:
-    """Format and context of a proposed span."""
+    """Format and context of a proposed span; of the cue words before it, the nearest counts."""
     kind, start, end = span
-    own, clause = text[start:end], re.split(r"[,;\n]", text[max(0, start - 40):start].lower())[-1]
-    before = _WORDS.findall(clause)[-4:]
+    own, line = text[start:end], text[max(0, start - 50):start].lower().rsplit("\n", 1)[-1]
+    cue = next((at for word in reversed(_WORDS.findall(line)[-6:]) for at, cues in enumerate(_CUES) if word in cues), None)
     digits = _digits(own)
     groups = re.findall(r"[0-9]+", own)
+    sizes = [len(group) for group in groups] or [0]
     checked = "".join(str(int(c, 36)) for c in (own[4:] + own[:4]) if c.isalnum()) if kind == "iban" else ""
     around = text[max(0, start - 2):start] + text[end:end + 2]
     return [float(x) for x in (
-        *(kind == k for k in KINDS), len(digits), len(groups), len(groups[-1]) if groups else 0, "(" in own,
+        *(kind == k for k in KINDS), len(digits), len(groups), sizes[-1], max(sizes), "(" in own, digits[:1] == "0",
+        bool(_DATE.match(own)), all(len(group) == 4 and group[:2] in ("19", "20") for group in groups),
+        sizes[-3:] == [3, 3, 4], len(groups) > 1 and sizes[0] <= 3 and set(sizes[1:]) == {3},
         bool(checked) and int(checked) % 97 == 1, "[" in own or "(at)" in own.lower(),
-        bool(_DIGIT.search(around)), *(any(word in cue for word in before) for cue in _CUES))]
+        bool(_DIGIT.search(around)), *(cue == at for at in range(len(_CUES))))]
+
+
+#: Words before a value in two sets of sentences, one to learn from and one to set thresholds on: what asks
+#: for each kind of personal data, what speaks of other numbers, and what says nothing.
+_LEADS = [
+    {"phone": ["call me on", "phone:", "tel", "my mobile number is", "fax", "telefon", "appelez le", "kontakt", "llame al"],
+     "email": ["write to", "mail", "contact", "reach me:"], "iban": ["iban", "transfer to account", "bank:", "konto"],
+     "ssn": ["ssn", "social security number", "taxpayer"],
+     "other": ["order", "invoice no", "isbn", "part", "version", "page", "score of", "bestellung", "facture", "phone order"],
+     "none": ["and then", "it was", "ann,", "the number", "in", "we saw"]},
+    {"phone": ["dial", "cell,", "ring us at", "handy:", "tél.", "móvil", "contact ann,", "rufnummer"],
+     "email": ["email", "courriel", "send mail to", "address:"], "iban": ["to my account", "compte", "pay the bank at", "cuenta"],
+     "ssn": ["insurance no", "social security:", "sozialversicherung"],
+     "other": ["ticket", "model", "serial", "item", "ref", "rechnung", "pedido", "call about invoice"],
+     "none": ["peter:", "there were", "about", "with", "a total of", "so"]},
+]
 
 
-def _examples(rng: random.Random, n: int) -> Iterator[tuple[str, str, bool]]:
+def _examples(rng: random.Random, n: int, leads: dict[str, list[str]]) -> Iterator[tuple[str, str, bool]]:
     """Sentences with a made-up value each, the value's kind, and whether it is personal data."""
-    def number(*sizes, mark="-"):
-        return mark.join("".join(rng.choices("0123456789", k=size)) for size in sizes)
+    def number(*sizes, mark="-", first="123456789"):
+        digits = rng.choice(first) + "".join(rng.choices("0123456789", k=sum(sizes) - 1))
+        return mark.join(digits[sum(sizes[:at]):sum(sizes[:at + 1])] for at in range(len(sizes)))
 
     def iban(valid):
         country, code, size = rng.choice([("DE", "131400", 18), ("NO", "232400", 11)])
         body = number(size)
         return f"{country}{98 - int(body + code) % 97 if valid else rng.randint(2, 98):02d}{body}"
 
-    ask = {"phone": ["call me on", "phone:", "tel", "my mobile number is", "fax"],
-           "email": ["write to", "mail", "contact", "reach me:", "send it to"],
-           "iban": ["iban", "transfer to account", "bank:", "pay to", "account"],
-           "ssn": ["ssn", "social security number", "taxpayer", "insurance no", "social security:"]}
-    other = ["order", "invoice no", "isbn", "part", "version", "page", "ticket", "score of", "model", "and then", "it was"]
+    def date():
+        parts = [str(rng.randint(1950, 2049)), f"{rng.randint(1, 12):02d}", f"{rng.randint(1, 28):02d}"]
+        return rng.choice("-./ ").join(parts if rng.random() < 0.5 else parts[::-1])
+
     for _ in range(n):
-        kind, personal = rng.choice(list(ask)), rng.random() < 0.5
+        kind, about = rng.choice(["phone", "phone", "phone", "email", "iban", "ssn"]), rng.choice(["own", "own", "other", "none"])
+        personal = about == "own"
         if kind == "phone":
-            value = rng.choice([f"({number(3)}) {number(3, 4)}", number(3, 3, 4), number(4, 6, mark=" "),
-                                number(2, 3, 2, 2, mark=" "), number(3, 4, 4, mark="."), number(10),
-                                "1-" + number(3, 3, 4), number(3, 7, mark=" "), number(4, 7, mark="/"), number(5, 6, mark=" ")])
+            written = [f"({number(3)}) {number(3, 4)}", number(3, 3, 4, mark=rng.choice("-. ")), "1-" + number(3, 3, 4),
+                       number(4, 7, mark=rng.choice("/ -"), first="0"), number(5, 6, mark=" ", first="0"), number(3, 7, mark=" ", first="0"),
+                       number(2, 2, 2, 2, 2, mark=rng.choice(" ."), first="0"), number(10, first="0"), number(11, first="0")]
+            bare = [number(10), number(3, 2, 2, 2, mark=" "), number(4, 6, mark=" "), number(2, 3, 2, 2, mark=" ")]
+            numeral = [date(), date(), " ".join(str(rng.randint(1900, 2049)) for _ in range(rng.randint(2, 4))), number(3, 3, 3, mark=rng.choice(" .")),
+                       number(1, 3, 3, mark=rng.choice(" .")), "978-" + number(1, 2, 6, 1), number(2, 2, 2, 2, mark=" ")]
+            # Some formats are numbers to call wherever they stand, some only where a word says so, and some never.
+            value, personal = rng.choice([(rng.choice(written), about != "other"), (rng.choice(bare), personal), (rng.choice(numeral), False),
+                                          (number(rng.randint(7, 9)), False)] if about != "own" else
+                                         [(rng.choice(written), True), (rng.choice(bare), True), (rng.choice(numeral), False)])
         elif kind == "ssn":
             value = number(3, 2, 4)
         elif kind == "iban":
@@ -149,23 +178,21 @@ def _examples(rng: random.Random, n: int) -> Iterator[tuple[str, str, bool]]:
             value = "jo.doe" + rng.choice([" at ", " (at) ", " [at] "]) + "example" + rng.choice([" dot ", " (dot) "]) + "com"
             if not personal:
                 value = "we met at noon dot then"
-        lead = rng.choice(ask[kind]) if personal else rng.choice(other)
+        lead = rng.choice(leads[kind if about == "own" else about])
         yield f"{rng.choice(['so', 'please', 'the', 'and'])} {lead} {value} {rng.choice(['today', 'or', 'for it', ''])}", \
             kind, personal
 
 
 @lru_cache(maxsize=1)
 def span_model(precision: float = 0.98) -> tuple[BoostedTrees, dict[str, float]]:
-    """The boosted trees and, for each kind, the lowest probability with the wanted precision on held-out examples."""
+    """The boosted trees and, for each kind, the lowest probability with the wanted precision on sentences with other words."""
     rng = random.Random(11)
-    rows = [(features(text, span), span[0], personal and span[0] == kind)
-            for text, kind, personal in _examples(rng, 4000) for span in proposals(text)]
-    values, labels = np.array([r[0] for r in rows]), np.array([r[2] for r in rows], float)
-    half = len(rows) // 2
-    model = BoostedTrees(values[:half], labels[:half])
+    learned, held_out = ([(features(text, span), span[0], personal and span[0] == kind)
+                          for text, kind, personal in _examples(rng, 3000, leads) for span in proposals(text)] for leads in _LEADS)
+    model = BoostedTrees(np.array([r[0] for r in learned]), np.array([r[2] for r in learned], float))
     thresholds = {}
-    for kind in {r[1] for r in rows}:
-        held = sorted(((model.probability(r[0]), r[2]) for r in rows[half:] if r[1] == kind), reverse=True)
+    for kind in {r[1] for r in held_out}:
+        held = sorted(((model.probability(r[0]), r[2]) for r in held_out if r[1] == kind), reverse=True)
         right, thresholds[kind] = 0, 1.1
         for seen, (chance, personal) in enumerate(held, 1):
             right += personal

@@ -49,8 +49,6 @@ STEMS = range(4, 9)
 SHARES = (0.0, 0.005, 0.01, 0.02, 0.04)
 #: Places for the shares of words and stems in the classifier.
 BUCKETS = 1 << 11
-#: Shares are small beside votes; the factor lets them count under the same penalty.
-SCALE = np.float32(3)
 
 #: A word, or a stem that ends in ``*``, and the share of a text's words from which it flags the text.
 Voter = tuple[str, float]
@@ -153,18 +151,18 @@ def posterior_labels(votes: np.ndarray, prior: float, rounds: int = 50) -> np.nd
     return _sigmoid(votes @ (strength / echoes) + start)
 
 
-def fit_linear(rows: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
-    """Weights (the last is the intercept) of a logistic regression on soft labels.
+def fit_linear(rows: np.ndarray, target: np.ndarray, used: np.ndarray | float = 1.0, penalty: float = 1.0, rounds: int = 15) -> np.ndarray:
+    """Weights of a logistic regression on soft labels; the last column of ``rows`` is 1 everywhere.
 
-    Newton's method; conjugate gradients find each step, so that many columns need no matrix of their products.
+    ``used`` is 0 for rows that don't count.  Newton's method; conjugate gradients
+    find each step, so that many columns need no matrix of their products.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1), rows.dtype)])
     weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(rounds):
         guess = _sigmoid(rows @ weights.astype(rows.dtype))
-        rest = ((target - guess).astype(rows.dtype) @ rows) - ridge * weights
-        curve, step, way, size = guess * (1 - guess) + 1e-6, np.zeros(len(weights)), rest, rest @ rest
+        rest = ((used * (target - guess)).astype(rows.dtype) @ rows) - ridge * weights
+        curve, step, way, size = used * (guess * (1 - guess) + 1e-6), np.zeros(len(weights)), rest, rest @ rest
         least = 1e-8 * size
         for _ in range(30):
             if size <= least:
@@ -178,6 +176,14 @@ def fit_linear(rows: np.ndarray, target: np.ndarray, penalty: float = 1.0, round
     return weights
 
 
+def held_out_margins(features: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """What a classifier of the other half of the rows says of each."""
+    half, margin = np.random.default_rng(5).permutation(len(features)) % 2 == 0, np.zeros(len(features))
+    for part in (half, ~half):
+        margin[part] = (features @ fit_linear(features, target, ~part).astype(features.dtype))[part]
+    return margin
+
+
 class ToxicityModel(NamedTuple):
     """A linear classifier: weights of voters and patterns, of the share of words in each bucket, and the intercept."""
 
@@ -235,24 +241,22 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .select("found", "shares", "label").toPandas()
     if not len(rows):
         return ToxicityModel(dict.fromkeys(voters, 4.0), dict.fromkeys(PATTERNS, 4.0), np.zeros(BUCKETS), -3.0)
-    votes = np.zeros((len(rows), len(place)), np.float32)
-    for row, found in enumerate(rows["found"]):
-        votes[row, found] = 1
+    # One matrix for all steps: a column for each voter and pattern and for each bucket of words, and one of ones.
+    features = np.zeros((len(rows), len(place) + BUCKETS + 1), np.float32)
+    for row, (found, shares) in enumerate(zip(rows["found"], rows.pop("shares"))):
+        features[row, len(place):-1] = np.frombuffer(shares, np.float32)
+        features[row, found] = 1
+    features[:, -1] = 1
     label = rows["label"].to_numpy(float)
-    target = posterior_labels(votes, float(np.clip(label.mean(), 0.001, 0.999)))
-    features = np.hstack([votes, SCALE * np.frombuffer(b"".join(rows.pop("shares")), np.float32).reshape(-1, BUCKETS)])
-    # Each half is scored by a classifier that did not see it, so that the calibration holds for new texts.
-    half, margin = np.arange(len(rows)) % 2 == 0, np.zeros(len(rows))
-    for part in (half, ~half):
-        weights = fit_linear(features[~part], target[~part])
-        margin[part] = features[part] @ weights[:-1] + weights[-1]
-    slope, shift = fit_linear(margin[:, None], label, penalty=1e-3)
+    target = posterior_labels(features[:, :len(place)], float(np.clip(label.mean(), 0.001, 0.999)))
+    # Margins of texts that the classifier did not see keep the calibration right for new ones.
+    slope, shift = fit_linear(np.stack([held_out_margins(features, target), np.ones(len(rows))], 1), label, penalty=1e-3)
     if slope <= 0:  # the labels do not follow the voters: leave the score as the voters have it
         slope, shift = 1.0, 0.0
     weights = slope * fit_linear(features, target)
     by_name = dict(zip(place, weights.tolist()))
     return ToxicityModel({v: by_name[v] for v in voters}, {name: by_name[name] for name in PATTERNS},
-                         SCALE * weights[len(place):-1], float(weights[-1] + shift))
+                         weights[len(place):-1], float(weights[-1] + shift))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:

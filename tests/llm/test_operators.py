@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -217,6 +218,25 @@ def test_wrapped_licence_notices_are_confirmed(spark):
     assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in got) == [(0, 3, "mit", True), (1, 3, "gpl-3.0", True)]
 
 
+GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as "
+       "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+
+
+def test_similar_licences_are_told_apart(spark):
+    texts = {GNU.format("", "2"): ["gpl-2.0"], GNU.format("Lesser ", "2.1"): ["lgpl-2.1"], GNU.format("Affero ", "3"): ["agpl-3.0"],
+             "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0"],
+             "Licensed under CC BY-NC-ND 4.0.": ["cc-by-nc-nd"], "Licensed under the ISC License.": ["isc"], "SPDX-License-Identifier: MIT": ["mit"],
+             "// SPDX-License-Identifier: GPL-2.0-only": ["gpl-2.0"], "Licensed under the Foo Corp License 7.": ["unknown"],
+             "They left subject to the weather and the license of the driver was lost.": [],
+             "Permission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\n"
+             "documentation files, to deal in the Software without restriction.\nLicensed under the Apache License, Version 2.0 (the \"License\");\n"
+             "you may not use this file except in compliance\nwith the License.": ["apache-2.0", "mit"]}
+    found = licence_scan.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for at, families in enumerate(texts.values()):
+        own = [row for row in found if row.doc_id == at]
+        assert sorted(row.family for row in own) == families and all(row.confirmed == (row.family != "unknown") for row in own)
+
+
 def test_benchmark_windows_match_a_plain_search(spark, docs, empty):
     items = {"a": PROSE, "b": "early and", "c": None, "d": "...", "e": "harbour early and nobody on the quay saw where it never", "f": "one"}
     table = spark.createDataFrame(list(items.items()) + [("a", PROSE)], "item_id string, text string")
@@ -326,6 +346,62 @@ def test_phone_numbers_and_short_ibans_of_any_grouping_are_found():
         assert not personal_data.personal_spans("the order 5550101234 today", *model)[1]
 
 
+def test_numbers_that_are_no_phone_numbers_stay():
+    model = personal_data.span_model()
+    for text in ("call me at 2023-10-05", "The number 1234567 is prime", "text 2001 2002 2003 2004", "In 1 234 567 cases", "fax 05.10.1980"):
+        assert personal_data.personal_spans(text, *model)[1] == []
+    # Invented numbers.
+    for text, value in (("Kontakt 0301234567", "0301234567"), ("Ann, 415-555-0123", "415-555-0123"), ("appelez le 01 23 45 67 89", "01 23 45 67 89")):
+        assert [text[s:e] for _, s, e in personal_data.personal_spans(text, *model)[1]] == [value]
+
+
+BASE_PERSONAL = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+BASE_SECRET = {"assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+               "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
+
+
+def plain_luhn(digits):
+    doubled = [int(d) * (1 + at % 2) for at, d in enumerate(reversed(digits))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+def counts_as(kind, match):
+    digits = re.sub("[^0-9]", "", match[0])
+    return {"email": lambda: True, "ip": lambda: all(int(part) <= 255 for part in match[0].split(".")),
+            "card": lambda: 12 <= len(digits) <= 19 and plain_luhn(digits), "phone": lambda: 9 <= len(digits) <= 15,
+            "assign": lambda: len(match[1]) >= 6, "access": lambda: len(match[0]) >= 20, "hex": lambda: len(match[0]) >= 24}[kind]()
+
+
+@pytest.mark.parametrize("job,patterns", [(personal_data.document_personal_data, BASE_PERSONAL), (secrets.document_secrets, BASE_SECRET)])
+def test_formatted_spans_of_documents_match_the_plain_patterns(spark, data_root, job, patterns):
+    folder, kinds = os.path.join(data_root, "odd"), list(patterns)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    total = 0
+    for row in job(spark, folder).collect():
+        spans = sorted((m.start(), at, m.end()) for at, kind in enumerate(kinds) for m in re.finditer(patterns[kind], texts[row.doc_id]) if counts_as(kind, m))
+        listed = [f"{kinds[at]}:{start}:{end}" for start, at, end in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in kinds] == [sum(at == k for _, k, _ in spans) for at in range(len(kinds))]
+        assert set(listed) <= set(row.spans.split(","))
+        total += len(listed)
+    assert total
+
+
+def test_rule_counts_of_documents_match_plain_ones(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    for row in quality_rules.document_quality(spark, folder).collect():
+        text = texts[row.doc_id]
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[at:at + 5]) for at in range(len(words) - 4)]
+        times = Counter(windows)
+        repeated = len({at + i for at, window in enumerate(windows) if times[window] > 1 for i in range(5)})
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated)
+        assert row.base_failed == (len(words) < 10 or 100 * repeated > 20 * len(words)) and not (row.base_failed and row.kept)
+
+
 def test_secrets_of_many_owners_are_not_live(spark, docs):
     # Invented credentials.
     common, own, key = 'token = "abcdef123456"', "password: hunter2hunter2", "ghp_" + "aB3dE5gH7jK9" * 3
