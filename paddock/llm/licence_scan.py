@@ -9,6 +9,7 @@ and a comparison with the family's template confirms the others.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -63,6 +64,8 @@ MARKS = {
 #: Word pairs of which an unknown licence must hold one, so that talk of a driver's licence is none.
 GRANTS = ["licensed under", "released under", "distributed under", "license identifier", "license file", "license terms",
           "following license", "proprietary license"]
+#: Every notice speaks of a licence, or grants permission or redistribution; texts without these words hold none.
+ROOTS = ["licen", "permission", "redistribution"]
 NOTHING = "none"
 
 
@@ -187,7 +190,8 @@ def licence_notices(docs: DataFrame, likeness: float = 0.6, doc_id: str = "doc_i
     each; other input columns are ignored.
     """
     model = LicenceModel(docs.sparkSession)
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")) \
+    mentions = reduce(lambda a, b: a | b, (F.contains(F.lower(text), F.lit(root)) for root in ROOTS))
+    found = docs.where(mentions).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")) \
         .withColumn("row", F.monotonically_increasing_id()) \
         .select("doc_id", "row", F.inline(_passages("text", model.vocabulary)))
     judged = model.classify(found).where((F.col("family") != "unknown") | F.arrays_overlap("pairs", F.lit(GRANTS))) \

@@ -222,6 +222,11 @@ GNU = ("This program is free software; you can redistribute it and/or modify it
        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
 
 
+def test_every_notice_has_a_root():
+    for text in [*licence_scan.GRANTS, *(text for texts in licence_scan.TEMPLATES.values() for text in texts)]:
+        assert text == "distributed under" or any(root in text.lower() for root in licence_scan.ROOTS)
+
+
 def test_similar_licences_are_told_apart(spark):
     texts = {GNU.format("", "2"): ["gpl-2.0"], GNU.format("Lesser ", "2.1"): ["lgpl-2.1"], GNU.format("Affero ", "3"): ["agpl-3.0"],
              "This work is licensed under the GNU General Public License, version 2.": ["gpl-2.0"],
