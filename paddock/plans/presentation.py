@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,14 @@ def presentation_table(root: str) -> StoredTable:
     return StoredTable(f"{root.rstrip('/')}/{PRESENTATION_TABLE}", PRESENTATION_SCHEMA, "race_year")
 
 
+def scored_merge(stamp: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+    """What a merge of scored rows updates and inserts at the time ``stamp``."""
+    points = truncate_points(src("points"))
+    update = {"position": src("position"), "points": points, "calculated_points": src("calculated_points"), "updated_date": stamp}
+    insert = {c: src(c) for c in SCORED_COLUMNS}
+    return update, insert | {"points": points, "created_date": stamp, "updated_date": F.lit(None).cast("timestamp")}
+
+
 def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None = None,
                  run_id: str | None = None) -> None:
     """Merge scored rows into the presentation table, keyed by driver and race.
@@ -107,16 +115,7 @@ def merge_scored(table: StoredTable, scored: DataFrame, now: dt.datetime | None
     now = now or dt.datetime.now()
     spark = scored.sparkSession
     table.create_if_absent(spark)
-    stamp = F.lit(now).cast("timestamp")
-    update = {
-        "position": src("position"),
-        "points": truncate_points(src("points")),
-        "calculated_points": src("calculated_points"),
-        "updated_date": stamp,
-    }
-    insert = {c: src(c) for c in SCORED_COLUMNS}
-    insert.update({"points": truncate_points(src("points")), "created_date": stamp,
-                   "updated_date": F.lit(None).cast("timestamp")})
+    update, insert = scored_merge(F.lit(now).cast("timestamp"))
     upsert(table, scored, MERGE_KEYS, update=update, insert=insert, run_id=run_id)
 
 

@@ -76,6 +76,17 @@ def _report_table(root: str, name: str, df: DataFrame) -> StoredTable:
     return StoredTable(f"{root.rstrip('/')}/{name}", df.schema)
 
 
+def store_reports(scored: DataFrame, reports_root: str) -> tuple[StoredTable, StoredTable]:
+    """Compute the leaderboard and the trend from the stored presentation rows, and store both."""
+    board = driver_board(scored)
+    board_table = _report_table(reports_root, "dominant_drivers", board)
+    _step("dominant_drivers", lambda: board_table.overwrite(board))
+    trend = driver_trend(scored, board_table.read(scored.sparkSession))
+    trend_table = _report_table(reports_root, "dominant_driver_trend", trend)
+    _step("dominant_driver_trend", lambda: trend_table.overwrite(trend))
+    return board_table, trend_table
+
+
 def full_refresh(
     spark: SparkSession,
     raw_dir: str,
@@ -109,13 +120,7 @@ def full_refresh(
         merge_scored(presentation, scored, run_id=run_id)
 
     _step("scored_results_upsert", merge)
-    stored = presentation.read(spark)
-    board = driver_board(stored)
-    board_table = _report_table(reports_root, "dominant_drivers", board)
-    _step("dominant_drivers", lambda: board_table.overwrite(board))
-    trend = driver_trend(stored, board_table.read(spark))
-    trend_table = _report_table(reports_root, "dominant_driver_trend", trend)
-    _step("dominant_driver_trend", lambda: trend_table.overwrite(trend))
+    _, trend_table = store_reports(presentation.read(spark), reports_root)
     return trend_table.read(spark).orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 

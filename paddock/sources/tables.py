@@ -179,9 +179,12 @@ class StoredTable:
         rename(spark, staging, f"{self.path}.__ready")
         self._publish(spark)
 
-    def overwrite_partitions(self, df: DataFrame, run_id: str | None = None) -> None:
+    def overwrite_partitions(self, df: DataFrame, run_id: str | None = None, named: DataFrame | None = None) -> None:
         """Replace only the partitions present in ``df``; others keep their files.
 
+        Partitions in ``named``, a column of numbers, are replaced even if ``df`` has
+        no rows for them, and are empty then.
+
         NULL partition values form a partition of their own, replaced only
         when ``df`` has such rows.  The new partitions are written completely
         beside the table first, so ``df`` may read the table itself, and a
@@ -193,7 +196,12 @@ class StoredTable:
         if not self.exists(spark):
             self.overwrite(df, run_id)
             return
-        rename(spark, self._stage(df, run_id), f"{self.path}.__ready-partitions")
+        staging = self._stage(df, run_id)
+        for row in named.distinct().collect() if named is not None else ():
+            value = "__HIVE_DEFAULT_PARTITION__" if row[0] is None else row[0]
+            fs, hpath = _fs(spark, f"{staging}/{self.partition_by}={value}")
+            fs.mkdirs(hpath)
+        rename(spark, staging, f"{self.path}.__ready-partitions")
         self._publish(spark)
 
     def create_if_absent(self, spark: SparkSession) -> None:
