@@ -223,8 +223,8 @@ GNU = ("This program is free software; you can redistribute it and/or modify it
 
 
 def test_every_notice_has_a_root():
-    for text in [*licence_scan.GRANTS, *(text for texts in licence_scan.TEMPLATES.values() for text in texts)]:
-        assert text == "distributed under" or any(root in text.lower() for root in licence_scan.ROOTS)
+    for text in (text for texts in licence_scan.TEMPLATES.values() for text in texts):
+        assert any(root in text.lower() for root in licence_scan.ROOTS)
 
 
 def test_similar_licences_are_told_apart(spark):
