@@ -2,7 +2,8 @@
 
 The index is cut into segments of whole documents.  A segment has one posting
 list per word: the sorted places of the word in the segment's numbered words.
-A phrase is found by intersecting the lists of its words, each moved back by
+A phrase goes only to segments that hold the rarest word of one of its windows.
+There it is found by intersecting the lists of its words, each moved back by
 the word's place in the phrase, from the rarest word on.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import unused_name
@@ -25,9 +26,12 @@ _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else
 #: Words of documents after which an index segment is closed; a document is never cut.
 SEGMENT_WORDS = 1_000_000
 
-#: Words of the benchmark that are searched for in one pass over the index.
+#: Words of the benchmark that one task searches for in a segment.
 BLOCK_WORDS = 500_000
 
+#: Words of a window, rarest first, that must fit before all words are looked up.
+RAREST = 3
+
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_FOLD).split()
@@ -116,21 +120,32 @@ def _contains(places: np.ndarray, wanted: np.ndarray, slack: int = 0) -> np.ndar
     return (at < len(places)) & (places[np.minimum(at, len(places) - 1)] <= wanted + slack)
 
 
+def _alignments(lists: list[np.ndarray], window: int, slack: int) -> np.ndarray:
+    """Places where the phrase may start, going by the rarest words of each window."""
+    sizes = [len(x) for x in lists]
+    tried, found = set(), [np.empty(0, np.int64)]
+    for at in range(len(lists) - window + 1):
+        rarest = tuple(sorted(range(at, at + window), key=sizes.__getitem__)[:RAREST])
+        if not sizes[rarest[0]] or rarest in tried:
+            continue
+        tried.add(rarest)
+        starts = lists[rarest[0]].astype(np.int64) - rarest[0]
+        for word in rarest[1:]:
+            # Both words may be off their places, in opposite directions.
+            starts = starts[_contains(lists[word], starts + word, 2 * slack)]
+        found += [starts + off for off in range(-slack, slack + 1)]
+    return np.unique(np.concatenate(found))
+
+
 def find_phrase(lists: list[np.ndarray], window: int, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Where windows of a phrase occur: ``(first places, words)`` of each run of matching windows.
 
     ``lists`` has the posting list of each word of the phrase.  A phrase shorter
     than ``window`` is one window.  With a slack, each word may be that many
-    places off its own.  Every window's rarest word proposes the alignments.
+    places off its own.
     """
     window = min(window, len(lists))
-    sizes = [len(x) for x in lists]
-    pivots = {min(range(at, at + window), key=sizes.__getitem__) for at in range(len(lists) - window + 1)}
-    starts = [lists[p] - p for p in pivots if sizes[p]]
-    if not starts:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = np.unique(np.concatenate(starts)).astype(np.int64)
-    # Alignments whose every window lacks a word fall out early, from the rarest words on.
+    starts = _alignments(lists, window, slack)
     misses = np.zeros((len(lists) + 1, len(starts)), np.int32)
     for at, places in enumerate(lists):
         misses[at + 1] = misses[at] + (1 - _contains(places, starts + at, slack) if len(places) else 1)
@@ -141,27 +156,43 @@ def find_phrase(lists: list[np.ndarray], window: int, slack: int = 0) -> tuple[n
     return starts[which] + first, last - first + window - 1
 
 
-def _matcher(phrases: list[tuple[str, list[bytes]]], window: int, slack: int):
-    """A function from a segment's posting lists and documents to the documents with a match."""
-    def match(postings: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
+def _candidates(pieces: DataFrame, postings: DataFrame, window: int) -> DataFrame:
+    """``(segment, block, item, words)``: the pieces that each segment may hold a window of.
+
+    A window needs all its words, so its rarest word in the whole index names the segments.
+    """
+    piece = ["block", "item", "words"]
+    words = pieces.select(*piece, F.posexplode("words").alias("at", "word"))
+    listed = postings.join(words.select("word").distinct(), "word").select("segment", "word", "n")
+    counted = words.join(listed.groupBy("word").agg(F.sum("n").alias("n")), "word", "left")
+    ahead = Window.partitionBy(*piece).orderBy("at").rowsBetween(0, window - 1)
+    rarest = counted.select(*piece, "at", F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")).over(ahead).alias("rarest")) \
+        .where((F.col("at") <= F.greatest(F.size("words") - window, F.lit(0))) & (F.col("rarest.n") > 0)) \
+        .select(*piece, "rarest.word").distinct()
+    return rarest.join(listed.select("segment", "word"), "word").select("segment", *piece).distinct()
+
+
+def _matches(window: int, slack: int):
+    """A function from a segment's posting lists, documents and phrases to the documents with a match."""
+    def match(postings: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         lists = {bytes(w): np.frombuffer(p, "<i4") for w, p in zip(postings["word"], postings["places"])}
-        docs = docs.sort_values("start", ignore_index=True)
-        firsts, none = docs["start"].to_numpy(), np.empty(0, "<i4")
+        phrases, firsts = rows.dropna(subset="item"), np.sort(rows["start"].dropna().to_numpy(np.int64))
+        none = np.empty(0, "<i4")
         spans, exact, near = {}, {}, {}
-        for item, words in phrases:
-            own = [lists.get(w, none) for w in words]
+        for item, words in zip(phrases["item"], phrases["words"]):
+            own = [lists.get(bytes(w), none) for w in words]
             for allowed, into in ((0, exact), (slack, near)):
                 at, size = find_phrase(own, window, allowed)
                 for doc, a, n in zip(np.searchsorted(firsts, at + allowed, "right") - 1, at, size):
                     into.setdefault(doc, set()).add(item)
                     if not allowed:
                         spans.setdefault(doc, []).append((int(a - firsts[doc]), int(a - firsts[doc] + n)))
-        hit = sorted(near.keys() | exact.keys())
-        out = docs.loc[hit, ["segment", "start", "doc_id"]]
-        for name, lists_of in (("spans", lambda d: [{"first": a, "end": b} for a, b in spans.get(d, ())]),
-                               ("items", lambda d: sorted(exact.get(d, ()))), ("near_items", lambda d: sorted(near.get(d, ())))):
-            out[name] = pd.Series([lists_of(d) for d in hit], index=out.index, dtype=object)
-        return out
+        hit = np.array(sorted(near.keys() | exact.keys()), np.int64)
+        return pd.DataFrame({
+            "segment": pd.Series([rows["segment"].iloc[0]] * len(hit), dtype=object), "start": firsts[hit],
+            "spans": pd.Series([[{"first": a, "end": b} for a, b in spans.get(doc, ())] for doc in hit], dtype=object),
+            "items": pd.Series([sorted(exact.get(doc, ())) for doc in hit], dtype=object),
+            "near_items": pd.Series([sorted(near.get(doc, ())) for doc in hit], dtype=object)})
 
     return match
 
@@ -170,35 +201,28 @@ def search(spark: SparkSession, path: str, items: DataFrame, window: int = 10, s
            item_id: str = "item_id", text: str = "text") -> DataFrame:
     """Search every window of ``items`` in the index at ``path``; a row per document with a match.
 
-    Returns ``segment, start`` (the document's place in the index), ``doc_id``,
-    ``spans`` (word places in the document that exact windows cover: first,
+    Returns ``segment, start`` (the document's place in the index, see
+    ``indexed_documents``), ``spans`` (word places in the document that exact windows cover: first,
     end), ``items`` (ids with an exact window there) and ``near_items`` (ids
-    with a window whose words all lie within ``slack`` places of their own).
-    The items are searched in blocks of about ``BLOCK_WORDS`` words, which bounds
-    what is sent to the executors at once.  NULL items and items without words
-    match nothing; repeated items count once.
+    with a window that fits there if each word may be ``slack`` places off).
+    A task searches one segment for at most about ``BLOCK_WORDS`` words of the
+    items.  NULL items and items without words match nothing; repeated items
+    count once.
     """
-    postings = spark.read.parquet(f"{path}/kind=postings").select("segment", "word", "places")
-    documents = indexed_documents(spark, path)
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    postings = spark.read.parquet(f"{path}/kind=postings")
     pieces = _pieces(items, window, item_id, text).checkpoint()
-    found = None
-    for block in sorted(row.block for row in pieces.select("block").distinct().collect()):
-        phrases = [(row.item, [bytes(w) for w in row.words])
-                   for row in pieces.where(F.col("block") == block).collect()]
-
-        vocabulary = pieces.where(F.col("block") == block).select(F.explode("words").alias("word")).distinct()
-        part = postings.join(vocabulary, "word", "left_semi").groupBy("segment").cogroup(documents.groupBy("segment")) \
-            .applyInPandas(_matcher(phrases, window, slack), f"segment string, start bigint, doc_id {id_type}, "
-                                  "spans array<struct<first:bigint,end:bigint>>, items array<string>, "
-                                  "near_items array<string>")
-        found = part if found is None else found.union(part)
-    if found is None:
-        return documents.limit(0).selectExpr(
-            "segment", "start", "doc_id", "cast(array() as array<struct<first:bigint,end:bigint>>) spans",
-            "cast(array() as array<string>) items", "cast(array() as array<string>) near_items")
+    candidates = _candidates(pieces, postings, window).checkpoint()
+
+    task = ["segment", "block"]
+    tasks = candidates.select(*task).distinct()
+    # The alias keeps the column apart from that of the rows it is grouped with.
+    vocabulary = pieces.select(F.col("block").alias("block"), F.explode("words").alias("word")).distinct()
+    lists = postings.select("segment", "word", "places").join(vocabulary, "word").join(tasks, task, "left_semi")
+    rows = indexed_documents(spark, path).select("segment", "start").join(tasks, "segment").unionByName(candidates, allowMissingColumns=True)
+    found = lists.groupBy(*task).cogroup(rows.groupBy(*task)).applyInPandas(
+        _matches(window, slack), "segment string, start bigint, spans array<struct<first:bigint,end:bigint>>, "
+                                 "items array<string>, near_items array<string>")
     return found.groupBy("segment", "start").agg(
-        F.first("doc_id").alias("doc_id"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("near_items")))).alias("near_items"))
@@ -223,7 +247,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 10, slack
     spark = docs.sparkSession
     path = new_work_dir(spark, "word-index")
     build_index(docs, path, window + 2 * slack + 1, doc_id, text)
-    found = search(spark, path, items, window, slack).drop("doc_id")
+    found = search(spark, path, items, window, slack)
     none = F.array().cast("array<string>")
     return indexed_documents(spark, path).join(found, ["segment", "start"], "left").select(
         "doc_id", F.col("n").alias("n_words"),

@@ -279,6 +279,36 @@ def test_near_items_allow_an_extra_word(spark):
     assert row["items"] == [] and row.near_items == ["a"]
 
 
+def test_phrase_places_match_a_plain_search():
+    random = np.random.default_rng(5)
+    for _ in range(300):
+        text, phrase = random.integers(0, 4, 60), random.integers(0, 5, random.integers(1, 9))
+        lists = [np.flatnonzero(text == word).astype("<i4") for word in phrase]
+        window = min(4, len(phrase))
+        for slack in (0, 1):
+            at, size = benchmark_filter.find_phrase(lists, window, slack)
+            found = {(start, start + n) for start, n in zip(at.tolist(), size.tolist())}
+            plain = set()
+            for start in range(-9, 70):
+                near = [any(abs(place - start - word) <= slack for place in places) for word, places in enumerate(lists)]
+                fits = [all(near[word:word + window]) for word in range(len(phrase) - window + 1)]
+                for first in range(len(fits)):
+                    if fits[first] and not (first and fits[first - 1]):
+                        last = next((end for end in range(first, len(fits)) if not fits[end]), len(fits))
+                        plain.add((start + first, start + last + window - 1))
+            assert found == plain
+
+
+def test_phrases_go_only_to_segments_with_their_rarest_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(benchmark_filter, "SEGMENT_WORDS", 1)
+    docs = spark.createDataFrame([(1, "a b c"), (2, "a b"), (3, "a x")], "doc_id bigint, text string").coalesce(1)
+    benchmark_filter.build_index(docs, str(tmp_path / "index"))
+    postings = spark.read.parquet(str(tmp_path / "index/kind=postings"))
+    items = spark.createDataFrame([("one", "a b c"), ("two", "a b"), ("none", "a nowhere")], "item_id string, text string")
+    sent = benchmark_filter._candidates(benchmark_filter._pieces(items, 10, "item_id", "text"), postings, 10)
+    assert sorted(row.item for row in sent.collect()) == ["one", "two", "two"]
+
+
 def test_fingerprint_bits_are_majorities():
     for text in TEXTS:
         words = (text or "").encode().lower().split()
