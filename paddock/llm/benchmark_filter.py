@@ -146,6 +146,8 @@ def find_phrase(lists: list[np.ndarray], window: int, slack: int = 0) -> tuple[n
     """
     window = min(window, len(lists))
     starts = _alignments(lists, window, slack)
+    if not len(starts):
+        return starts, starts
     misses = np.zeros((len(lists) + 1, len(starts)), np.int32)
     for at, places in enumerate(lists):
         misses[at + 1] = misses[at] + (1 - _contains(places, starts + at, slack) if len(places) else 1)
@@ -181,8 +183,10 @@ def _matches(window: int, slack: int):
         spans, exact, near = {}, {}, {}
         for item, words in zip(phrases["item"], phrases["words"]):
             own = [lists.get(bytes(w), none) for w in words]
-            for allowed, into in ((0, exact), (slack, near)):
+            for allowed, into in ((slack, near), (0, exact)):
                 at, size = find_phrase(own, window, allowed)
+                if not len(at):
+                    break  # What does not fit loosely does not fit exactly.
                 for doc, a, n in zip(np.searchsorted(firsts, at + allowed, "right") - 1, at, size):
                     into.setdefault(doc, set()).add(item)
                     if not allowed:
