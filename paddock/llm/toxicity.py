@@ -235,8 +235,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         for term, times in counts.items():
             at, sign = _bucket(term)
             shares[at] += sign * times / len(words)
-        return [place[v] for v in [*flags(counts, len(words)), *patterns_in(text, counts)] if v in place], shares.tobytes()
+        return [place[v] for v in [*flags(counts, len(words)), *patterns_in(text, counts)] if v in place], zlib.compress(shares.tobytes(), 1)
 
+    # Most shares are zero; compressed, they take little of the driver's memory beside the matrix.
     rows = add_columns(sample, ["text"], "found array<int>, shares binary", lambda: read) \
         .select("found", "shares", "label").toPandas()
     if not len(rows):
@@ -244,7 +245,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     # One matrix for all steps: a column for each voter and pattern and for each bucket of words, and one of ones.
     features = np.zeros((len(rows), len(place) + BUCKETS + 1), np.float32)
     for row, (found, shares) in enumerate(zip(rows["found"], rows.pop("shares"))):
-        features[row, len(place):-1] = np.frombuffer(shares, np.float32)
+        features[row, len(place):-1] = np.frombuffer(zlib.decompress(shares), np.float32)
         features[row, found] = 1
     features[:, -1] = 1
     label = rows["label"].to_numpy(float)
