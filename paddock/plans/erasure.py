@@ -20,8 +20,9 @@ ERASED = (DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
 
 
 def erase_from(table: StoredTable, spark: SparkSession, drivers: Sequence[int]) -> None:
-    """Rewrite the partitions of ``table`` that hold one of ``drivers``, without their rows; others keep their files."""
-    rows, part = table.read(spark), table.partition_by
+    """Rewrite the folders of ``table`` that hold one of ``drivers``, without their rows; others keep their files."""
+    table = table.as_written(spark)
+    rows, part = table.read_folders(spark), table.folder_column
     erased = F.coalesce(F.col("driver_id").isin(*drivers), F.lit(False))
     if rows.where(erased).isEmpty():
         return
@@ -30,7 +31,7 @@ def erase_from(table: StoredTable, spark: SparkSession, drivers: Sequence[int])
         return
     touched = rows.where(erased).select(F.col(part).alias("__part")).distinct()
     left = rows.join(touched, F.col(part).eqNullSafe(F.col("__part")), "left_semi").where(~erased)
-    table.overwrite_partitions(left, named=touched)
+    table.overwrite_folders(left, named=touched)
 
 
 def erase_drivers(spark: SparkSession, drivers: Sequence[int], processed_root: str, presentation_root: str, reports_root: str,

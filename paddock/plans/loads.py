@@ -20,6 +20,8 @@ from paddock.functions.racing import full_name, start_timestamp
 from paddock.operators.dedup import keep_lowest
 
 DEFAULT_SOURCE = "ergast"
+#: Races with neighbouring ids that share a folder of a table partitioned by race.
+RACES_TOGETHER = 64
 
 # A column source: a raw column name, or a function of (tag, now) giving a Column.
 Source = str | Callable[[str, dt.datetime], Column]
@@ -42,6 +44,8 @@ class LoadSpec:
     columns: tuple[tuple[str, Source], ...]
     write: str  # "overwrite", "overwrite_partitioned" or "upsert"
     partition_by: str | None = None
+    together: int = 1  # partition values to a folder
+    folders: int = 64  # the most folders, if values share them
     merge_keys: tuple[str, ...] = ()
     dedup_keys: tuple[str, ...] = ()
     dedup_order: str | None = None
@@ -133,7 +137,7 @@ _RESULT_COLUMNS = (
 )
 
 RESULTS = LoadSpec(
-    table="results", raw="results", write="upsert", partition_by="race_id",
+    table="results", raw="results", write="upsert", partition_by="race_id", together=RACES_TOGETHER,
     columns=_RESULT_COLUMNS,
     merge_keys=("result_id", "race_id"),
     dedup_keys=("race_id", "driver_id"), dedup_order="result_id", dedup_ties=False,
@@ -142,14 +146,14 @@ RESULTS = LoadSpec(
 
 # The later results delivery is prepared like the results feed; its rows may lack a result id, so other columns decide ties.
 RESULT_UPDATES = LoadSpec(
-    table="results", raw="result_updates", write="upsert", partition_by="race_id",
+    table="results", raw="result_updates", write="upsert", partition_by="race_id", together=RACES_TOGETHER,
     columns=_RESULT_COLUMNS,
     merge_keys=("result_id", "race_id"),
     dedup_keys=("race_id", "driver_id"), dedup_order="result_id",
 )
 
 PIT_STOPS = LoadSpec(
-    table="pit_stops", raw="pit_stops", write="upsert", partition_by="race_id",
+    table="pit_stops", raw="pit_stops", write="upsert", partition_by="race_id", together=RACES_TOGETHER,
     columns=(
         ("race_id", "raceId"), ("driver_id", "driverId"),
         *_same("stop", "lap", "time", "duration", "milliseconds"),
@@ -159,7 +163,7 @@ PIT_STOPS = LoadSpec(
 )
 
 LAP_TIMES = LoadSpec(
-    table="lap_times", raw="lap_times", write="upsert", partition_by="race_id",
+    table="lap_times", raw="lap_times", write="upsert", partition_by="race_id", together=RACES_TOGETHER, folders=256,
     columns=(
         ("race_id", "raceId"), ("driver_id", "driverId"),
         *_same("lap", "position", "time", "milliseconds"),
@@ -169,7 +173,7 @@ LAP_TIMES = LoadSpec(
 )
 
 QUALIFYING = LoadSpec(
-    table="qualifying", raw="qualifying", write="upsert", partition_by="race_id",
+    table="qualifying", raw="qualifying", write="upsert", partition_by="race_id", together=RACES_TOGETHER,
     columns=(
         ("qualify_id", "qualifyId"), ("race_id", "raceId"), ("driver_id", "driverId"),
         ("constructor_id", "constructorId"),

@@ -2,7 +2,7 @@
 
 A store is a folder with one sub-folder per processed table.  Dimension
 loads replace their table; fact loads upsert into a table partitioned by
-race, reading and rewriting only the race partitions the batch touches.
+race, reading and rewriting only the folders of the races that the batch touches.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def processed_schema(spark: SparkSession, spec: LoadSpec):
 
 
 def table_for(spark: SparkSession, root: str, spec: LoadSpec) -> StoredTable:
-    return StoredTable(f"{root.rstrip('/')}/{spec.table}", processed_schema(spark, spec), spec.partition_by)
+    return StoredTable(f"{root.rstrip('/')}/{spec.table}", processed_schema(spark, spec), spec.partition_by, spec.together, spec.folders)
 
 
 def name_tables(spark: SparkSession, root: str) -> None:
@@ -69,8 +69,8 @@ def upsert(
     * Missing table: the insert expressions over every source row become
       the table (the first load checks nothing, as a merge into an empty
       table would find no match).
-    * Partitioned table: only the partitions named by the source (NULL
-      included) are read, merged and rewritten; the others keep their files.
+    * Partitioned table: only the folders of the partitions named by the source
+      (NULL included) are read, merged and rewritten; the others keep their files.
       If the partition column is not among the keys, so are those that hold
       a row which the source matches.
     * Otherwise the whole table is merged and replaced.
@@ -87,21 +87,22 @@ def upsert(
     # merge); keep it (memory, spilling to disk) for the length of the merge.
     source = source.persist()
     try:
-        target = table.read(spark)
-        part = table.partition_by
+        table = table.as_written(spark)
+        target = table.read_folders(spark)
+        part = table.folder_column
         if part is not None:
-            named = source.select(part)
-            if part not in keys:
+            named = table.with_folder(source).select(part)
+            if table.partition_by not in keys:
                 wanted = source.select(*(F.col(k).alias(f"__{k}") for k in keys))
                 match = [F.col(k).eqNullSafe(F.col(f"__{k}")) if null_safe else F.col(k) == F.col(f"__{k}") for k in keys]
                 named = named.union(target.join(wanted, match, "left_semi").select(part))
-            target = touched_partitions(target, named, part)
+            target = touched_partitions(target, named, part).select(*table.columns)
         check_no_conflicts(target, source, keys, null_safe)
         merged = merge_rows(target, source, keys, update, insert, matched_condition, null_safe)
         if before_publish is not None:
             before_publish()
         if part is not None:
-            table.overwrite_partitions(merged, run_id)
+            table.overwrite_folders(merged, run_id)
         else:
             table.overwrite(merged, run_id=run_id)
     finally:

@@ -8,8 +8,8 @@ published.
 * A whole-table write then moves the old table aside and the ready one into
   place.  A first write is one rename, so a reader sees either no table or
   the whole table.
-* A partition write does the same for each partition folder, several at a time;
-  every other partition keeps its files.
+* A partition write does the same for each folder it touches, several at a time;
+  every other folder keeps its files.
 
 A stop while a table is published loses nothing: the ready folder is still
 there, and the next ``exists`` or write finishes publishing it first.
@@ -23,9 +23,10 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RUN_MARKER = "_published_by"
@@ -80,16 +81,43 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table at ``path`` with a declared schema and optional partition column."""
+    """A Parquet table at ``path`` with a declared schema and optional partition column.
+
+    Every partition value has a folder of its own, unless ``together`` neighbouring
+    ones (whole numbers) share a folder.  A column with very many values needs that:
+    folders cost far more time than rows.  There are at most ``folders`` then, and one
+    for NULL.  Both numbers belong to the stored table and stay as they were when it was written.
+    """
 
     path: str
     schema: T.StructType
     partition_by: str | None = None
+    together: int = 1
+    folders: int = 64
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def folder_column(self) -> str | None:
+        """The column that names the folders."""
+        return self.partition_by if self.together == 1 else f"{self.partition_by}_folder"
+
+    def with_folder(self, df: DataFrame) -> DataFrame:
+        """``df`` with the folder of each row; a NULL partition value has a folder of its own."""
+        if self.together == 1:
+            return df
+        return df.withColumn(self.folder_column, F.expr(f"cast(pmod(`{self.partition_by}` div {self.together}, {self.folders}) as int)"))
+
+    def as_written(self, spark: SparkSession) -> StoredTable:
+        """This table with the kind of folders it has: an older one may have a folder for every value."""
+        if self.together == 1 or not self.exists(spark):
+            return self
+        fs, hpath = _fs(spark, self.path)
+        by_value = any(status.getPath().getName().startswith(f"{self.partition_by}=") for status in fs.listStatus(hpath))
+        return replace(self, together=1) if by_value else self
+
     def exists(self, spark: SparkSession) -> bool:
         self._publish(spark, interrupted=True)
         return path_exists(spark, self.path)
@@ -131,6 +159,13 @@ class StoredTable:
         and restore the declared column order."""
         return spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
+    def read_folders(self, spark: SparkSession) -> DataFrame:
+        """Like ``read``, with the column that names the folders."""
+        if self.together == 1:
+            return self.read(spark)
+        schema = T.StructType([*self.schema.fields, T.StructField(self.folder_column, T.IntegerType())])
+        return spark.read.schema(schema).parquet(self.path).select(*self.columns, self.folder_column)
+
     def _conform(self, df: DataFrame) -> DataFrame:
         """Align a frame to the table by column name, casting to the declared types."""
         missing = [c for c in self.columns if c not in df.columns]
@@ -139,8 +174,8 @@ class StoredTable:
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Cluster rows by the partition value, so each partition folder is written
-        by one task as one file rather than by every task as many files.
+        """Cluster rows by folder, so each folder is written by one task as one
+        file rather than by every task as many files.  Rows of one partition value lie together.
 
         The task count is fixed to at least the cluster's parallelism: left to
         adaptive coalescing, a small write with many partition values would
@@ -149,7 +184,10 @@ class StoredTable:
         spark = rows.sparkSession
         width = max(spark.sparkContext.defaultParallelism,
                     int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-        return rows.repartition(width, self.partition_by)
+        if self.together == 1:
+            return rows.repartition(width, self.partition_by)
+        return self.with_folder(rows).repartition(min(width, 2 * self.folders), self.folder_column) \
+            .sortWithinPartitions(self.folder_column, self.partition_by)
 
     def _stage(self, df: DataFrame, run_id: str | None) -> str:
         spark = df.sparkSession
@@ -159,7 +197,7 @@ class StoredTable:
             rows = self._cluster(rows)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+            writer = writer.partitionBy(self.folder_column)
         writer.parquet(staging)
         if run_id:
             write_text(spark, f"{staging}/{RUN_MARKER}", run_id)
@@ -193,13 +231,32 @@ class StoredTable:
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned")
         spark = df.sparkSession
+        table = self.as_written(spark)
+        if table.together == 1 or not table.exists(spark):
+            table.overwrite_folders(df, run_id, named)
+            return
+        part, folder = self.partition_by, self.folder_column
+        values = df.select(F.col(part).alias("__part"))
+        if named is not None:
+            values = values.union(named)
+        values = values.distinct()
+        folders = table.with_folder(values.withColumnRenamed("__part", part)).select(folder).distinct()
+        touched = [row[0] for row in folders.collect()]
+        # Rows of other values in the same folders stay; NULL has a folder of its own.
+        beside = table.read_folders(spark).where(F.col(folder).isin([f for f in touched if f is not None])) \
+            .join(values, F.col(part) == F.col("__part"), "left_anti").select(*self.columns)
+        table.overwrite_folders(self._conform(df).unionByName(beside), run_id, None if named is None else folders)
+
+    def overwrite_folders(self, df: DataFrame, run_id: str | None = None, named: DataFrame | None = None) -> None:
+        """Replace the folders that ``df`` has rows for, and those in ``named``, by exactly these rows."""
+        spark = df.sparkSession
         if not self.exists(spark):
             self.overwrite(df, run_id)
             return
         staging = self._stage(df, run_id)
         for row in named.distinct().collect() if named is not None else ():
             value = "__HIVE_DEFAULT_PARTITION__" if row[0] is None else row[0]
-            fs, hpath = _fs(spark, f"{staging}/{self.partition_by}={value}")
+            fs, hpath = _fs(spark, f"{staging}/{self.folder_column}={value}")
             fs.mkdirs(hpath)
         rename(spark, staging, f"{self.path}.__ready-partitions")
         self._publish(spark)

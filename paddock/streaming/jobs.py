@@ -27,12 +27,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.functions.racing import stop_number
 from paddock.operators.merge import src, tgt
-from paddock.plans.loads import DEFAULT_SOURCE, RESULTS, prepare
+from paddock.plans.loads import DEFAULT_SOURCE, RACES_TOGETHER, RESULTS, prepare
 from paddock.plans.store import processed_schema, upsert
 from paddock.sources.raw import RAW_SCHEMAS
 from paddock.sources.tables import StoredTable
 
 
+#: Folders of the tables that a stream keeps up to date: every batch rewrites many of them.
+LIVE_FOLDERS = 24
+
+
 def read_feed(spark: SparkSession, feed_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A raw feed folder as a stream, with the feed's declared schema."""
     return (spark.readStream.schema(RAW_SCHEMAS[table])
@@ -77,7 +81,7 @@ def lap_standings(laps: DataFrame) -> DataFrame:
 def start_live_lap_standings(spark: SparkSession, feed_dir: str, table_path: str, checkpoint_dir: str,
                              available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Stream the lap feed into a standings table keyed by (race_id, driver_id)."""
-    table = StoredTable(table_path, LAP_STANDINGS_SCHEMA, "race_id")
+    table = StoredTable(table_path, LAP_STANDINGS_SCHEMA, "race_id", RACES_TOGETHER, LIVE_FOLDERS)
     rows = lap_standings(read_feed(spark, feed_dir, "lap_times", max_files_per_trigger))
     return _start(rows, table, ["race_id", "driver_id"], checkpoint_dir, "live_lap_standings", available_now)
 
@@ -126,7 +130,7 @@ def pit_stop_counts(pits: DataFrame) -> DataFrame:
 def start_pit_stop_counts(spark: SparkSession, feed_dir: str, table_path: str, checkpoint_dir: str,
                           available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Stream the pit-stop feed into a per-(race, driver) stop count table."""
-    table = StoredTable(table_path, PIT_COUNTS_SCHEMA, "race_id")
+    table = StoredTable(table_path, PIT_COUNTS_SCHEMA, "race_id", RACES_TOGETHER, LIVE_FOLDERS)
     rows = pit_stop_counts(read_feed(spark, feed_dir, "pit_stops", max_files_per_trigger))
     return _start(rows, table, ["race_id", "driver_id"], checkpoint_dir, "streaming_pit_stop_counts",
                   available_now)
@@ -166,7 +170,7 @@ def start_pit_stop_places(spark: SparkSession, pits_dir: str, laps_dir: str, tab
 
     A stop is listed as soon as it is known, with NULL for a lap that has not arrived yet.
     """
-    table = StoredTable(table_path, STOP_PLACES_SCHEMA, "race_id")
+    table = StoredTable(table_path, STOP_PLACES_SCHEMA, "race_id", RACES_TOGETHER, LIVE_FOLDERS)
     rows = pit_stop_places(read_feed(spark, pits_dir, "pit_stops", max_files_per_trigger),
                            read_feed(spark, laps_dir, "lap_times", max_files_per_trigger))
     return _start(rows, table, ["race_id", "driver_id", "lap"], checkpoint_dir, "live_pit_stop_places", available_now)
@@ -197,7 +201,7 @@ def start_results_load(spark: SparkSession, feed_dir: str, table_path: str, chec
     whatever the batch boundaries or arrival order.  ``ingestion_date`` is
     the time the batch was written.
     """
-    table = StoredTable(table_path, processed_schema(spark, RESULTS), RESULTS.partition_by)
+    table = StoredTable(table_path, processed_schema(spark, RESULTS), RESULTS.partition_by, RESULTS.together, RESULTS.folders)
     feed = read_feed(spark, feed_dir, "results", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

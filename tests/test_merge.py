@@ -156,3 +156,51 @@ def test_table_survives_a_stop_between_the_two_renames(spark, scratch_dir, monke
             table.overwrite(spark.createDataFrame([(5, 5, "new")], SCHEMA))
     upsert(table, spark.createDataFrame([(6, 6, "more")], SCHEMA), ["p", "k"])
     assert _sorted(tuple(r) for r in table.read(spark).collect()) == [(5, 5, "new"), (6, 6, "more")]
+
+
+def folders_of(path):
+    return {name for name in os.listdir(path) if "=" in name}
+
+
+def test_neighbouring_partition_values_share_a_folder(spark, scratch_dir):
+    table = StoredTable(f"{scratch_dir}/t", SCHEMA, "p", together=10)
+    table.overwrite(spark.createDataFrame([(p, 1, "a") for p in range(40)] + [(None, 1, "e")], SCHEMA))
+    assert folders_of(table.path) == {f"p_folder={n}" for n in range(4)} | {"p_folder=__HIVE_DEFAULT_PARTITION__"}
+    before = files_of(table.path)
+    upsert(table, spark.createDataFrame([(12, 1, "b"), (15, 2, "c")], SCHEMA), ["p", "k"])
+    table.overwrite_partitions(spark.createDataFrame([(17, 3, "d")], SCHEMA))
+    after = files_of(table.path)
+    kept = {f: t for f, t in before.items() if "p_folder=1" not in f}
+    assert len(kept) == 4 and all(after.get(f) == t for f, t in kept.items())
+    assert _sorted(tuple(r) for r in table.read(spark).collect()) == _sorted(
+        [(p, 1, "a") for p in range(40) if p not in (12, 17)] + [(12, 1, "b"), (15, 2, "c"), (17, 3, "d"), (None, 1, "e")])
+
+
+def test_named_and_null_partitions_of_shared_folders(spark, scratch_dir):
+    table = StoredTable(f"{scratch_dir}/t", SCHEMA, "p", together=10)
+    table.overwrite(spark.createDataFrame(TARGET + [(25, 1, "f")], SCHEMA))
+    named = spark.createDataFrame([(2,), (25,)], "p int")
+    table.overwrite_partitions(spark.createDataFrame([(None, 7, "z")], SCHEMA), named=named)
+    assert _sorted(tuple(r) for r in table.read(spark).collect()) == _sorted(
+        [(1, 1, "a"), (1, 2, "b"), (1, None, "c"), (None, 7, "z")])
+
+
+def test_table_with_a_folder_for_every_value_is_merged_as_it_is(spark, scratch_dir):
+    path = stored(spark, f"{scratch_dir}/t").path
+    table = StoredTable(path, SCHEMA, "p", together=10)
+    upsert(table, spark.createDataFrame([(1, 1, "a2"), (7, 1, "g")], SCHEMA), ["p", "k"])
+    table.overwrite_partitions(spark.createDataFrame([(2, 5, "h")], SCHEMA))
+    assert folders_of(path) == {"p=1", "p=2", "p=7", "p=__HIVE_DEFAULT_PARTITION__"}
+    assert _sorted(tuple(r) for r in table.read(spark).collect()) == _sorted(
+        [(1, 1, "a2"), (1, 2, "b"), (1, None, "c"), (2, 5, "h"), (7, 1, "g"), (None, 1, "e")])
+
+
+def test_very_many_races_have_few_folders(spark, scratch_dir):
+    from paddock.plans import store
+    from paddock.plans.loads import QUALIFYING
+    table = store.table_for(spark, scratch_dir, QUALIFYING)
+    races = spark.range(30000).select(*(
+        (F.col("id") if f.name in ("race_id", "qualify_id") else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema))
+    table.overwrite(races)
+    assert len(folders_of(table.path)) <= table.folders
+    assert table.read(spark).count() == 30000
