@@ -23,12 +23,27 @@ from paddock.sources.raw import read_raw
 LAP_KEY = ["raceId", "driverId", "lap"]
 
 
+#: Lap rows that one task sorts and groups, about, however large the feed is.
+ROWS_PER_TASK = 500_000
+
+
+def by_race(laps: DataFrame, feed: DataFrame) -> DataFrame:
+    """``laps`` hash-partitioned by race, in more parts than usual if the ``feed`` they are from is large.
+
+    With a fixed number of parts the memory of a task would grow with the feed.
+    Counting a whole Parquet feed reads only the files' footers.
+    """
+    parts = feed.count() // ROWS_PER_TASK + 1
+    usual = int(laps.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return laps.repartition(parts, "raceId") if parts > usual else laps.repartition("raceId")
+
+
 def race_partitioned_laps(spark: SparkSession, raw_dir: str, timed_only: bool = False) -> DataFrame:
     """Lap rows, exact repeats once, hash-partitioned by race."""
-    laps = read_raw(spark, raw_dir, "lap_times")
+    laps = feed = read_raw(spark, raw_dir, "lap_times")
     if timed_only:
         laps = laps.where(F.col("milliseconds").isNotNull())
-    return laps.repartition("raceId").dropDuplicates(LAP_KEY)
+    return by_race(laps, feed).dropDuplicates(LAP_KEY)
 
 
 def fastest_lap_per_race(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -223,8 +238,8 @@ def on_track_passes(spark: SparkSession, raw_dir: str) -> DataFrame:
     does not count when either stopped on one of the two laps. Only cars on the
     same lap of the same race are compared.
     """
-    laps = read_raw(spark, raw_dir, "lap_times").where(F.col("position").isNotNull()) \
-        .repartition("raceId").dropDuplicates(LAP_KEY)
+    feed = read_raw(spark, raw_dir, "lap_times")
+    laps = by_race(feed.where(F.col("position").isNotNull()), feed).dropDuplicates(LAP_KEY)
     w = Window.partitionBy("raceId", "driverId").orderBy("lap")
     moved = laps.select(*LAP_KEY, "position", F.when(F.lag("lap").over(w) == F.col("lap") - 1, F.lag("position").over(w))
                         .alias("before")).where(F.col("before").isNotNull())

@@ -24,3 +24,11 @@ def test_lap_quantiles_within_rank_error(spark, data_root, folder):
             positions = [i + 1 for i, v in enumerate(values) if v == value]
             assert positions, (circuit, q, value)
             assert min(abs(r - q * n) for r in positions) <= 0.01 * n
+
+
+def test_large_lap_feeds_are_dealt_into_more_parts(spark, monkeypatch):
+    feed = spark.range(4000).selectExpr("id div 40 as raceId", "id % 40 as driverId")
+    monkeypatch.setattr(laps, "ROWS_PER_TASK", 100)
+    dealt = laps.by_race(feed, feed)
+    assert dealt.rdd.getNumPartitions() == 41
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, feed.collect()))
