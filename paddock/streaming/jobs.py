@@ -18,23 +18,26 @@ the laps of one race or the drivers of one race.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paddock.functions.racing import stop_number
 from paddock.operators.merge import src, tgt
 from paddock.plans.loads import DEFAULT_SOURCE, RACES_TOGETHER, RESULTS, prepare
 from paddock.plans.store import processed_schema, upsert
 from paddock.sources.raw import RAW_SCHEMAS
-from paddock.sources.tables import StoredTable
+from paddock.sources.tables import StoredTable, delete_own
 
 
 #: Folders of the tables that a stream keeps up to date: every batch rewrites many of them.
 LIVE_FOLDERS = 24
+#: Every batch writes a file of state for each partition, whose number stays as it was at the first start.
+STATE_PARTITIONS = 32
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -43,21 +46,44 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, max_files_per_trig
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(feed_dir))
 
 
+def _begin(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream with at most ``STATE_PARTITIONS`` shuffle partitions, or two for each core if these are more.
+
+    A stream takes the session's options over when it starts, so the session gets its own back at once.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    option, most = "spark.sql.shuffle.partitions", max(STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    before = spark.conf.get(option)
+    spark.conf.set(option, min(int(before), most))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(option, before)
+
+
+def _merge_batch(batch: DataFrame, table: StoredTable, merge: Callable[[DataFrame], None]) -> None:
+    """Write a micro-batch down beside ``table`` and merge it from there, unless it is empty.
+
+    A merge reads its rows several times; taken from the stream, they and the state would be computed each time.
+    """
+    spark, path = batch.sparkSession, f"{table.path}.__batch-{uuid.uuid4().hex[:12]}"
+    try:
+        batch.write.parquet(path)
+        rows = spark.read.schema(batch.schema).parquet(path)
+        if not rows.isEmpty():
+            merge(rows)
+    finally:
+        delete_own(spark, path)
+
+
 def _start(rows: DataFrame, table: StoredTable, keys: Sequence[str], checkpoint_dir: str,
            name: str, available_now: bool) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch several times (conflict check, merge,
-        # write); keep it so the micro-batch plan runs once.
-        batch.persist()
-        try:
-            upsert(table, batch, keys)
-        finally:
-            batch.unpersist()
+        _merge_batch(batch, table, lambda changed: upsert(table, changed, keys))
 
     writer = (rows.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir).queryName(name))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _begin(rows.sparkSession, writer, available_now)
 
 
 LAP_STANDINGS_SCHEMA = T.StructType([
@@ -205,14 +231,9 @@ def start_results_load(spark: SparkSession, feed_dir: str, table_path: str, chec
     feed = read_feed(spark, feed_dir, "results", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(RESULTS, batch, tag, dt.datetime.now()).persist()
-        try:
-            upsert(table, rows, ["race_id", "driver_id"], null_safe=True,
-                   matched_condition=survivor_rank(src) < survivor_rank(tgt))
-        finally:
-            rows.unpersist()
+        _merge_batch(prepare(RESULTS, batch, tag, dt.datetime.now()), table, lambda rows: upsert(
+            table, rows, ["race_id", "driver_id"], null_safe=True, matched_condition=survivor_rank(src) < survivor_rank(tgt)))
 
     writer = (feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
               .queryName("streaming_results_load"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _begin(spark, writer, available_now)

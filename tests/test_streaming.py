@@ -99,3 +99,33 @@ def test_places_around_stops_with_either_feed_ahead(spark, data_root, scratch_di
                                    f"{scratch_dir}/checkpoint", max_files_per_trigger=2).awaitTermination()
     got = StoredTable(f"{scratch_dir}/out", jobs.STOP_PLACES_SCHEMA, "race_id").read(spark)
     assert spark_rows(got) == sql_rows(raw_dir, statement("live_pit_stop_places"))
+
+
+def test_a_stream_keeps_few_files_of_state(spark, data_root, scratch_dir):
+    """Every batch writes a file for each partition of state, whatever the session's number of shuffle partitions."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        run_stream(spark, os.path.join(data_root, "odd"), "pit_stops", jobs.start_pit_stop_counts, scratch_dir, pieces=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [name for name in os.listdir(f"{scratch_dir}/checkpoint/state/0") if name.isdigit()]
+    assert 0 < len(kept) <= max(jobs.STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+
+
+def test_a_batch_is_computed_once_however_often_it_is_read(spark, scratch_dir):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    def read_twice(rows):
+        assert rows.count() == 50 and rows.distinct().count() == 50
+
+    table = StoredTable(f"{scratch_dir}/table", jobs.RACE_PROGRESS_SCHEMA)
+    jobs._merge_batch(spark.range(50).mapInPandas(count, "id bigint"), table, read_twice)
+    assert computed.value == 50
+    assert not os.listdir(scratch_dir)
