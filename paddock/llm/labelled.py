@@ -14,13 +14,18 @@ def chosen_by_hash(key: str, rows: int, of: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 1) <= F.lit(min(2**63 * rows // max(of, 1), 2**63 - 1)).cast("bigint")
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)`` of every document with an id and a label; of several labels for an id the highest counts."""
+    return labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
+        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """``(text, label)`` of about ``rows`` labelled documents, chosen by a hash of the id, or of all if there are fewer.
 
     Rows without a label or an id are left out; with several labels for an id the highest counts.
     """
-    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()) \
-        .groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    known = known_labels(labels, label)
     chosen = known.where(chosen_by_hash("doc_id", rows, known.count()))
     # The broadcast side has two numbers for each of about `rows` documents.
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")

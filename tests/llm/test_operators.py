@@ -104,6 +104,15 @@ def test_quality_keeps_prose_and_drops_symbol_junk(spark):
     assert np.mean([kept[at] == (at < 1000) for at in held]) > 0.97
 
 
+def test_quality_thresholds_count_every_labelled_document(spark, monkeypatch):
+    counted, threshold = [], quality_rules.threshold
+    monkeypatch.setattr(quality_rules, "DRAWN_ROWS", 40)
+    monkeypatch.setattr(quality_rules, "threshold", lambda *a, rows: counted.append((rows.sum(), a[1].sum())) or threshold(*a, rows=rows))
+    docs = spark.range(400).selectExpr("id as doc_id", f"concat('{PROSE} ', id, repeat(' #', int(id % 5))) as text")
+    quality_rules.learned_rules(docs, docs.selectExpr("doc_id", "int(doc_id % 4 > 0) as quality"))
+    assert counted == [(400, 100)] * (len(quality_rules.FEATURES) + 1)
+
+
 def test_quality_without_labels_uses_the_two_rules(docs, empty):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"))
     rows = quality_rules.judge(docs, labels).collect()
