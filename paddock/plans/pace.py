@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,56 +17,135 @@ from paddock.session import shared_root
 SHORTEST_RUN = 5
 #: What one more run must save, in milliseconds of absolute difference.
 RUN_COST = 3000
+#: Pairs of a run's start and end that are compared at once.
+CELLS = 400_000
 PARTS = 20
 
 
+def _spreads(values: np.ndarray) -> np.ndarray:
+    """``[row, start, end]``: how far the values of a row from ``start`` up to ``end`` are from their median, summed.
+
+    The values from every start are chained in order of size.  They leave their chain from the last one on, so
+    the middle moves by one link at most, and a value adds its distance from the middle of those before it.
+    """
+    rows, n = values.shape
+    order = np.argsort(values, axis=1, kind="stable")
+    place = np.empty((rows, n), np.int64)
+    np.put_along_axis(place, order, np.arange(1, n + 1)[None], axis=1)
+    ranked = np.zeros((rows, n + 2))
+    ranked[:, 1:-1] = np.take_along_axis(values, order, axis=1)
+    after = np.empty((rows, n, n + 2), np.int64)
+    before = np.empty((rows, n, n + 2), np.int64)
+    after[:, 0], before[:, 0] = np.arange(1, n + 3), np.arange(-1, n + 1)
+    # The lower of the two middle values, or the one in the middle.
+    middle = np.empty((rows, n), np.int64)
+    middle[:, 0] = (n - 1) // 2 + 1
+    every = np.arange(rows)
+
+    def without(gone, at, odd, following, previous):
+        return np.where(odd, np.where(gone >= at, previous, at), np.where(gone <= at, following, at))
+
+    for start in range(1, n):
+        gone, at = place[:, start - 1], middle[:, start - 1]
+        after[:, start], before[:, start] = after[:, start - 1], before[:, start - 1]
+        middle[:, start] = without(gone, at, (n - start + 1) % 2 == 1, after[every, start, at], before[every, start, at])
+        following, previous = after[every, start, gone], before[every, start, gone]
+        after[every, start, previous], before[every, start, following] = following, previous
+    spread = np.zeros((rows, n, n + 1))
+    after, before, ranked = after.ravel(), before.ravel(), ranked.ravel()
+    chains = (np.arange(rows)[:, None] * n + np.arange(n)) * (n + 2)
+    row = np.arange(rows)[:, None] * (n + 2)
+    for end in range(n, 0, -1):
+        chain, at, gone = chains[:, :end], middle[:, :end], place[:, end - 1:end]
+        odd = (end - np.arange(end)) % 2 == 1
+        following = after.take(chain + at)
+        if end < n:
+            new = values[:, end:end + 1]
+            low, high = ranked.take(row + at), ranked.take(row + np.where(odd, at, following))
+            spread[:, :end, end + 1] = np.maximum(np.maximum(low - new, new - high), 0)
+        middle[:, :end] = without(gone, at, odd, following, before.take(chain + at))
+        link = chain + gone
+        following, previous = after.take(link), before.take(link)
+        after[chain + previous], before[chain + following] = following, previous
+    return np.cumsum(spread, axis=2, out=spread)
+
+
+def _cut(series: list[np.ndarray], shortest: int, cost: float) -> list[list[int]]:
+    """``best_runs`` of series that fit into memory together, none shorter than ``shortest``."""
+    lengths = np.array([len(values) for values in series])
+    n = lengths.max()
+    # Shorter series are filled up at the end, where no run reaches.
+    filled = np.zeros((len(series), n))
+    for at, values in enumerate(series):
+        filled[at, :len(values)] = values
+    spread = _spreads(filled)
+    total, runs = np.full((len(series), n + 1), np.inf), np.zeros((len(series), n + 1), int)
+    following, every = np.zeros((len(series), n + 1), int), np.arange(len(series))
+    total[every, lengths] = 0
+    for start in range(n - shortest, -1, -1):
+        whole = spread[:, start, start + shortest:] + cost + total[:, start + shortest:]
+        least = whole.min(axis=1)
+        fewest = np.where(whole == least[:, None], runs[:, start + shortest:], n + 1)
+        end = fewest.argmin(axis=1)
+        here = start <= lengths - shortest
+        total[here, start], runs[here, start] = least[here], fewest[every, end][here] + 1
+        following[:, start] = end + start + shortest
+    found = []
+    for at, length in enumerate(lengths):
+        cuts = [0]
+        while following[at, cuts[-1]] < length:
+            cuts.append(int(following[at, cuts[-1]]))
+        found.append(cuts)
+    return found
+
+
 def best_runs(values: np.ndarray, shortest: int = SHORTEST_RUN, cost: float = RUN_COST) -> list[int]:
     """Where to cut ``values`` into runs so that they differ least from their run's median, ``cost`` being added per run.
 
     Returns the first place of every run, 0 included.  Of equally good cuts the one with fewest runs counts,
     then the one whose first change is earliest, then the second, and so on.
     """
-    n = len(values)
-    if n < shortest:
-        return [0]
-    spread = np.full((n, n + 1), np.inf)
-    for length in range(shortest, n + 1):
-        windows = np.sort(np.lib.stride_tricks.sliding_window_view(values, length), axis=1)
-        starts = np.arange(n - length + 1)
-        spread[starts, starts + length] = windows[:, (length + 1) // 2:].sum(axis=1) - windows[:, :length // 2].sum(axis=1)
-    total, runs, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
-    total[n] = 0
-    for start in range(n - shortest, -1, -1):
-        whole = spread[start] + cost + total
-        best = np.flatnonzero(whole == whole.min())
-        end = best[np.argmin(runs[best])]
-        total[start], runs[start], following[start] = whole[end], runs[end] + 1, end
-    cuts = [0]
-    while following[cuts[-1]] < n:
-        cuts.append(int(following[cuts[-1]]))
-    return cuts
-
-
-def _changes(race: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for driver, laps in race.sort_values("lap").groupby("driver_id"):
-        delta, lap = laps["delta"].to_numpy(), laps["lap"].to_numpy()
-        cuts = best_runs(delta)
-        medians = [np.median(run) for run in np.split(delta, cuts[1:])]
-        rows += [(race["race_id"].iat[0], driver, lap[cut], before, after) for cut, before, after in zip(cuts[1:], medians, medians[1:])]
-    return pd.DataFrame(rows, columns=["race_id", "driver_id", "lap", "before_ms", "after_ms"])
+    return best_runs_of_each([values], shortest, cost)[0]
+
+
+def best_runs_of_each(series: Sequence[np.ndarray], shortest: int = SHORTEST_RUN, cost: float = RUN_COST) -> list[list[int]]:
+    """``best_runs`` of every series; many are cut at once, which takes far less time than one by one."""
+    found: list[list[int]] = [[0]] * len(series)
+    longest_first = sorted((at for at in range(len(series)) if len(series[at]) >= shortest), key=lambda at: -len(series[at]))
+    while longest_first:
+        together = max(1, CELLS // len(series[longest_first[0]]) ** 2)
+        part, longest_first = longest_first[:together], longest_first[together:]
+        for at, cuts in zip(part, _cut([series[at] for at in part], shortest, cost)):
+            found[at] = cuts
+    return found
+
+
+def _median(run: np.ndarray) -> float:
+    run = np.sort(run)
+    return (run[(len(run) - 1) // 2] + run[len(run) // 2]) / 2
+
+
+def _changes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows, runs = [], best_runs_of_each(batch["delta"].tolist())
+        for race, driver, lap, delta, cuts in zip(*(batch[name] for name in ("race_id", "driver_id", "lap", "delta")), runs):
+            if len(cuts) > 1:
+                medians = [_median(delta[a:b]) for a, b in zip(cuts, [*cuts[1:], len(delta)])]
+                rows += [(race, driver, lap[cut], before, after) for cut, before, after in zip(cuts[1:], medians, medians[1:])]
+        yield pd.DataFrame(rows, columns=["race_id", "driver_id", "lap", "before_ms", "after_ms"])
 
 
 def race_pace_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Laps from which a driver's pace against the field changed for good, with the median difference before and after.
 
-    The field's pace is the median time of all drivers on the same lap.  Races are
-    handled one by one; a race has no more rows than laps times drivers.
+    The field's pace is the median time of all drivers on the same lap.  Each driver's
+    laps of a race become one row, and many such rows are cut into runs at once.
     """
     field = F.median("milliseconds").over(Window.partitionBy("raceId", "lap"))
     delta = race_partitioned_laps(spark, raw_dir, timed_only=True).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", (F.col("milliseconds") - field).alias("delta"))
-    return delta.groupBy("race_id").applyInPandas(
+    driven = delta.where("driver_id is not null").groupBy("race_id", "driver_id").agg(F.sort_array(F.collect_list(F.struct("lap", "delta"))).alias("laps"))
+    return driven.select("race_id", "driver_id", "laps.lap", "laps.delta").mapInPandas(
         _changes, "race_id bigint, driver_id bigint, lap int, before_ms double, after_ms double")
 
 

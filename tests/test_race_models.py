@@ -36,6 +36,12 @@ def test_runs_are_cut_where_the_total_is_least(seed):
     assert pace.best_runs(values, 3, 4.0) == every_cut(values, 3, 4.0)
 
 
+def test_many_series_are_cut_at_once():
+    rng = np.random.default_rng(5)
+    series = [rng.integers(-4, 5, n).astype(float) for n in (9, 0, 14, 2, 3, 12, 1, 14)]
+    assert pace.best_runs_of_each(series, 3, 4.0) == [every_cut(values, 3, 4.0) for values in series]
+
+
 def test_pace_changes_follow_from_the_field(spark, small_dir):
     with duck(small_dir) as con:
         laps = con.execute("""SELECT *, milliseconds - median(milliseconds) OVER (PARTITION BY raceId, lap) AS delta
