@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.operators.merge import MergeConflict, merge_rows
+from paddock.operators.merge import MATCHES, MergeConflict, merge_dealt_rows, merge_rows
 from paddock.sources import tables
 from paddock.plans.store import upsert
 from paddock.sources.tables import StoredTable
@@ -204,3 +204,29 @@ def test_very_many_races_have_few_folders(spark, scratch_dir):
     table.overwrite(races)
     assert len(folders_of(table.path)) <= table.folders
     assert table.read(spark).count() == 30000
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_merge_within_folders_shuffles_each_side_once(spark, scratch_dir, null_safe):
+    table = StoredTable(f"{scratch_dir}/t", SCHEMA, "p", 2)
+    target = spark.createDataFrame([*TARGET, (1, 1, "again"), (9, 9, None)], SCHEMA)
+    source = spark.createDataFrame([(1, 1, None), (1, None, "n"), (None, 1, "m"), (5, 5, "x"), (5, 5, "y"), (None, None, "z")], SCHEMA)
+    merged = merge_dealt_rows(table.by_folder(target), table.by_folder(source), ["p", "k"], table.folder_column, null_safe=null_safe)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert merged.agg(F.max(MATCHES)).first()[0] == 1
+    assert _sorted(tuple(r) for r in merged.select("p", "k", "v").collect()) \
+        == _sorted(tuple(r) for r in merge_rows(target, source, ["p", "k"], null_safe=null_safe).collect())
+
+
+def test_conflict_within_shared_folders_leaves_the_table(spark, scratch_dir):
+    table = StoredTable(f"{scratch_dir}/t", SCHEMA, "p", 2)
+    table.overwrite(spark.createDataFrame(TARGET, SCHEMA))
+    before = files_of(scratch_dir)
+    twice = spark.createDataFrame([(1, 1, "x"), (1, 1, "x"), (4, 4, "y")], SCHEMA)
+    with pytest.raises(MergeConflict) as err:
+        upsert(table, twice, ["p", "k"])
+    assert err.value.count == 1
+    assert files_of(scratch_dir) == before
+    upsert(table, twice, ["p", "k"], repeats=True)
+    assert _sorted(tuple(r) for r in table.read(spark).collect()) == _sorted([(1, 1, "x"), *TARGET[1:], (4, 4, "y")])
