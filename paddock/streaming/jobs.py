@@ -175,19 +175,29 @@ STOP_PLACES_SCHEMA = T.StructType([
 def pit_stop_places(pits: DataFrame, laps: DataFrame) -> DataFrame:
     """Per (race, driver, stop lap): the places on the laps before and after, and their difference.
 
-    Every lap row is sent to the laps before and after it, where a stop may
-    have been or may still come.  So one aggregation holds what both feeds have to say
-    about a lap, whichever is ahead, and no row is ever too late.
+    One aggregation holds what both feeds have to say about a driver in a race, whichever is ahead,
+    so no row is ever too late.  Its state is one row per race and driver, with a number for every
+    lap: the place above the lap's own 32 bits.
     """
     key = [F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")]
-    no_place = F.lit(None).cast("int")
-    stops = pits.select(*key, "lap", F.lit(True).alias("stopped"), no_place.alias("place_before"), no_place.alias("place_after"))
-    places = laps.where(F.col("position").isNotNull()).select(*key, F.inline(F.array(
-        F.struct((F.col("lap") + 1).alias("lap"), F.lit(False).alias("stopped"), F.col("position").alias("place_before"), no_place.alias("place_after")),
-        F.struct((F.col("lap") - 1).alias("lap"), F.lit(False).alias("stopped"), no_place.alias("place_before"), F.col("position").alias("place_after")))))
-    return stops.union(places).groupBy("race_id", "driver_id", "lap").agg(
-        F.bool_or("stopped").alias("stopped"), F.max("place_before").alias("place_before"), F.max("place_after").alias("place_after")) \
-        .where("stopped").drop("stopped").withColumn("places_lost", F.col("place_after") - F.col("place_before"))
+    stops = pits.select(*key, F.struct("lap").alias("stop"), F.lit(None).cast("bigint").alias("place"))
+    packed = F.shiftleft(F.col("position").cast("bigint"), 32) + F.col("lap")
+    places = laps.where(F.col("position").isNotNull()).select(*key, F.lit(None).cast(stops.schema["stop"].dataType).alias("stop"), packed.alias("place"))
+
+    def place_on(lap: Column) -> Column:
+        """The largest place given for a lap."""
+        found = F.filter("places", lambda place: _low_int(place) == lap)
+        return F.transform(found, lambda place: F.shiftright(place - _low_int(place), 32).cast("int"))
+
+    seen = stops.union(places).groupBy("race_id", "driver_id").agg(F.collect_set("stop").alias("stops"), F.collect_set("place").alias("places"))
+    around = seen.select("race_id", "driver_id", F.inline(F.transform("stops", lambda stop: F.struct(
+        stop["lap"].alias("lap"), F.array_max(place_on(stop["lap"] - 1)).alias("place_before"), F.array_max(place_on(stop["lap"] + 1)).alias("place_after")))))
+    return around.withColumn("places_lost", F.col("place_after") - F.col("place_before"))
+
+
+def _low_int(number: Column) -> Column:
+    """The lower 32 bits of a bigint as a signed int."""
+    return F.shiftright(F.shiftleft(number, 32), 32).cast("int")
 
 
 def start_pit_stop_places(spark: SparkSession, pits_dir: str, laps_dir: str, table_path: str, checkpoint_dir: str,

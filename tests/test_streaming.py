@@ -129,3 +129,13 @@ def test_a_batch_is_computed_once_however_often_it_is_read(spark, scratch_dir):
     jobs._merge_batch(spark.range(50).mapInPandas(count, "id bigint"), table, read_twice)
     assert computed.value == 50
     assert not os.listdir(scratch_dir)
+
+
+def test_places_around_stops_keep_one_row_of_state_for_each_driver_and_race(spark, scratch_dir):
+    laps = [(1, driver, lap, driver, "", 90_000) for driver in (1, 2) for lap in range(1, 30)]
+    spark.createDataFrame(laps, RAW_SCHEMAS["lap_times"]).coalesce(1).write.parquet(f"{scratch_dir}/laps")
+    spark.createDataFrame([(1, 1, "1", 9, "", "", 20_000)], RAW_SCHEMAS["pit_stops"]).coalesce(1).write.parquet(f"{scratch_dir}/pits")
+    stream = jobs.start_pit_stop_places(spark, f"{scratch_dir}/pits", f"{scratch_dir}/laps", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    stream.awaitTermination()
+    assert max(progress["stateOperators"][0]["numRowsTotal"] for progress in stream.recentProgress if progress["stateOperators"]) == 2
+    assert [tuple(row) for row in StoredTable(f"{scratch_dir}/out", jobs.STOP_PLACES_SCHEMA, "race_id").read(spark).collect()] == [(1, 1, 9, 1, 1, 0)]
